@@ -152,3 +152,79 @@ def sort_edges(spark: SparkSession, data_dir: str, out_dir: str | None = None) -
     numbered = explore.number_rows(ordered, "position").select("position", "flow_duration", "label")
     sinks.write_delimited(numbered.select("flow_duration", "label"), out(base, "edges_sorted"), sep="\t", header=False)
     return numbered
+
+
+# -- reference SQL (DuckDB) ------------------------------------------------------
+
+_EDGES = "SELECT flow_duration, label FROM flow_records WHERE flow_duration IS NOT NULL AND label IS NOT NULL"
+_SIG = f"SELECT flow_duration, count(*) AS count FROM ({_EDGES}) GROUP BY flow_duration HAVING count(*) >= 3"
+_THRESHOLDED = f"SELECT * FROM ({_EDGES}) WHERE flow_duration IN (SELECT flow_duration FROM ({_SIG}))"
+_PAIRS = f"""
+SELECT e.flow_duration, r.fwd_bytes FROM ({_THRESHOLDED}) e
+JOIN flow_records r ON r.label = e.label AND r.fwd_bytes IS NOT NULL
+"""
+
+BUILD_EDGES_SQL = f"SELECT flow_duration AS left_entity, label AS right_entity FROM ({_EDGES})"
+
+ENTITY_COUNTS_SQL = f"""
+SELECT flow_duration, count(*) AS count FROM ({_EDGES}) GROUP BY flow_duration ORDER BY count DESC, flow_duration
+"""
+
+SIGNIFICANT_ENTITIES_SQL = _SIG
+
+THRESHOLD_EDGES_SQL = _THRESHOLDED
+
+THRESHOLD_EDGES_SUBSTRING_SQL = f"""
+WITH lines AS (SELECT flow_duration, label, CAST(flow_duration AS VARCHAR) || chr(9) || label AS line FROM ({_EDGES})),
+     keys AS (SELECT CAST(flow_duration AS VARCHAR) AS k FROM ({_SIG}))
+SELECT flow_duration, label FROM lines WHERE EXISTS (SELECT 1 FROM keys WHERE contains(lines.line, keys.k))
+"""
+
+CLUSTER_SIZES_SQL = f"SELECT flow_duration, count AS size FROM ({_SIG})"
+
+CLUSTER_SIZE_HISTOGRAM_SQL = f"SELECT count AS size, count(*) AS clusters FROM ({_SIG}) GROUP BY count"
+
+GRAPH_NODES_SQL = f"""
+SELECT 'duration' AS side, CAST(flow_duration AS VARCHAR) AS node, count(*) AS degree,
+       count(DISTINCT label) AS neighbours FROM ({_THRESHOLDED}) GROUP BY flow_duration
+UNION ALL
+SELECT 'label', label, count(*), count(DISTINCT flow_duration) FROM ({_THRESHOLDED}) GROUP BY label
+"""
+
+_TOP = """
+SELECT label, count, CAST(rank AS INTEGER) AS rank FROM (
+  SELECT label, count, row_number() OVER (ORDER BY count DESC, label) AS rank
+  FROM (SELECT label, count(*) AS count FROM ({src}) GROUP BY label)
+) WHERE rank <= 30
+"""
+
+TOP_TOKENS_SQL = f"""
+SELECT 'thresholded' AS scope, * FROM ({_TOP.format(src=_THRESHOLDED)})
+UNION ALL
+SELECT 'all' AS scope, * FROM ({_TOP.format(src=_EDGES)})
+"""
+
+TOP_TOKEN_DIFF_SQL = f"""
+SELECT label FROM ({_TOP.format(src=_THRESHOLDED)}) EXCEPT SELECT label FROM ({_TOP.format(src=_EDGES)})
+"""
+
+JOIN_OUTCOMES_SQL = f"SELECT flow_duration, fwd_bytes, count(*) AS pairs FROM ({_PAIRS}) GROUP BY 1, 2"
+
+CLUSTER_OUTCOMES_SQL = f"""
+SELECT flow_duration, count(*) AS count, avg(fwd_bytes) AS mean,
+       CAST(quantile_cont(fwd_bytes, 0.5) AS DOUBLE) AS median
+FROM ({_PAIRS}) GROUP BY flow_duration
+"""
+
+OWN_CLUSTER_OUTCOMES_SQL = f"""
+SELECT flow_duration, count(*) AS count, avg(fwd_bytes) AS mean,
+       CAST(quantile_cont(fwd_bytes, 0.5) AS DOUBLE) AS median
+FROM flow_records
+WHERE label IS NOT NULL AND fwd_bytes IS NOT NULL AND flow_duration IN (SELECT flow_duration FROM ({_SIG}))
+GROUP BY flow_duration
+"""
+
+SORT_EDGES_SQL = f"""
+SELECT row_number() OVER (ORDER BY CAST(flow_duration AS VARCHAR), label) AS position, flow_duration, label
+FROM ({_EDGES})
+"""

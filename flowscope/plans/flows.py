@@ -253,3 +253,181 @@ def write_text_report(spark: SparkSession, data_dir: str, out_dir: str | None =
     lines = freq.select(F.format_string("%7d %s", F.col("count"), port_text).alias("line"))
     sinks.write_lines(lines, out(base, "freq_dst_port"), single_file=True, col="line")
     return lines
+
+
+# -- reference SQL (DuckDB) ------------------------------------------------------
+# Each statement states a job's result over the tables registered as views.
+
+_VALID = (
+    "label IS NOT NULL AND dst_port IS NOT NULL AND flow_duration IS NOT NULL AND dst_port BETWEEN 0 AND 65535"
+)
+_QUALITY = (
+    "flow_duration IS NOT NULL AND fwd_packets IS NOT NULL AND bwd_packets IS NOT NULL"
+    " AND coalesce(dst_port BETWEEN 0 AND 1000000, false)"
+    " AND coalesce(fwd_bytes BETWEEN 0 AND 100000000, false)"
+    " AND coalesce(bwd_bytes BETWEEN 0 AND 100000000, false)"
+    " AND NOT coalesce(lower(label) LIKE '%test%', false) AND NOT coalesce(lower(capture_file) LIKE '%test%', false)"
+)
+_RATIO = (
+    "CAST(coalesce(fwd_bytes, 0) AS DOUBLE) / CASE WHEN coalesce(bwd_bytes, 0) = 0 THEN 1 ELSE coalesce(bwd_bytes, 0) END"
+)
+_FLAG = "CAST(CASE WHEN label IS NULL OR label = 'BENIGN' THEN 0 ELSE 1 END AS INTEGER)"
+_FINITE0 = "CASE WHEN {c} IS NULL OR isnan({c}) OR isinf({c}) THEN 0 ELSE {c} END"
+
+VALID_FLOWS_SQL = f"SELECT flow_id, ingested_at, dst_port, flow_duration, label FROM flow_records WHERE {_VALID}"
+
+REQUIRE_KEYS_SQL = """
+SELECT flow_id, ingested_at, flow_duration, fwd_packets, bwd_packets FROM flow_records
+WHERE flow_duration IS NOT NULL AND fwd_packets IS NOT NULL AND bwd_packets IS NOT NULL
+"""
+
+REQUIRE_RANGES_SQL = """
+SELECT flow_id, ingested_at, dst_port, fwd_bytes, bwd_bytes FROM flow_records
+WHERE dst_port BETWEEN 0 AND 1000000 AND fwd_bytes BETWEEN 0 AND 100000000 AND bwd_bytes BETWEEN 0 AND 100000000
+"""
+
+DROP_TEST_ROWS_SQL = """
+SELECT flow_id, ingested_at, label FROM flow_records
+WHERE NOT coalesce(lower(label) LIKE '%test%', false) AND NOT coalesce(lower(capture_file) LIKE '%test%', false)
+"""
+
+QUALITY_FILTER_SQL = f"""
+SELECT flow_id, ingested_at, label, dst_port, flow_duration, fwd_bytes, bwd_bytes FROM flow_records WHERE {_QUALITY}
+"""
+
+FLAG_MALICIOUS_SQL = f"SELECT flow_id, ingested_at, label, {_FLAG} AS is_malicious FROM flow_records"
+
+BYTE_RATIO_SQL = f"SELECT flow_id, ingested_at, fwd_bytes, bwd_bytes, {_RATIO} AS ratio FROM flow_records"
+
+_BUCKET = "CASE WHEN ratio = 0 THEN 'ZERO' WHEN ratio < 0.5 THEN 'LO' WHEN ratio < 2 THEN 'MID' ELSE 'HI' END"
+
+RATIO_BUCKETS_SQL = f"""
+SELECT flow_id, ingested_at, ratio, {_BUCKET} AS bucket
+FROM (SELECT flow_id, ingested_at, {_RATIO} AS ratio FROM flow_records)
+"""
+
+RATIO_BUCKET_COUNTS_SQL = f"""
+SELECT {_BUCKET} AS bucket, count(*) AS count FROM (SELECT {_RATIO} AS ratio FROM flow_records) GROUP BY 1
+"""
+
+RATIO_SUMMARY_SQL = f"""
+SELECT fwd_packets, count(*) AS count, round(avg(ratio), 3) AS ratio_mean,
+       round(min(ratio), 3) AS ratio_min, round(max(ratio), 3) AS ratio_max
+FROM (SELECT fwd_packets, {_RATIO} AS ratio FROM flow_records) GROUP BY fwd_packets
+"""
+
+PORT_FREQUENCY_SQL = """
+SELECT dst_port, count(*) AS count FROM flow_records GROUP BY dst_port ORDER BY count DESC, dst_port ASC NULLS LAST
+"""
+
+PACKET_COUNT_FREQUENCY_SQL = """
+SELECT * FROM (
+  SELECT 'fwd_packets' AS column_name, fwd_packets AS value, count(*) AS count FROM flow_records GROUP BY fwd_packets
+  UNION ALL
+  SELECT 'bwd_packets', bwd_packets, count(*) FROM flow_records GROUP BY bwd_packets
+) ORDER BY column_name, count DESC, value ASC NULLS LAST
+"""
+
+LABEL_FREQUENCY_SQL = f"""
+SELECT label, count(*) AS count FROM flow_records WHERE {_VALID} GROUP BY label ORDER BY count DESC, label
+"""
+
+DISTINCT_PORT_PACKET_PAIRS_SQL = """
+SELECT dst_port, fwd_packets FROM (SELECT DISTINCT dst_port, fwd_packets FROM flow_records)
+ORDER BY coalesce(CAST(dst_port AS VARCHAR), '') || ',' || coalesce(CAST(fwd_packets AS VARCHAR), '')
+"""
+
+SKINNY_PORT_LABEL_SQL = """
+SELECT dst_port, label FROM flow_records ORDER BY CAST(dst_port AS VARCHAR) ASC NULLS FIRST, label ASC NULLS FIRST
+"""
+
+RANKED_TOP_PORTS_SQL = f"""
+SELECT dst_port, count, CAST(rank AS INTEGER) AS rank FROM (
+  SELECT dst_port, count, row_number() OVER (ORDER BY count DESC, dst_port) AS rank
+  FROM (SELECT dst_port, count(*) AS count FROM flow_records WHERE {_VALID} GROUP BY dst_port)
+) WHERE rank <= 20 ORDER BY rank
+"""
+
+TOP_PORTS_SQL = """
+SELECT dst_port, count(*) AS count FROM flow_records GROUP BY dst_port
+ORDER BY count DESC, dst_port ASC NULLS LAST LIMIT 10
+"""
+
+TOP_LABELS_SQL = """
+SELECT label, count(*) AS count FROM flow_records GROUP BY label ORDER BY count DESC, label ASC NULLS LAST LIMIT 10
+"""
+
+HEAD_ROWS_SQL = """
+SELECT flow_id, ingested_at, dst_port, flow_duration, label FROM flow_records ORDER BY flow_id, ingested_at LIMIT 20
+"""
+
+TAIL_ROWS_SQL = """
+SELECT * FROM (
+  SELECT flow_id, ingested_at, dst_port, flow_duration, label FROM flow_records
+  ORDER BY flow_id DESC, ingested_at DESC LIMIT 5
+) ORDER BY flow_id, ingested_at
+"""
+
+TABLE_SHAPE_SQL = """
+SELECT count(*) AS row_count,
+       CAST((SELECT count(*) FROM information_schema.columns WHERE table_name = 'flow_records') AS INTEGER) AS column_count
+FROM flow_records
+"""
+
+FLOW_SUMMARY_SQL = f"""
+SELECT {_FLAG} AS is_malicious, avg(flow_duration) AS mean_flow_duration,
+       stddev_samp(flow_duration) AS stddev_flow_duration, max(flow_duration) AS max_flow_duration,
+       min(flow_duration) AS min_flow_duration
+FROM flow_records WHERE {_VALID} GROUP BY 1
+"""
+
+DURATION_LABEL_CORRELATION_SQL = f"""
+SELECT count(*) AS rows,
+       covar_pop(x, y) / nullif(stddev_pop(x) * stddev_pop(y), 0) AS correlation
+FROM (SELECT CAST(flow_duration AS DOUBLE) AS x, CAST({_FLAG} AS DOUBLE) AS y FROM flow_records WHERE {_VALID})
+"""
+
+_SIGNALS = f"""
+SELECT label, count(*) AS count,
+       round(avg(d), 3) AS flow_duration_mean, round(stddev_pop(d), 3) AS flow_duration_std,
+       round(min(d), 1) AS flow_duration_min, round(max(d), 1) AS flow_duration_max,
+       round(avg(b), 3) AS flow_bytes_s_mean, round(stddev_pop(b), 3) AS flow_bytes_s_std,
+       round(min(b), 1) AS flow_bytes_s_min, round(max(b), 1) AS flow_bytes_s_max
+FROM (SELECT label, CAST(coalesce(flow_duration, 0) AS DOUBLE) AS d, {_FINITE0.format(c="flow_bytes_s")} AS b
+      FROM flow_records WHERE {_QUALITY})
+GROUP BY label
+"""
+
+LABEL_SIGNALS_SQL = _SIGNALS
+
+SIGNALS_WITH_FLAG_SQL = f"""
+SELECT *, CASE WHEN flow_bytes_s_std > 0 AND (flow_bytes_s_max - flow_bytes_s_mean) / flow_bytes_s_std > 3
+               THEN 'YES' ELSE 'NO' END AS outlier_flag
+FROM ({_SIGNALS})
+"""
+
+OUTLIER_LABEL_FLAGS_SQL = f"""
+SELECT label, flow_bytes_s_mean, flow_bytes_s_std, flow_bytes_s_max, outlier_flag FROM ({SIGNALS_WITH_FLAG_SQL})
+"""
+
+RANKED_SIGNALS_SQL = f"SELECT * FROM ({_SIGNALS}) ORDER BY flow_bytes_s_mean DESC, label ASC NULLS FIRST"
+
+FLOW_ZSCORE_OUTLIERS_SQL = f"""
+WITH r AS (SELECT flow_id, ingested_at, label, {_FINITE0.format(c="flow_bytes_s")} AS v
+           FROM flow_records WHERE label IS NOT NULL),
+     s AS (SELECT label, avg(v) AS m, stddev_pop(v) AS sd FROM r GROUP BY label)
+SELECT r.flow_id, r.ingested_at, r.label, r.v, (r.v - s.m) / s.sd AS z
+FROM r JOIN s USING (label) WHERE s.sd > 0 AND (r.v - s.m) / s.sd > 3
+"""
+
+WRITE_REPORT_CSV_SQL = """
+SELECT label, count(*) AS count FROM flow_records GROUP BY label ORDER BY count DESC, label ASC NULLS LAST
+"""
+
+WRITE_DELIMITED_TABLE_SQL = "SELECT flow_id, dst_port, flow_duration, fwd_bytes, bwd_bytes, label FROM flow_records"
+
+WRITE_TEXT_REPORT_SQL = """
+SELECT printf('%7d %s', count, coalesce(CAST(dst_port AS VARCHAR), '')) AS line
+FROM (SELECT dst_port, count(*) AS count FROM flow_records GROUP BY dst_port)
+ORDER BY count DESC, coalesce(CAST(dst_port AS VARCHAR), '') DESC
+"""

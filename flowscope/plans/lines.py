@@ -147,3 +147,65 @@ def ingest_compressed_files(spark: SparkSession, path: str, out_dir: str | None
     raw = read_text_lines(spark, path, root=path, strip_suffix=".gz")
     summary = ingest_lines(raw, out(base, "flows"), out(base, "quarantine"))
     return summary.select("file_name", "loaded_rows", "quarantined_rows")
+
+
+# -- reference SQL (DuckDB) ------------------------------------------------------
+
+_WS = "[ \\t\\n\\x0B\\f\\r]"
+_CLEAN = (
+    f"regexp_replace(regexp_replace(regexp_replace(line, '\\r', '', 'g'), '^{_WS}+|{_WS}+$', '', 'g'), "
+    f"'{_WS}{{2,}}', chr(9), 'g')"
+)
+_SEP = "CASE WHEN file_name LIKE '%.csv' THEN ',' ELSE chr(9) END"
+_HEADER_FIELDS = f"""
+SELECT file_name, CAST(i AS INTEGER) AS position, f[i] AS raw_name
+FROM (SELECT file_name, string_split(regexp_replace(line, '\\r$', ''), {_SEP}) AS f FROM flow_lines WHERE line_no = 1),
+     LATERAL (SELECT unnest(generate_series(1, len(f))) AS i)
+"""
+
+CLEAN_LINES_SQL = f"SELECT file_name, line_no, {_CLEAN} AS cleaned FROM flow_lines"
+
+CLEANING_PREVIEW_SQL = f"""
+SELECT file_name, line_no, line AS before, {_CLEAN} AS after FROM flow_lines WHERE line_no BETWEEN 1 AND 5
+"""
+
+LINES_WITHOUT_PORT_ZERO_SQL = f"""
+SELECT file_name, line_no, line FROM flow_lines
+WHERE line_no <> 1 AND NOT regexp_matches(line, '^[ \\t]*0' || {_SEP})
+"""
+
+NORMALIZE_HEADERS_SQL = f"""
+SELECT file_name, position, raw_name, clean_name,
+       CASE WHEN seq = 1 THEN base ELSE base || '_' || CAST(seq AS VARCHAR) END AS unique_name
+FROM (
+  SELECT *, row_number() OVER (PARTITION BY file_name, base ORDER BY position) AS seq
+  FROM (
+    SELECT *, regexp_replace(regexp_replace(lower(clean_name), '[^a-z0-9]+', '_', 'g'), '^_+|_+$', '', 'g') AS base
+    FROM (SELECT *, regexp_replace(raw_name, '^{_WS}+|{_WS}+$', '', 'g') AS clean_name FROM ({_HEADER_FIELDS}))
+  )
+)
+"""
+
+FIND_COLUMNS_SQL = f"""
+SELECT file_name, position, regexp_replace(raw_name, '^{_WS}+|{_WS}+$', '', 'g') AS name
+FROM ({_HEADER_FIELDS}) WHERE contains(lower(raw_name), 'destination')
+"""
+
+VALIDATE_CAPTURE_MANIFEST_SQL = f"""
+WITH m AS (SELECT DISTINCT file_name, declared_rows, declared_columns FROM capture_files),
+     h AS (SELECT file_name, trim(regexp_replace(line, '\\r$', ''), ' ' || chr(9)) AS header,
+                  CAST(len(string_split(regexp_replace(line, '\\r$', ''), {_SEP})) AS INTEGER) AS cols
+           FROM flow_lines WHERE line_no = 1),
+     l AS (SELECT f.file_name,
+                  count_if(f.line_no <> 1 AND trim(regexp_replace(f.line, '\\r$', ''), ' ' || chr(9)) <> ''
+                           AND trim(regexp_replace(f.line, '\\r$', ''), ' ' || chr(9)) IS DISTINCT FROM h.header) AS n
+           FROM flow_lines f LEFT JOIN h USING (file_name) GROUP BY f.file_name),
+     r AS (SELECT capture_file AS file_name, count(*) AS n FROM flow_records GROUP BY 1)
+SELECT m.file_name, CAST(m.declared_rows AS BIGINT) AS declared_rows,
+       CAST(CASE WHEN l.file_name IS NOT NULL THEN l.n ELSE coalesce(r.n, 0) END AS BIGINT) AS actual_rows,
+       CAST(m.declared_columns AS INTEGER) AS declared_columns,
+       CASE WHEN l.file_name IS NOT NULL THEN h.cols END AS actual_columns,
+       coalesce(m.declared_rows = CASE WHEN l.file_name IS NOT NULL THEN l.n ELSE coalesce(r.n, 0) END, false) AS rows_match,
+       CASE WHEN l.file_name IS NOT NULL THEN m.declared_columns = h.cols END AS columns_match
+FROM m LEFT JOIN l USING (file_name) LEFT JOIN h USING (file_name) LEFT JOIN r USING (file_name)
+"""

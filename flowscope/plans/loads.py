@@ -133,3 +133,21 @@ def incremental_file_load(spark: SparkSession, data_dir: str, out_dir: str | Non
     target = out(base, "flow_table")
     load_files_incrementally(spark, records, order, target, max_files)
     return loaded_files(spark, target)
+
+
+# -- reference SQL (DuckDB) ------------------------------------------------------
+
+MERGE_FLOW_RECORDS_SQL = """
+SELECT flow_id, ingested_at, capture_file, dst_port, flow_duration, label, deliveries FROM (
+  SELECT *, row_number() OVER (PARTITION BY flow_id ORDER BY ingested_at DESC) AS rn,
+         count(*) OVER (PARTITION BY flow_id) AS deliveries
+  FROM flow_records
+) WHERE rn = 1
+"""
+
+INCREMENTAL_FILE_LOAD_SQL = """
+WITH files AS (SELECT capture_file AS file_name, count(*) AS loaded_rows FROM flow_records GROUP BY 1),
+     d AS (SELECT file_name, min(delivered_at) AS delivered FROM capture_files GROUP BY 1)
+SELECT file_name, row_number() OVER (ORDER BY d.delivered ASC NULLS LAST, file_name) AS load_order, loaded_rows
+FROM files LEFT JOIN d USING (file_name)
+"""

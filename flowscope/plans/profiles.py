@@ -66,3 +66,97 @@ def approx_duration_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 def heavy_hitter_ports(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ports carrying at least one percent of all flows."""
     return profile.heavy_hitter_ports(flows(spark, data_dir))
+
+
+# -- reference SQL (DuckDB) ------------------------------------------------------
+
+_VALID = "(label IS NOT NULL AND dst_port IS NOT NULL AND flow_duration IS NOT NULL AND dst_port BETWEEN 0 AND 65535)"
+_QUALITY = (
+    "(flow_duration IS NOT NULL AND fwd_packets IS NOT NULL AND bwd_packets IS NOT NULL"
+    " AND coalesce(dst_port BETWEEN 0 AND 1000000, false)"
+    " AND coalesce(fwd_bytes BETWEEN 0 AND 100000000, false)"
+    " AND coalesce(bwd_bytes BETWEEN 0 AND 100000000, false)"
+    " AND NOT coalesce(lower(label) LIKE '%test%', false) AND NOT coalesce(lower(capture_file) LIKE '%test%', false))"
+)
+_CANONICAL = "upper(trim(regexp_replace(label, '[\\s\\pZ\\x{85}]+', ' ', 'g')))"
+_HOUR_MICROS = 3_600_000_000
+
+
+def _nonfinite_part(f: str, dbl: bool) -> str:
+    nan = f"count_if(isnan({f}))" if dbl else "0"
+    inf = f"count_if(isinf({f}))" if dbl else "0"
+    neg = f"count_if({f} < 0 AND NOT isnan({f}) AND NOT isinf({f}))" if dbl else f"count_if({f} < 0)"
+    return (
+        f"SELECT '{f}' AS feature, count_if({f} IS NULL) AS nulls, CAST({nan} AS BIGINT) AS nans, "
+        f"CAST({inf} AS BIGINT) AS infinities, {neg} AS negatives FROM flow_records"
+    )
+
+
+def _profile_part(f: str, dbl: bool) -> str:
+    fin = f"CASE WHEN NOT isnan({f}) AND NOT isinf({f}) THEN CAST({f} AS DOUBLE) END" if dbl else f"CAST({f} AS DOUBLE)"
+    bad = f"count_if({f} IS NOT NULL AND (isnan({f}) OR isinf({f})))" if dbl else "CAST(0 AS BIGINT)"
+    return (
+        f"SELECT label, '{f}' AS feature, count_if({f} IS NULL) AS nulls, {bad} AS non_finite, "
+        f"count({fin}) AS finite_count, avg({fin}) AS mean, stddev_pop({fin}) AS std, "
+        f"min({fin}) AS min, max({fin}) AS max FROM flow_records GROUP BY label"
+    )
+
+
+def _build(fn) -> str:
+    from flowscope.schema import DOUBLE_FEATURES, FEATURE_NAMES
+
+    return "\nUNION ALL\n".join(fn(f, f in DOUBLE_FEATURES) for f in FEATURE_NAMES)
+
+
+NONFINITE_VALUE_REPORT_SQL = _build(_nonfinite_part)
+
+FEATURE_PROFILE_BY_LABEL_SQL = _build(_profile_part)
+
+CAPTURE_FILE_QUALITY_SQL = f"""
+SELECT capture_file, count(*) AS rows, count_if(NOT coalesce({_VALID}, false)) AS invalid_rows,
+       count_if(NOT coalesce({_QUALITY}, false)) AS quality_failed_rows,
+       count_if(label IS NULL) AS null_label_rows, count(*) - count(DISTINCT flow_id) AS repeated_rows
+FROM flow_records GROUP BY capture_file
+"""
+
+LABEL_VARIANTS_SQL = f"""
+SELECT label, {_CANONICAL} AS label_key, count(*) AS rows FROM flow_records WHERE label IS NOT NULL GROUP BY label
+"""
+
+REPEATED_FLOW_REPORT_SQL = """
+SELECT flow_id, count(*) AS deliveries,
+       count(DISTINCT label) + max(CASE WHEN label IS NULL THEN 1 ELSE 0 END) AS label_versions,
+       min(ingested_at) AS first_ingested_at, max(ingested_at) AS last_ingested_at
+FROM flow_records GROUP BY flow_id HAVING count(*) > 1
+"""
+
+HOURLY_LABEL_TRAFFIC_SQL = f"""
+SELECT make_timestamp(epoch_us(flow_start) // {_HOUR_MICROS} * {_HOUR_MICROS}) AS hour_start, label,
+       count(*) AS flows, CAST(sum(coalesce(fwd_bytes, 0) + coalesce(bwd_bytes, 0)) AS BIGINT) AS total_bytes
+FROM flow_records WHERE flow_start IS NOT NULL GROUP BY 1, 2
+"""
+
+LATE_ARRIVAL_REPORT_SQL = """
+SELECT capture_file, count(*) AS rows, count_if(delay > 3600000000) AS late_rows,
+       CAST(floor(max(delay) / 1000000.0) AS BIGINT) AS max_delay_seconds
+FROM (SELECT capture_file, epoch_us(ingested_at) - epoch_us(flow_start) - flow_duration AS delay FROM flow_records)
+GROUP BY capture_file
+"""
+
+ATTACK_TIME_WINDOWS_SQL = f"""
+SELECT label_key, CAST(make_timestamp(epoch_us(flow_start)) AS DATE) AS day, count(*) AS flows,
+       min(flow_start) AS first_start, max(flow_start) AS last_start
+FROM (SELECT {_CANONICAL} AS label_key, flow_start FROM flow_records
+      WHERE label IS NOT NULL AND flow_start IS NOT NULL)
+WHERE label_key <> 'BENIGN' GROUP BY 1, 2
+"""
+
+PORT_LABEL_MATRIX_SQL = f"""
+SELECT dst_port, label, count, count / sum(count) OVER (PARTITION BY dst_port) AS port_share
+FROM (SELECT dst_port, label, count(*) AS count FROM flow_records WHERE {_VALID} GROUP BY 1, 2)
+"""
+
+HEAVY_HITTER_PORTS_SQL = """
+SELECT dst_port, count(*) AS approx_count FROM flow_records WHERE dst_port IS NOT NULL GROUP BY dst_port
+HAVING count(*) >= 0.01 * (SELECT count(*) FROM flow_records)
+"""

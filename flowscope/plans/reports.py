@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 
 from flowscope.operators import clusters as C
 from flowscope.operators import explore, lines as L, quality, signals, strings
+from flowscope.plans import clusters as cluster_jobs
+from flowscope.plans import flows as flow_jobs
 from flowscope.plans.common import out, output_dir
 from flowscope.sources import sinks, tables
 
@@ -146,3 +148,18 @@ def cluster_report(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     finally:
         narrow.unpersist()
     return spark.read.parquet(target)
+
+
+# -- reference SQL (DuckDB) ------------------------------------------------------
+
+
+TRAFFIC_REPORT_SQL = flow_jobs.FLOW_SUMMARY_SQL
+
+EXPLORATION_REPORT_SQL = """
+SELECT dst_port, count(*) AS count FROM flow_records GROUP BY dst_port
+ORDER BY count DESC, coalesce(CAST(dst_port AS VARCHAR), '') DESC
+"""
+
+SIGNAL_REPORT_SQL = flow_jobs.SIGNALS_WITH_FLAG_SQL
+
+CLUSTER_REPORT_SQL = cluster_jobs.CLUSTER_OUTCOMES_SQL
