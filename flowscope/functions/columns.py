@@ -93,24 +93,30 @@ def utc_day(ts: str | Column) -> Column:
     return F.date_from_unix_date(F.floor(micros / F.lit(86_400_000_000)).cast("int"))
 
 
-# One CSV field: a double-quoted field (a doubled quote stands for one quote)
-# or a run of characters other than the comma. The look-behind anchors each
-# field at the start of the line or just after a separating comma.
-_CSV_FIELD = '(?<=^|,)("(?:[^"]|"")*"|[^,]*)'
+# One CSV field: a double-quoted part (a doubled quote stands for one quote)
+# with any text up to the next comma, or a run of characters other than the
+# comma. The look-behind anchors each field at the start of the line or just
+# after a separating comma.
+_CSV_FIELD = '(?<=^|,)("(?:[^"]|"")*"[^,]*|[^,]*)'
+_QUOTED = '^"((?:[^"]|"")*)"(.*)$'
 
 
 def csv_fields(c: str | Column) -> Column:
     """Split a comma-separated line into fields, honouring double-quote quoting.
 
     Commas inside quotes do not split; a quoted field loses its surrounding
-    quotes and each doubled quote inside becomes one quote. Blanks are kept.
+    quotes, each doubled quote inside becomes one quote, and text after the
+    closing quote is kept. Blanks are kept.
     """
     raw = F.regexp_extract_all(_col(c), F.lit(_CSV_FIELD), 1)
     return F.transform(
         raw,
         lambda f: F.when(
-            (F.length(f) >= 2) & f.startswith('"') & f.endswith('"'),
-            F.replace(f.substr(F.lit(2), F.length(f) - 2), F.lit('""'), F.lit('"')),
+            f.rlike(_QUOTED),
+            F.concat(
+                F.replace(F.regexp_extract(f, _QUOTED, 1), F.lit('""'), F.lit('"')),
+                F.regexp_extract(f, _QUOTED, 2),
+            ),
         ).otherwise(f),
     )
 

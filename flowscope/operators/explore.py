@@ -98,8 +98,11 @@ def sample_rows(df: DataFrame, n: int = 1000, seed: int = 42, key: Sequence[str]
     ranked = tickets.withColumn("_rank", F.xxhash64(F.lit(seed), *[F.col(c) for c in key], F.col("_j")))
     winners = ranked.orderBy("_rank", *key, "_j").limit(n)
     chosen = winners.groupBy(*key).agg(F.count(F.lit(1)).alias("_take"))
-    one_row = df.join(F.broadcast(chosen), key, "left_semi").dropDuplicates(key)
-    picked = one_row.join(F.broadcast(chosen), key, "inner")
+    chosen = chosen.select(*[F.col(c).alias(f"_k_{c}") for c in key], "_take")
+    # Null-safe key equality: a key with a NULL part still identifies its copies.
+    cond = [F.col(c).eqNullSafe(F.col(f"_k_{c}")) for c in key]
+    one_row = df.join(F.broadcast(chosen), cond, "left_semi").dropDuplicates(key)
+    picked = one_row.join(F.broadcast(chosen), cond, "inner")
     return picked.select(
         *[F.col(c) for c in df.columns], F.explode(F.sequence(F.lit(1), F.col("_take"))).alias("_copy")
     ).drop("_copy")
