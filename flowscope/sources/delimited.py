@@ -27,7 +27,10 @@ def read_csv(spark: SparkSession, path: str, sep: str = ",", schema: T.StructTyp
     Compressed files are decompressed by extension (``.gz``, ``.bz2``, ...).
     """
     require_path(spark, path)
-    reader = spark.read.options(**EXACT_TEXT).option("sep", sep).option("header", header).option("multiLine", "false")
+    # The writer leaves NULL as an empty field and quotes empty text as "".
+    # A NUL null marker makes the reader map only the unquoted empty field to
+    # NULL, so NULL and empty text stay distinct.
+    reader = spark.read.options(**EXACT_TEXT).option("nullValue", "\u0000").option("sep", sep).option("header", header).option("multiLine", "false")
     if schema is not None:
         return reader.schema(schema).csv(path)
     return reader.option("inferSchema", "true").csv(path)
@@ -61,7 +64,7 @@ def read_text_lines(spark: SparkSession, path: str, root: str | None = None, str
     path relative to ``root`` (when given) without ``strip_suffix``.
     """
     require_path(spark, path)
-    files = spark.read.option("wholetext", "true").option("recursiveFileLookup", "true").text(path)
+    files = spark.read.text(path, wholetext=True, recursiveFileLookup=True)
     name = F.col("_metadata.file_path")
     files = files.select(name.alias("_path"), F.col("value"))
     if root is not None:
