@@ -151,64 +151,112 @@ def _salted_pairs(
     return w.join(c, [on, "_salt"]).drop("_salt")
 
 
-def weighted_outcomes(
-    thresholded: DataFrame,
-    flows: DataFrame,
-    on: str = "label",
-    value: str = "fwd_bytes",
-    salts: int = DEFAULT_SALTS,
+def edge_signatures(edges: DataFrame, min_count: int = 1) -> DataFrame:
+    """(left_entity, _sig): each left entity's edge counts per right entity,
+    as the JSON text of a sorted array of (right_entity, count) - an exact
+    key that groups and joins as a plain string.
+
+    Two entities with the same signature reach exactly the same multiset of
+    values through the label join, so the join and its statistics only need
+    computing once per distinct signature. The array holds one entry per
+    distinct label of the entity (bounded by the label vocabulary).
+
+    Entities with fewer than ``min_count`` edges are dropped, which applies
+    the significance threshold to a raw edge list in the same pass: the
+    edges are read once and pre-aggregated per (left, right) map-side."""
+    w = edges.groupBy(LEFT, RIGHT).agg(F.count(F.lit(1)).alias("_w"))
+    sig = F.to_json(F.array_sort(F.collect_list(F.struct(F.col(RIGHT).alias("k"), F.col("_w").alias("w")))))
+    sigs = w.groupBy(LEFT).agg(sig.alias("_sig"), F.sum("_w").alias("_edges"))
+    return sigs.filter(F.col("_edges") >= min_count).select(LEFT, "_sig")
+
+
+def _signature_values(
+    signatures: DataFrame, flows: DataFrame, on: str, value: str, salts: int
 ) -> DataFrame:
-    """The label join of cluster edges with flows, without materialising it.
-
-    Every thresholded edge (d, l) pairs with every flow of label l that has a
-    value. The join has sum over labels of edges x flows rows; instead, edges
-    are counted per (d, l) as ``w``, flows per (l, value) as ``c``, and the
-    two aggregates are joined: each output row (d, value) carries the number
-    of pairs ``n = w * c``. Returns (left_entity, value, n) before the final
-    (d, value) aggregation.
-    """
-    w = thresholded.groupBy(LEFT, RIGHT).agg(F.count(F.lit(1)).alias("_w")).withColumnRenamed(RIGHT, "_key")
+    """(_sig, _value, _n): for each distinct signature, the number of label-join
+    pairs that reach each value. Flows are counted per (label, value) first;
+    the join on the label is salted so a hot label spreads over ``salts`` tasks."""
+    entries = F.from_json("_sig", "array<struct<k:string,w:long>>")
+    sig_w = (
+        signatures.select("_sig")
+        .distinct()
+        .select("_sig", F.explode(entries).alias("_e"))
+        .select("_sig", F.col("_e.k").alias("_key"), F.col("_e.w").alias("_w"))
+    )
     c = (
         flows.filter(F.col(on).isNotNull() & F.col(value).isNotNull())
         .groupBy(F.col(on).alias("_key"), F.col(value).alias("_value"))
         .agg(F.count(F.lit(1)).alias("_c"))
     )
-    pairs = _salted_pairs(w, c, "_key", salts, LEFT)
-    return pairs.select(LEFT, "_value", (F.col("_w") * F.col("_c")).alias("_n"))
+    pairs = _salted_pairs(sig_w.withColumn("_spread", F.xxhash64("_sig")), c, "_key", salts, "_spread")
+    return pairs.groupBy("_sig", "_value").agg(F.sum(F.col("_w") * F.col("_c")).alias("_n"))
 
 
 def join_outcomes(
-    thresholded: DataFrame, flows: DataFrame, on: str = "label", value: str = "fwd_bytes", salts: int = DEFAULT_SALTS
+    edges: DataFrame,
+    flows: DataFrame,
+    on: str = "label",
+    value: str = "fwd_bytes",
+    salts: int = DEFAULT_SALTS,
+    min_count: int = 1,
 ) -> DataFrame:
-    """One row per distinct (left entity, value) of the label join, with
-    ``pairs``, the number of pairings. The pairs sum to the join's size."""
-    weighted = weighted_outcomes(thresholded, flows, on, value, salts)
-    return weighted.groupBy(LEFT, F.col("_value").alias(value)).agg(F.sum("_n").cast("long").alias("pairs"))
-
-
-def _summarise(values: DataFrame, key: str, v: str, n: str) -> DataFrame:
-    """Count, mean and median of ``v`` weighted by ``n`` per ``key``.
-
-    The median is exact: Spark's weighted percentile (linear interpolation, so
-    an even count averages the two middle values). Values are first collapsed
-    to one row per (key, value), so the percentile holds one entry per
-    distinct value of the group, not per row.
+    """One row per distinct (left entity, value) of the label join of the
+    edges of entities with at least ``min_count`` edges, with ``pairs``, the
+    number of pairings. The pairs sum to the join's size.
+
+    The join of edges with flows is never materialised: pair counts are
+    computed once per distinct edge signature and attached to every entity
+    with that signature."""
+    sigs = edge_signatures(edges, min_count)
+    per_sig = _signature_values(sigs, flows, on, value, salts)
+    out = sigs.join(per_sig, "_sig")
+    return out.select(LEFT, F.col("_value").alias(value), F.col("_n").cast("long").alias("pairs"))
+
+
+def _summarise(values: DataFrame, key: str, v: str, n: str, dense: bool = False) -> DataFrame:
+    """Count, mean and exact median of ``v`` weighted by ``n`` per ``key``.
+
+    Values are first collapsed to one row per (key, value). A running count
+    in value order (a window sort, which spills to disk) gives each value the
+    range of ranks it covers; the median is the mean of the values at the two
+    middle ranks, so an even count averages the two middle values. Everything
+    stays in built-in, code-generated expressions: no per-group hash map of
+    values is ever held in memory. ``dense`` says the input already has one
+    row per (key, value), which skips the collapsing aggregation.
     """
-    dense = values.groupBy(key, v).agg(F.sum(n).alias("_n"))
-    return dense.groupBy(key).agg(
+    dense = values.select(key, v, F.col(n).alias("_n")) if dense else values.groupBy(key, v).agg(F.sum(n).alias("_n"))
+    ordered = Window.partitionBy(key).orderBy(v).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    ranked = dense.withColumn("_cum", F.sum("_n").over(ordered)).withColumn(
+        "_tot", F.sum("_n").over(Window.partitionBy(key))
+    )
+    lower = F.floor((F.col("_tot") + 1) / 2)
+    upper = F.floor(F.col("_tot") / 2) + 1
+    stats = ranked.groupBy(key).agg(
         F.sum("_n").cast("long").alias("count"),
         (F.sum(F.col(v).cast("double") * F.col("_n")) / F.sum("_n")).alias("mean"),
-        F.percentile(F.col(v), F.lit(0.5), F.col("_n")).cast("double").alias("median"),
+        F.min(F.when(F.col("_cum") >= lower, F.col(v))).cast("double").alias("_lo"),
+        F.min(F.when(F.col("_cum") >= upper, F.col(v))).cast("double").alias("_hi"),
     )
+    return stats.select(key, "count", "mean", ((F.col("_lo") + F.col("_hi")) / 2).alias("median"))
 
 
 def cluster_outcomes(
-    thresholded: DataFrame, flows: DataFrame, on: str = "label", value: str = "fwd_bytes", salts: int = DEFAULT_SALTS
+    edges: DataFrame,
+    flows: DataFrame,
+    on: str = "label",
+    value: str = "fwd_bytes",
+    salts: int = DEFAULT_SALTS,
+    min_count: int = 1,
 ) -> DataFrame:
-    """Per left entity: count, mean and exact median of the values reached by
-    the label join of its edges with flows, computed on the weighted pairs."""
-    weighted = weighted_outcomes(thresholded, flows, on, value, salts)
-    return _summarise(weighted, LEFT, "_value", "_n")
+    """Per left entity with at least ``min_count`` edges: count, mean and
+    exact median of the values reached by the label join of its edges with
+    flows.
+
+    Statistics are computed once per distinct edge signature on the weighted
+    pairs (never on the expanded join) and joined back to the entities."""
+    sigs = edge_signatures(edges, min_count)
+    per_sig = _summarise(_signature_values(sigs, flows, on, value, salts), "_sig", "_value", "_n", dense=True)
+    return sigs.join(per_sig, "_sig").select(LEFT, "count", "mean", "median")
 
 
 def own_outcomes(

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from flowscope.operators import clusters as C
 from flowscope.operators import explore
-from flowscope.plans.common import flows, out, output_dir
+from flowscope.plans.common import flows, materialise, out, output_dir
 from flowscope.sources import sinks
 
 MIN_COUNT = 3
@@ -103,14 +103,12 @@ def top_token_diff(spark: SparkSession, data_dir: str, out_dir: str | None = Non
 def join_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     """(duration, forward bytes, pairs) of the label join of edges with flows."""
     df = flows(spark, data_dir)
-    thresholded = C.threshold_edges(C.build_edges(df), MIN_COUNT)
-    pairs = C.join_outcomes(thresholded, df)
+    pairs = C.join_outcomes(C.build_edges(df), df, min_count=MIN_COUNT)
     return pairs.select(F.col(C.LEFT).alias("flow_duration"), "fwd_bytes", "pairs")
 
 
 def _cluster_outcomes(df: DataFrame) -> DataFrame:
-    thresholded = C.threshold_edges(C.build_edges(df), MIN_COUNT)
-    outcomes = C.cluster_outcomes(thresholded, df)
+    outcomes = C.cluster_outcomes(C.build_edges(df), df, min_count=MIN_COUNT)
     return outcomes.select(F.col(C.LEFT).alias("flow_duration"), "count", "mean", "median")
 
 
@@ -118,7 +116,7 @@ def cluster_outcomes(spark: SparkSession, data_dir: str, out_dir: str | None = N
     """Per significant duration: count, mean, median forward bytes of the
     label join; written as TSV ordered by duration."""
     base = output_dir(spark, "cluster_outcomes", out_dir)
-    outcomes = _cluster_outcomes(flows(spark, data_dir))
+    outcomes = materialise(_cluster_outcomes(flows(spark, data_dir)), out(base, "cluster_outcomes_table"))
     sinks.write_delimited(outcomes.orderBy("flow_duration"), out(base, "cluster_outcomes"), sep="\t", header=False)
     return outcomes
 

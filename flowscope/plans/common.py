@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from flowscope.session import join_path, work_dir
-from flowscope.sources import tables
+from flowscope.sources import sinks, tables
 
 
 def output_dir(spark: SparkSession, name: str, out_dir: str | None) -> str:
@@ -23,3 +23,13 @@ def flows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return tables.flow_lines(spark, data_dir)
+
+
+def materialise(df: DataFrame, path: str) -> DataFrame:
+    """Write ``df`` once as a Parquet table at ``path`` and return the table.
+
+    A job that both writes a side output and returns its result computes the
+    result a single time this way; the write also cuts lineage, so a lost
+    executor does not replay the upstream shuffles."""
+    sinks.write_table(df, path)
+    return df.sparkSession.read.parquet(path)

@@ -139,7 +139,7 @@ def cluster_report(spark: SparkSession, data_dir: str, out_dir: str | None = Non
         sinks.write_text_report(C.top_tokens(edges, k), out(base, "top30_overall"), FREQ_FORMAT, ["count", C.RIGHT])
         diff = C.top_token_diff(thresholded, edges, k)
         sinks.write_lines(diff.orderBy(C.RIGHT), out(base, "diff_top30"), single_file=True, col=C.RIGHT)
-        outcomes = C.cluster_outcomes(thresholded, narrow).select(
+        outcomes = C.cluster_outcomes(edges, narrow, min_count=min_count).select(
             F.col(C.LEFT).alias("flow_duration"), "count", "mean", "median"
         )
         target = out(base, "cluster_outcomes")

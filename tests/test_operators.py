@@ -199,6 +199,37 @@ def test_weighted_outcomes_equal_plain_join(spark):
     assert sorted(tuple(r) for r in plain.collect()) == sorted(tuple(r) for r in weighted.collect())
 
 
+def test_cluster_outcomes_match_brute_force(spark):
+    """Count, mean and median per duration against a plain-Python label join,
+    on rows with even and odd group sizes, negative values, ties and NULLs."""
+    import random
+    import statistics
+
+    rnd = random.Random(7)
+    rows = []
+    for i in range(300):
+        rows.append({
+            "flow_id": i,
+            "flow_duration": rnd.choice([1, 2, 3, 4, 5, 6, None]),
+            "label": rnd.choice(["A", "B", "C", "c", "D ", None]),
+            "fwd_bytes": rnd.choice([-3, 0, 1, 1, 2, 10, 10, 99, None]),
+        })
+    df = flows_from(spark, rows)
+    got = {r[0]: tuple(r[1:]) for r in C.cluster_outcomes(C.build_edges(df), df, salts=4, min_count=3).collect()}
+    edges = [(r["flow_duration"], r["label"]) for r in rows if r["flow_duration"] is not None and r["label"] is not None]
+    want = {}
+    for d in {e[0] for e in edges}:
+        mine = [lab for e, lab in edges if e == d]
+        if len(mine) < 3:
+            continue
+        vals = [r["fwd_bytes"] for lab in mine for r in rows if r["label"] == lab and r["fwd_bytes"] is not None]
+        if vals:
+            want[d] = (len(vals), statistics.fmean(vals), float(statistics.median(vals)))
+    assert set(got) == set(want)
+    for d, (n, mean, median) in want.items():
+        assert got[d][0] == n and math.isclose(got[d][1], mean) and got[d][2] == median
+
+
 def test_own_outcomes(spark):
     df = eight_rows(spark)
     sig = C.significant_entities(C.build_edges(df))
