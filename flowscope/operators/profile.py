@@ -20,12 +20,32 @@ def _unpivot_wide(wide: DataFrame, ids: Sequence[str], features: Sequence[str],
     return wide.select(*ids, F.explode(F.array(*structs)).alias("_r")).select(*ids, "_r.*")
 
 
+# Features profiled per aggregation pass. A pass over all 78 features would
+# carry hundreds of aggregates, whose generated code exceeds the JVM's method
+# size limit and falls back to interpreted execution; passes of 12 stay
+# compiled, and each reads only its own columns from the Parquet scan.
+FEATURES_PER_PASS = 12
+
+
+def _in_passes(df: DataFrame, features: Sequence[str], profile) -> DataFrame:
+    """Run ``profile(df, chunk)`` over chunks of ``features`` and union them."""
+    chunks = [features[i : i + FEATURES_PER_PASS] for i in range(0, len(features), FEATURES_PER_PASS)]
+    parts = [profile(df, chunk) for chunk in chunks]
+    out = parts[0]
+    for part in parts[1:]:
+        out = out.unionByName(part)
+    return out
+
+
 def nonfinite_value_report(df: DataFrame, features: Sequence[str] = FEATURE_NAMES) -> DataFrame:
     """Per feature column: NULLs, NaNs, infinities and negative finite values.
 
-    All 78 columns are profiled in one pass: a single global aggregation with
-    four counters per column (partial aggregation on every task), then the one
-    result row is unpivoted."""
+    Each pass is a single global aggregation with four counters per column
+    (partial aggregation on every task), and its one result row is unpivoted."""
+    return _in_passes(df, list(features), _nonfinite_pass)
+
+
+def _nonfinite_pass(df: DataFrame, features: Sequence[str]) -> DataFrame:
     aggs = []
     for f in features:
         c = F.col(f)
@@ -46,8 +66,13 @@ def feature_profile_by_label(df: DataFrame, features: Sequence[str] = FEATURE_NA
     """Per label (NULL is a group) and feature: NULLs, non-finite values, and the
     count, mean, population deviation, min and max of the finite values.
 
-    One grouped aggregation computes all features at once - no per-feature
-    shuffle and no 78x row explosion - then each label's row is unpivoted."""
+    Each pass is one grouped aggregation over a chunk of features (no 78x row
+    explosion; the shuffle carries one partial row per task and label), then
+    each label's row is unpivoted."""
+    return _in_passes(df, list(features), lambda d, chunk: _profile_pass(d, chunk, by))
+
+
+def _profile_pass(df: DataFrame, features: Sequence[str], by: str) -> DataFrame:
     stats = ["nulls", "non_finite", "finite_count", "mean", "std", "min", "max"]
     aggs = []
     for f in features:
