@@ -3,7 +3,9 @@ loading capture files one at a time so that a stopped run resumes cleanly."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from datetime import date, datetime, timedelta, timezone
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from flowscope.functions import utc_day
@@ -44,24 +46,54 @@ def merged_table(latest: DataFrame, ledger: DataFrame) -> DataFrame:
     return latest.join(counts, "flow_id")
 
 
+def merge_step(
+    table: DataFrame | None, ledger: DataFrame | None, batch: DataFrame
+) -> tuple[DataFrame, DataFrame]:
+    """One upsert of ``batch`` into (table, ledger); returns the new pair.
+
+    Only flow_ids present in the batch are recomputed. The batch's keys split
+    the table and the ledger with a semi and an anti join: the untouched part
+    is carried over as it is, and only the touched rows are merged with the
+    batch. The key set is measured at run time, so adaptive execution
+    broadcasts it when it is small and the large table is never shuffled;
+    when it is large the joins fall back to shuffled joins."""
+    if table is None or ledger is None:
+        new_ledger = merge_deliveries(None, batch)
+        return merged_table(merge_latest(None, batch), new_ledger), new_ledger
+    keys = batch.select("flow_id").distinct()
+    touched_ledger = merge_deliveries(ledger.join(keys, "flow_id", "left_semi"), batch)
+    new_ledger = ledger.join(keys, "flow_id", "left_anti").unionByName(touched_ledger)
+    latest = merge_latest(table.join(keys, "flow_id", "left_semi").select(*batch.columns), batch)
+    touched = merged_table(latest, touched_ledger)
+    new_table = table.join(keys, "flow_id", "left_anti").unionByName(touched.select(*table.columns))
+    return new_table, new_ledger
+
+
 def merge_batches(spark: SparkSession, batches: list[DataFrame], target: str) -> DataFrame:
     """Upsert each batch in turn into the table at ``target``.
 
     Every merge writes a new version folder (``v00001``, ...) holding the
-    latest rows and the delivery ledger; existing flow_ids are updated and new
-    ones inserted. Returns the merged table of the last version."""
-    latest = ledger = None
+    merged rows and the delivery ledger; existing flow_ids are updated and new
+    ones inserted (see ``merge_step``). Returns the merged table of the last
+    version."""
+    table = ledger = None
     for k, batch in enumerate(batches, start=1):
         version = out(target, f"v{k:05d}")
-        new_ledger = merge_deliveries(ledger, batch)
-        new_latest = merge_latest(latest, batch)
+        new_table, new_ledger = merge_step(table, ledger, batch)
         sinks.write_table(new_ledger, out(version, "deliveries"))
-        sinks.write_table(merged_table(new_latest, new_ledger), out(version, "flows"))
+        sinks.write_table(new_table, out(version, "flows"))
         ledger = spark.read.parquet(out(version, "deliveries"))
-        latest = spark.read.parquet(out(version, "flows")).drop("deliveries")
-    if latest is None:
+        table = spark.read.parquet(out(version, "flows"))
+    if table is None:
         raise ValueError("nothing to merge")
-    return spark.read.parquet(out(target, f"v{len(batches):05d}", "flows"))
+    return table
+
+
+def _ingested_on(day: date) -> Column:
+    """Rows ingested on the UTC ``day``, as a range on the raw timestamp so the
+    predicate reaches the Parquet scan and skips row groups of other days."""
+    start = datetime(day.year, day.month, day.day, tzinfo=timezone.utc)
+    return (F.col("ingested_at") >= F.lit(start)) & (F.col("ingested_at") < F.lit(start + timedelta(days=1)))
 
 
 def merge_flow_records(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -69,9 +101,8 @@ def merge_flow_records(spark: SparkSession, data_dir: str, out_dir: str | None =
     table keyed by flow_id that keeps each flow's latest delivery."""
     base = output_dir(spark, "merge_flow_records", out_dir)
     df = flows(spark, data_dir)
-    day = utc_day("ingested_at")
-    days = [r[0] for r in df.select(day.alias("d")).distinct().orderBy("d").collect()]
-    batches = [df.filter(day == F.lit(d)) for d in days]
+    days = [r[0] for r in df.select(utc_day("ingested_at").alias("d")).distinct().orderBy("d").collect()]
+    batches = [df.filter(_ingested_on(d)) for d in days]
     merged = merge_batches(spark, batches, out(base, "merged"))
     return merged.select(*MERGED_COLUMNS)
 
