@@ -11,7 +11,7 @@ its column's type; otherwise it is quarantined with a reason.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from flowscope.functions import trim_blanks
@@ -22,16 +22,6 @@ _LONG_TEXT = "^[+-]?[0-9]+$"
 _DOUBLE_TEXT = "^[+-]?(([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?|Infinity|NaN)$"
 
 
-def _typed(field: Column, is_double: bool) -> tuple[Column, Column]:
-    """(value, ok) for one field: ok when empty or parseable."""
-    if is_double:
-        value = F.when(field.rlike(_DOUBLE_TEXT), field.try_cast("double"))
-    else:
-        value = F.when(field.rlike(_LONG_TEXT), field.try_cast("long"))
-    ok = (field == "") | value.isNotNull()
-    return F.when(field != "", value), ok
-
-
 def parse_flow_lines(lines: DataFrame) -> DataFrame:
     """Every data line with its parse result.
 
@@ -39,23 +29,40 @@ def parse_flow_lines(lines: DataFrame) -> DataFrame:
     loaded) and the 79 typed columns of the export schema (meaningful only for
     loaded rows). One narrow projection: no shuffle beyond attaching each
     file's header.
+
+    Each line's fields are parsed once as whole arrays, one per type (a
+    single lambda over the array rather than 78 separate expressions), and
+    the first field that fails its column's type is found with one array
+    filter. The projection stays small enough to compile into the scan's
+    generated code; a per-column expression tree of this width does not.
     """
     body = data_lines(lines)
     fields = F.transform(quoted_split(F.col("text")), trim_blanks)
     staged = body.select("file_name", "line_no", "line", fields.alias("_f"))
+    longs = F.transform("_f", lambda x: F.when(x.rlike(_LONG_TEXT), x.try_cast("long")))
+    doubles = F.transform("_f", lambda x: F.when(x.rlike(_DOUBLE_TEXT), x.try_cast("double")))
+    typed = staged.select("file_name", "line_no", "line", "_f", longs.alias("_l"), doubles.alias("_d"))
+
+    is_double = F.array(*[F.lit(t.typeName() == "double") for _, t in FEATURES])
+    names = F.array(*[F.lit(name) for name, _ in FEATURES])
+    bad = F.filter(
+        F.sequence(F.lit(1), F.lit(len(FEATURES))),
+        lambda i: (F.coalesce(F.try_element_at("_f", i), F.lit("")) != "")
+        & F.when(F.element_at(is_double, i), F.try_element_at("_d", i))
+        .otherwise(F.try_element_at("_l", i))
+        .isNull(),
+    )
     n = F.size("_f")
-    cols, oks, names = [], [], []
+    first_bad = F.when(F.size(bad) > 0, F.concat(F.lit("bad value in "), F.element_at(names, F.element_at(bad, 1))))
+    reason = F.when(n != LINE_FIELDS, F.concat(F.lit("expected 79 fields, found "), n.cast("string"))).otherwise(first_bad)
+
+    cols = []
     for i, (name, t) in enumerate(FEATURES):
-        field = F.coalesce(F.try_element_at("_f", F.lit(i + 1)), F.lit(""))
-        value, ok = _typed(field, t.typeName() == "double")
-        cols.append(value.cast(t).alias(name))
-        oks.append(ok)
-        names.append(name)
+        parsed = "_d" if t.typeName() == "double" else "_l"
+        cols.append(F.try_element_at(parsed, F.lit(i + 1)).cast(t).alias(name))
     label = F.try_element_at("_f", F.lit(LINE_FIELDS))
     cols.append(F.when(label != "", label).alias("label"))
-    first_bad = F.coalesce(*[F.when(~ok, F.lit(f"bad value in {nm}")) for ok, nm in zip(oks, names)])
-    reason = F.when(n != LINE_FIELDS, F.concat(F.lit("expected 79 fields, found "), n.cast("string"))).otherwise(first_bad)
-    return staged.select("file_name", "line_no", "line", reason.alias("reason"), *cols).withColumn(
+    return typed.select("file_name", "line_no", "line", reason.alias("reason"), *cols).withColumn(
         "loaded", F.col("reason").isNull()
     )
 
