@@ -12,7 +12,7 @@ from flowscope.operators import clusters as C
 from flowscope.operators import explore, lines as L, quality, signals, strings
 from flowscope.plans import clusters as cluster_jobs
 from flowscope.plans import flows as flow_jobs
-from flowscope.plans.common import out, output_dir
+from flowscope.plans.common import materialise, out, output_dir
 from flowscope.sources import sinks, tables
 
 FREQ_FORMAT = "%7d %s"
@@ -96,8 +96,7 @@ def signal_report(spark: SparkSession, data_dir: str, out_dir: str | None = None
     sinks.write_delimited(explore.value_counts(df, "dst_port", "text_asc").coalesce(1), out(base, "freq_port"), **tsv)
     sinks.write_delimited(label_freq.limit(10).coalesce(1), out(base, "top10_label"), **tsv)
     sinks.write_delimited(explore.skinny_table(df, ["dst_port", "label"]), out(base, "skinny"), **tsv)
-    filtered = quality.quality_filter(df)
-    sinks.write_table(filtered, out(base, "filtered"))
+    filtered = materialise(quality.quality_filter(df), out(base, "filtered"))
 
     sinks.write_csv_report(signals.ratio_bucket_counts(df).orderBy("bucket"), out(base, "ratio_buckets"))
     sinks.write_csv_report(signals.ratio_summary(df).orderBy("fwd_packets"), out(base, "ratio_summary"))
@@ -110,7 +109,7 @@ def signal_report(spark: SparkSession, data_dir: str, out_dir: str | None = None
     for name, table in profiles.items():
         sinks.write_csv_report(table, out(base, name))
 
-    sig = signals.label_signals(filtered)
+    sig = materialise(signals.label_signals(filtered), out(base, "signals_table"))
     sinks.write_delimited(sig.coalesce(1), out(base, "signals"), **tsv)
     flagged = signals.flag_outlier_groups(sig)
     sinks.write_delimited(flagged.coalesce(1), out(base, "signals_outliers"), **tsv)
