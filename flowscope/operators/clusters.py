@@ -135,6 +135,30 @@ def top_token_diff(thresholded: DataFrame, edges: DataFrame, k: int = 30, col: s
     return a.join(b, col, "left_anti").distinct()
 
 
+def label_purity(edges: DataFrame, min_count: int = 1) -> DataFrame:
+    """Per left entity with at least ``min_count`` edges: ``edges``, ``labels``
+    (distinct right entities), ``top_right`` (the right entity with the most
+    edges, ties to the smallest in binary order) and ``top_share``, its share
+    of the entity's edges.
+
+    A share near 1 means the cluster is dominated by one label. Edges are
+    counted per (left, right) first, and the top entry is the minimum of a
+    (-count, right) struct - a plain aggregate, combined map-side, with no
+    window over a possibly hot entity."""
+    pairs = edges.groupBy(LEFT, RIGHT).agg(F.count(F.lit(1)).alias("_n"))
+    top = F.min(F.struct((-F.col("_n")).alias("_k"), F.col(RIGHT).alias("_r")))
+    per = pairs.groupBy(LEFT).agg(
+        F.sum("_n").alias("edges"), F.count(F.lit(1)).alias("labels"), top.alias("_top")
+    )
+    return per.filter(F.col("edges") >= min_count).select(
+        LEFT,
+        F.col("edges").cast("long"),
+        F.col("labels").cast("long"),
+        F.col("_top._r").alias("top_right"),
+        (-F.col("_top._k") / F.col("edges")).cast("double").alias("top_share"),
+    )
+
+
 def _salted_pairs(
     weights: DataFrame, counts: DataFrame, on: str, salts: int, spread: str
 ) -> DataFrame:

@@ -136,6 +136,15 @@ def own_cluster_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     return outcomes.select(F.col(C.LEFT).alias("flow_duration"), "count", "mean", "median")
 
 
+def cluster_label_purity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per significant duration: edges, distinct labels, the most common label
+    and its share - whether a duration cluster isolates one traffic class."""
+    purity = C.label_purity(_edges(spark, data_dir), MIN_COUNT)
+    return purity.select(
+        F.col(C.LEFT).alias("flow_duration"), "edges", "labels", F.col("top_right").alias("top_label"), "top_share"
+    )
+
+
 def cluster_overlap_components(spark: SparkSession, data_dir: str) -> DataFrame:
     """Connected groups of duration clusters that share labels."""
     return C.overlap_components(C.threshold_edges(_edges(spark, data_dir), MIN_COUNT))
@@ -226,3 +235,12 @@ SORT_EDGES_SQL = f"""
 SELECT row_number() OVER (ORDER BY CAST(flow_duration AS VARCHAR), label) AS position, flow_duration, label
 FROM ({_EDGES})
 """
+
+CLUSTER_LABEL_PURITY_SQL = f"""
+WITH p AS (SELECT flow_duration, label, count(*) AS n FROM ({_EDGES}) GROUP BY 1, 2),
+r AS (SELECT *, row_number() OVER (PARTITION BY flow_duration ORDER BY n DESC, label) AS rn FROM p)
+SELECT flow_duration, CAST(sum(n) AS BIGINT) AS edges, count(*) AS labels,
+       max(CASE WHEN rn = 1 THEN label END) AS top_label,
+       CAST(max(CASE WHEN rn = 1 THEN n END) AS DOUBLE) / sum(n) AS top_share
+FROM r GROUP BY flow_duration HAVING sum(n) >= 3
+"""

@@ -79,6 +79,12 @@ def ratio_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return signals.ratio_summary(flows(spark, data_dir))
 
 
+def ratio_summary_by_label(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per exact label (NULL is a group): count and mean, min, max of the byte
+    ratio - how transfer direction differs between benign and attack flows."""
+    return signals.ratio_summary(flows(spark, data_dir), key="label")
+
+
 # -- frequency tables and top-k ----------------------------------------------
 
 def port_frequency(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -310,6 +316,12 @@ RATIO_BUCKET_COUNTS_SQL = f"""
 SELECT {_BUCKET} AS bucket, count(*) AS count FROM (SELECT {_RATIO} AS ratio FROM flow_records) GROUP BY 1
 """
 
+RATIO_SUMMARY_BY_LABEL_SQL = f"""
+SELECT label, count(*) AS count, round(avg(ratio), 3) AS ratio_mean,
+       round(min(ratio), 3) AS ratio_min, round(max(ratio), 3) AS ratio_max
+FROM (SELECT label, {_RATIO} AS ratio FROM flow_records) GROUP BY label
+"""
+
 RATIO_SUMMARY_SQL = f"""
 SELECT fwd_packets, count(*) AS count, round(avg(ratio), 3) AS ratio_mean,
        round(min(ratio), 3) AS ratio_min, round(max(ratio), 3) AS ratio_max

@@ -78,4 +78,6 @@ ORACLE_SQL: dict[str, str] = {
     "own_cluster_outcomes": clusters.OWN_CLUSTER_OUTCOMES_SQL,
     "attack_time_windows": profiles.ATTACK_TIME_WINDOWS_SQL,
     "heavy_hitter_ports": profiles.HEAVY_HITTER_PORTS_SQL,
+    "cluster_label_purity": clusters.CLUSTER_LABEL_PURITY_SQL,
+    "ratio_summary_by_label": flows.RATIO_SUMMARY_BY_LABEL_SQL,
 }

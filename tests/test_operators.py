@@ -230,6 +230,22 @@ def test_cluster_outcomes_match_brute_force(spark):
         assert got[d][0] == n and math.isclose(got[d][1], mean) and got[d][2] == median
 
 
+def test_label_purity_ties_and_threshold(spark):
+    rows = [
+        {"flow_id": 1, "flow_duration": 7, "label": "b"},
+        {"flow_id": 2, "flow_duration": 7, "label": "a"},
+        {"flow_id": 3, "flow_duration": 7, "label": "b"},
+        {"flow_id": 4, "flow_duration": 7, "label": "a"},
+        {"flow_id": 5, "flow_duration": 7, "label": "C"},
+        {"flow_id": 6, "flow_duration": 8, "label": "x"},
+        {"flow_id": 7, "flow_duration": 8, "label": "x"},
+        {"flow_id": 8, "flow_duration": 8, "label": None},
+        {"flow_id": 9, "flow_duration": None, "label": "x"},
+    ]
+    got = {r[0]: tuple(r[1:]) for r in C.label_purity(C.build_edges(flows_from(spark, rows)), 2).collect()}
+    assert got == {7: (5, 3, "a", 0.4), 8: (2, 1, "x", 1.0)}
+
+
 def test_own_outcomes(spark):
     df = eight_rows(spark)
     sig = C.significant_entities(C.build_edges(df))
