@@ -82,20 +82,36 @@ def tail_rows(df: DataFrame, n: int, order_by: Sequence[str], cols: Sequence[str
     return out.select(*cols) if cols else out
 
 
+# Uniform doubles in (0, 1) are built from the low 53 bits of a 64-bit hash.
+_TWO_53 = 2**53
+
+
 def sample_rows(df: DataFrame, n: int = 1000, seed: int = 42, key: Sequence[str] = ("flow_id", "ingested_at")) -> DataFrame:
     """A seeded uniform sample of ``min(n, rows)`` rows without replacement.
 
-    Rows are identified by ``key``; rows equal in ``key`` are copies. Every copy
-    gets its own ticket ``(key, j)`` and a pseudo-random rank
-    ``xxhash64(seed, key, j)``; the ``n`` lowest tickets win. The draw depends
-    only on the seed and the data, never on partitioning. Only narrow key
-    columns are shuffled; full rows are fetched for at most ``n`` winning keys,
-    a set whose size is bounded by ``n`` and therefore safe to broadcast.
+    Rows are identified by ``key``; rows equal in ``key`` are copies. In
+    effect every copy draws an independent uniform ticket and the ``n``
+    lowest tickets win, which makes every subset of size ``n`` equally
+    likely. A key with ``c`` copies never materialises ``c`` tickets: only its
+    ``min(c, n)`` lowest ones can win, and they are generated directly as
+    order statistics - the survival ``1 - u_k`` of the k-th lowest of ``c``
+    uniforms is the product of ``v_i ** (1 / (c - i + 1))`` for i <= k, a
+    running sum of logarithms over at most ``n`` rows per key. The ``v_i``
+    come from ``xxhash64(seed, key, i)``, so the draw depends only on the seed
+    and the data, never on partitioning. Only narrow key columns are
+    shuffled; full rows are fetched for at most ``n`` winning keys, a set
+    whose size is bounded by ``n`` and therefore safe to broadcast.
     """
     key = list(key)
     copies = df.groupBy(*key).agg(F.count(F.lit(1)).alias("_copies"))
-    tickets = copies.select(*key, F.explode(F.sequence(F.lit(1), F.col("_copies"))).alias("_j"))
-    ranked = tickets.withColumn("_rank", F.xxhash64(F.lit(seed), *[F.col(c) for c in key], F.col("_j")))
+    tickets = copies.select(
+        *key, "_copies", F.explode(F.sequence(F.lit(1), F.least(F.col("_copies"), F.lit(n)))).alias("_j")
+    )
+    h = F.xxhash64(F.lit(seed), *[F.col(c) for c in key], F.col("_j"))
+    v = (F.pmod(h, F.lit(_TWO_53)).cast("double") + 0.5) / float(_TWO_53)
+    step = F.log(v) / (F.col("_copies") - F.col("_j") + 1).cast("double")
+    running = Window.partitionBy(*key).orderBy("_j").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    ranked = tickets.withColumn("_rank", -F.expm1(F.sum(step).over(running)))
     winners = ranked.orderBy("_rank", *key, "_j").limit(n)
     chosen = winners.groupBy(*key).agg(F.count(F.lit(1)).alias("_take"))
     chosen = chosen.select(*[F.col(c).alias(f"_k_{c}") for c in key], "_take")

@@ -190,15 +190,16 @@ def service_traffic_summary(flows: DataFrame, ports: DataFrame) -> DataFrame:
 
     A flow counts once for each distinct code of its port; flows whose port has
     no code (or is NULL) count under a NULL code. Flows are aggregated per port
-    first, so the join sees one row per port and a hot port costs nothing; the
-    registry is a bounded reference table and is broadcast."""
+    first, so the join sees one row per port and a hot port costs nothing.
+    Both sides are small aggregates; adaptive execution broadcasts whichever
+    its measured size allows, and shuffles otherwise."""
     per_port = flows.groupBy("dst_port").agg(
         F.count(F.lit(1)).alias("_flows"),
         F.sum(is_malicious("label")).alias("_mal"),
         F.sum(total_bytes_expr()).alias("_bytes"),
     )
     codes = ports.filter(F.col("service_code").isNotNull()).select(F.col("port").alias("dst_port"), "service_code").distinct()
-    joined = per_port.join(F.broadcast(codes), "dst_port", "left")
+    joined = per_port.join(codes, "dst_port", "left")
     return joined.groupBy("service_code").agg(
         F.sum("_flows").cast("long").alias("flows"),
         F.sum("_mal").cast("long").alias("malicious_flows"),

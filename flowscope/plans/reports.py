@@ -128,7 +128,7 @@ def cluster_report(spark: SparkSession, data_dir: str, out_dir: str | None = Non
         tsv = {"sep": "\t", "header": False}
         edges = C.build_edges(narrow)
         sinks.write_delimited(edges, out(base, "edges"), **tsv)
-        sinks.write_delimited(C.entity_counts(edges).coalesce(1), out(base, "entity_counts"), **tsv)
+        sinks.write_delimited(C.entity_counts(edges), out(base, "entity_counts"), **tsv)
         significant = C.significant_entities(edges, min_count)
         sinks.write_delimited(significant.select(C.LEFT).orderBy(C.LEFT), out(base, "significant_entities"), **tsv)
         thresholded = C.threshold_edges(edges, min_count)

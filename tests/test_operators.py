@@ -299,6 +299,23 @@ def test_sample_rows_size_determinism_and_copies(spark):
     assert len(small) == 3
 
 
+def test_sample_rows_weights_copies_by_their_number(spark):
+    """A key with many copies is drawn in proportion to its copies: 6,000
+    copies of one key, 3,000 of another and 1,000 single rows; a draw of
+    2,000 should hold about 1,200, 600 and 200 of them."""
+    hot = spark.range(6000).select(F.lit(-1).cast("long").alias("flow_id"))
+    warm = spark.range(3000).select(F.lit(-2).cast("long").alias("flow_id"))
+    single = spark.range(1000).select(F.col("id").alias("flow_id"))
+    df = hot.unionByName(warm).unionByName(single).withColumn("ingested_at", F.lit(None).cast("timestamp"))
+    got = explore.sample_rows(df, 2000, seed=11)
+    counts = {r["g"]: r["n"] for r in got.groupBy(F.least("flow_id", F.lit(0)).alias("g")).agg(F.count("*").alias("n")).collect()}
+    assert sum(counts.values()) == 2000
+    for g, want in ((-1, 1200), (-2, 600), (0, 200)):
+        sd = math.sqrt(2000 * (want / 2000) * (1 - want / 2000))
+        assert abs(counts.get(g, 0) - want) < 5 * sd, (g, counts)
+    assert counts[-1] <= 6000 and counts[-2] <= 3000
+
+
 def test_number_rows_is_dense_and_ordered(spark):
     df = spark.range(0, 1000, numPartitions=7).select((F.col("id") * 7 % 1000).alias("v"))
     numbered = explore.number_rows(df.orderBy("v")).orderBy("position").collect()
