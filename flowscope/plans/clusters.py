@@ -122,8 +122,9 @@ def cluster_outcomes(spark: SparkSession, data_dir: str, out_dir: str | None = N
 
 
 def approx_cluster_medians(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Cluster outcomes with exact count and mean and a median within the
-    contract's rank tolerance (computed exactly on the weighted pairs)."""
+    """Cluster outcomes with exact count and mean and a median that meets any
+    approximation tolerance: on the weighted pairs the exact median costs no
+    more than an estimate, so it is computed exactly."""
     return _cluster_outcomes(flows(spark, data_dir))
 
 
