@@ -1,4 +1,4 @@
-"""Token ids of whole texts, encoding every distinct word of a batch once."""
+"""Token ids of whole texts, encoding every distinct piece of text once."""
 
 from __future__ import annotations
 
@@ -9,12 +9,14 @@ from functools import lru_cache
 import numpy as np
 import pyarrow as pa
 
-from flowscope.llm.texts import SPACE, flat, piece_codes, ranges
+from flowscope.llm.texts import flat, piece_codes, ranges, slices
 
 #: Appended to every document.
 END_ID = 2
-#: Words whose ids a worker remembers. Beyond that it starts anew.
-REMEMBERED_WORDS = 500_000
+#: Pieces whose ids a worker remembers. Beyond that it starts anew.
+REMEMBERED_PIECES = 1_000_000
+#: Closes each piece when many are encoded as one text.
+MARK = " \x01"
 
 # A blank that follows and precedes an ordinary letter or sign starts a piece.
 # Letters of two bytes from 0xC3 on, and from 0xE4 on, include no white space;
@@ -27,15 +29,50 @@ _PAIR = np.zeros(256, bool)
 _PAIR[0xC3:0xE0] = True
 
 
-@lru_cache(maxsize=4)
-def _tokenizer(path: str):
-    """The tokenizer and what it has encoded. One per worker and file."""
-    os.environ["TOKENIZERS_PARALLELISM"] = "false"
-    from tokenizers import Tokenizer
-
-    tokenizer = Tokenizer.from_file(path)
-    tokenizer.encode_special_tokens = True  # their names in a text are ordinary text
-    return tokenizer, {}
+class Encoder:
+    """A tokenizer, and the ids of the pieces it has encoded so far."""
+
+    def __init__(self, path: str):
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"
+        from tokenizers import Tokenizer
+
+        self.tokenizer = Tokenizer.from_file(path)
+        self.tokenizer.encode_special_tokens = True  # their names in a text are ordinary text
+        self.mark = self._encode([MARK])[0]
+        self.forget()
+
+    def forget(self) -> None:
+        self.known: dict[bytes, int] = {}
+        self.sizes, self.pool = np.zeros(0, np.int64), np.zeros(0, np.uint32)
+
+    def _encode(self, texts: list[str]) -> list[np.ndarray]:
+        return [np.array(x.ids, np.uint32) for x in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+
+    def numbers(self, pieces: list[bytes]) -> np.ndarray:
+        """The place of each piece in ``sizes``; encodes those not yet known."""
+        if len(self.known) > REMEMBERED_PIECES:
+            self.forget()
+        plain, odd = [], []
+        for piece in pieces:
+            if piece not in self.known:
+                text = piece.decode()
+                # one blank, then no white space: such pieces can't merge with a mark beside them
+                (plain if text[0] == " " and text.split() == [text[1:]] and "\x01" not in text else odd).append(text)
+        sizes, pool = [self.sizes], [self.pool]
+        for ids in self._encode([MARK.join(plain[i : i + 200]) + MARK for i in range(0, len(plain), 200)]):
+            ends = np.flatnonzero(ids == self.mark[-1]) + 1
+            sizes.append(np.diff(ends, prepend=0) - len(self.mark))
+            pool.append(np.delete(ids, (ends[:, None] - np.arange(1, len(self.mark) + 1)).ravel()))
+        for ids in self._encode(odd):
+            sizes.append(np.array([len(ids)]))
+            pool.append(ids)
+        self.known.update((text.encode(), i) for i, text in enumerate(plain + odd, len(self.known)))
+        self.sizes, self.pool = np.concatenate(sizes), np.concatenate(pool)
+        return np.fromiter(map(self.known.__getitem__, pieces), np.int64, len(pieces))
+
+
+#: One per worker and tokenizer file.
+_encoder = lru_cache(maxsize=2)(Encoder)
 
 
 def _pieces(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -55,33 +92,22 @@ def _pieces(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarra
 def encode(column: pa.Array, path: str) -> tuple[np.ndarray, np.ndarray]:
     """The ids of all texts, each text closed by ``END_ID``, and each text's
     bounds among them. Equal to encoding every whole text by itself."""
-    tokenizer, known = _tokenizer(path)
+    encoder = _encoder(path)
     data, bounds = flat(column)
     starts, first = _pieces(data, bounds)
     codes, distinct = piece_codes(data, np.diff(np.append(starts, len(data))))
-    if len(known) > REMEMBERED_WORDS:
-        known.clear()
-    words = distinct.tolist()
-    new = [w for w in words if w not in known]
-    for at in range(0, len(new), 10_000):
-        part = new[at : at + 10_000]
-        for word, found in zip(part, tokenizer.encode_batch_fast([w.decode() for w in part], add_special_tokens=False)):
-            known[word] = np.array(found.ids, np.uint32)
-    ids = [known[w] for w in words]
-    sizes = np.array([len(x) for x in ids], np.int64)
-    pool = np.concatenate([*ids, np.zeros(0, np.uint32)])
+    codes = encoder.numbers(distinct.tolist())[codes]
+    sizes = encoder.sizes
     per_piece = sizes[codes]
     before = np.append(0, np.cumsum(per_piece))
     ends = before[first[1:]] + np.arange(1, len(column) + 1)
     out = np.full(len(column) + int(before[-1]), END_ID, np.uint32)
     inside = np.ones(len(out), bool)
     inside[ends - 1] = False
-    out[inside] = pool[ranges((np.cumsum(sizes) - sizes)[codes], per_piece)]
+    out[inside] = encoder.pool[ranges((np.cumsum(sizes) - sizes)[codes], per_piece)]
     return out, np.append(0, ends)
 
 
 def encoded(batches: Iterator[pa.RecordBatch], path: str) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray]]:
-    from flowscope.llm.texts import slices
-
     for batch in slices(batches, "text", 16 << 20):
         yield batch, *encode(batch.column("text"), path)
