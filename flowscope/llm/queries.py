@@ -8,7 +8,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flowscope.llm import exact_dedup, mixing, packing, token_files
+from flowscope.llm import exact_dedup, mixing, packing, passages, token_files
 from flowscope.llm.tables import documents
 from flowscope.session import work_dir
 
@@ -40,3 +40,10 @@ def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where every piece of every document lies in the packed sequences."""
     pieces = packing.pack(documents(spark, data_dir), _tokenizer("word_bpe_49k.json"))
     return pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids")
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Words that remain of each document once every passage of 13 words is
+    kept only where it comes first."""
+    kept = passages.remove_repeated_passages(documents(spark, data_dir))
+    return kept.select("doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))
