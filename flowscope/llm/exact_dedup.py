@@ -8,8 +8,13 @@ from pyspark.sql import functions as F
 from flowscope.llm.tables import store
 from flowscope.session import join_path, work_dir
 
-STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
-ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+#: State on disk. Without space set aside in advance, which would exceed the
+#: state itself when it is spread over many partitions.
+STATE = {
+    "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.allowFAllocate": "false",
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
 
 
 def deduplicate(docs: DataFrame, files_per_batch: int = 1000) -> DataFrame:
@@ -44,8 +49,9 @@ def deduplicate(docs: DataFrame, files_per_batch: int = 1000) -> DataFrame:
         # a batch that runs again after a failure replaces what it wrote before
         batch.write.mode("overwrite").parquet(join_path(updates, f"batch={number}"))
 
-    provider = spark.conf.get(STATE_STORE)
-    spark.conf.set(STATE_STORE, ROCKSDB)
+    before = {key: spark.conf.get(key, None) for key in STATE}
+    for key, value in STATE.items():
+        spark.conf.set(key, value)
     try:
         query = (
             seen.writeStream.outputMode("update")
@@ -56,7 +62,8 @@ def deduplicate(docs: DataFrame, files_per_batch: int = 1000) -> DataFrame:
         )
         query.awaitTermination()
     finally:
-        spark.conf.set(STATE_STORE, provider)
+        for key, value in before.items():
+            spark.conf.unset(key) if value is None else spark.conf.set(key, value)
     schema = "digest binary, group_size long, best struct<doc_id: long, locator: string>, batch long"
     # a digest's last update holds its whole group
     groups = spark.read.schema(schema).parquet(updates).groupBy("digest").agg(

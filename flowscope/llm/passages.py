@@ -19,7 +19,7 @@ from flowscope.session import work_dir
 #: Words of a minimiser.
 MINIMISER = 3
 #: Buckets for each shuffle partition of the session.
-BUCKETS_PER_PARTITION = 4
+BUCKETS_PER_PARTITION = 8
 
 PACKED = "bucket int, strings binary, docs binary, starts binary, windows binary"
 SPANS = "doc_id long, start int, length int"
@@ -54,7 +54,7 @@ def remove_repeated_passages(docs: DataFrame, window: int = 13) -> DataFrame:
 
 def _super_strings(batches: Iterator[pa.RecordBatch], window: int, buckets: int) -> Iterator[pa.RecordBatch]:
     packer = zstandard.ZstdCompressor(3)
-    for batch in slices(batches, "text", 16 << 20):
+    for batch in slices(batches):
         batch = batch.take(np.argsort(batch.column("doc_id").to_numpy(), kind="stable"))
         names = batch.column("doc_id").to_numpy()
         data, bounds = flat(batch.column("text"))
@@ -129,7 +129,7 @@ def _repeated(table: pa.Table, window: int) -> pa.Table:
 
 def _without(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Cut the spans out of the texts."""
-    for batch in slices(batches, "text", 16 << 20):
+    for batch in slices(batches):
         data, bounds = flat(batch.column("text"))
         starts, ends, first = word_bounds(data, bounds)
         spans = batch.column("spans")

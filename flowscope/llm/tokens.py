@@ -14,7 +14,7 @@ from flowscope.llm.texts import flat, piece_codes, ranges, slices
 #: Appended to every document.
 END_ID = 2
 #: Pieces whose ids a worker remembers. Beyond that it starts anew.
-REMEMBERED_PIECES = 1_000_000
+REMEMBERED_PIECES = 400_000
 #: Closes each piece when many are encoded as one text.
 MARK = " \x01"
 
@@ -109,5 +109,5 @@ def encode(column: pa.Array, path: str) -> tuple[np.ndarray, np.ndarray]:
 
 
 def encoded(batches: Iterator[pa.RecordBatch], path: str) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray]]:
-    for batch in slices(batches, "text", 16 << 20):
+    for batch in slices(batches):
         yield batch, *encode(batch.column("text"), path)
