@@ -8,7 +8,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flowscope.llm import exact_dedup, mixing, packing, passages, token_files
+from flowscope.llm import exact_dedup, jaccard_join, mixing, packing, passages, token_files
 from flowscope.llm.tables import documents
 from flowscope.session import work_dir
 
@@ -47,3 +47,9 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     kept only where it comes first."""
     kept = passages.remove_repeated_passages(documents(spark, data_dir))
     return kept.select("doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of documents that share at least 90 % of their three-word
+    shingles."""
+    return jaccard_join.link_similar(documents(spark, data_dir), words=3, percent=90)
