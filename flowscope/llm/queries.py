@@ -8,9 +8,10 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flowscope.llm import exact_dedup, jaccard_join, mixing, packing, passages, token_files
+from flowscope.llm import exact_dedup, jaccard_join, mixing, packing, passages, token_files, toxicity, vector_links
 from flowscope.llm.tables import documents
 from flowscope.session import work_dir
+from flowscope.sources.tables import read_table
 
 
 def _tokenizer(name: str) -> str:
@@ -53,3 +54,17 @@ def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of documents that share at least 90 % of their three-word
     shingles."""
     return jaccard_join.link_similar(documents(spark, data_dir), words=3, percent=90)
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Toxicity of every document. A quarter of the labels, chosen by a
+    checksum of doc_id, is held out to measure the scores by."""
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4 == 2
+    scored = toxicity.score_toxicity(documents(spark, data_dir), read_table(spark, data_dir, "labels"), ~held_out)
+    return scored.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted"), "evidence")
+
+
+def linked_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Near-duplicate embeddings of equal label, and the one of each group
+    that is kept."""
+    return vector_links.link_vectors(read_table(spark, data_dir, "embeddings"))
