@@ -46,7 +46,8 @@ def link_similar(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFram
     firsts = store(sets.where("n > 0").groupBy("digest").agg(F.min("doc_id").alias("first")), folder, "firsts")
     # most documents are in no block, so the few that are go to the texts
     members = store(firsts.join(blocks, F.col("digest") == F.col("node")).select("first", "digest", "component"), folder, "members")
-    shipped = texts.join(members, F.col("doc_id") == F.col("first")).select(
+    # members grow with the corpus: always a join that can be split and spilled
+    shipped = texts.join(members.hint("merge"), F.col("doc_id") == F.col("first")).select(
         "doc_id", "text", "digest", F.col("component").alias("block"), F.pmod(F.xxhash64("component"), F.lit(buckets)).alias("task")
     )
     linked = shipped.groupBy("task").applyInArrow(lambda table: _link_blocks(table, words, percent), "digest long, linked long")

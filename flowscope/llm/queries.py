@@ -8,7 +8,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flowscope.llm import exact_dedup, jaccard_join, mixing, packing, passages, token_files, toxicity, vector_links
+from flowscope.llm import exact_dedup, jaccard_join, mixing, packing, passages, substrings, token_files, toxicity, vector_links
 from flowscope.llm.tables import documents
 from flowscope.session import work_dir
 from flowscope.sources.tables import read_table
@@ -68,3 +68,9 @@ def linked_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Near-duplicate embeddings of equal label, and the one of each group
     that is kept."""
     return vector_links.link_vectors(read_table(spark, data_dir, "embeddings"))
+
+
+def repeated_substrings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bytes that remain of each document once every string of 50 bytes is
+    kept only where it comes first."""
+    return substrings.remove_repeated_substrings(documents(spark, data_dir))

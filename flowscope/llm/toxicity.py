@@ -12,7 +12,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from flowscope.llm.texts import LOWER, flat, slices, word_bounds, word_codes
+from flowscope.llm.jaccard_join import shingle_sets
+from flowscope.llm.texts import LOWER, flat, mix, slices, word_bounds, word_codes
 
 #: Most labelled texts that serve as examples; they and their terms fit in memory.
 MAX_EXAMPLES = 16_000
@@ -21,6 +22,9 @@ MAX_TERMS = 4_000
 #: Examples to a block of the index.
 BLOCK = 64
 NEIGHBOURS = 15
+#: Least shingle hashes of an example. One that shares any of them with an
+#: earlier example counts as its copy.
+SKETCHES = 4
 #: Votes of the overall rate of toxic texts, beside those of the neighbours.
 PRIOR_VOTES = 0.5
 
@@ -47,6 +51,10 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, learn_from: Column | None
     drawn = drawn.select(F.col("doc_id").alias("_id"), F.col("toxic").cast("int").alias("toxic"))
     texts = docs.select("doc_id", "text")
     examples = texts.join(F.broadcast(drawn), F.col("doc_id") == F.col("_id")).select("doc_id", "text", "toxic")
+    # copies of one text would make all its words look telling
+    sketches = examples.mapInArrow(_sketches, "doc_id long, turn int, sketch long").groupBy("turn", "sketch").agg(F.min("doc_id").alias("doc_id"))
+    single = sketches.groupBy(F.col("doc_id").alias("_first")).count().where(F.col("count") == SKETCHES).select("_first")
+    examples = examples.join(F.broadcast(single), F.col("doc_id") == F.col("_first")).drop("_first")
     counts = examples.mapInArrow(_count_terms, "term string, clean long, toxic long").groupBy("term").agg(
         F.sum("clean").alias("clean"), F.sum("toxic").alias("toxic")
     )
@@ -73,6 +81,16 @@ def _telling(counts: DataFrame, clean: int, toxic: int) -> dict[str, tuple[int,
     return {x.term: (i, math.log(1 + everything / (x.clean + x.toxic))) for i, x in enumerate(best)}
 
 
+def _sketches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in slices(batches):
+        keys, bounds = shingle_sets(batch.column("text"), 3)
+        full = np.flatnonzero(np.diff(bounds))
+        for turn in range(SKETCHES if len(full) else 0):
+            least = np.minimum.reduceat(mix(keys + np.uint64(turn)), bounds[full]).view(np.int64)
+            arrays = [batch.column("doc_id").take(pa.array(full)), pa.array(np.full(len(full), turn, np.int32)), pa.array(least)]
+            yield pa.RecordBatch.from_arrays(arrays, names=["doc_id", "turn", "sketch"])
+
+
 def _terms(word: bytes) -> list[str]:
     """A word's terms: itself, and its first 4 to 6 letters."""
     word = re.sub(r"^\W+|\W+$", "", word.decode().lower())
