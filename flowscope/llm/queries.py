@@ -8,7 +8,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flowscope.llm import exact_dedup, jaccard_join, mixing, packing, passages, substrings, token_files, toxicity, vector_links
+from flowscope.llm import exact_dedup, jaccard_join, licenses, mixing, packing, passages, substrings, token_files, toxicity, vector_links
 from flowscope.llm.tables import documents
 from flowscope.session import work_dir
 from flowscope.sources.tables import read_table
@@ -74,3 +74,8 @@ def repeated_substrings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bytes that remain of each document once every string of 50 bytes is
     kept only where it comes first."""
     return substrings.remove_repeated_substrings(documents(spark, data_dir))
+
+
+def license_notices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """License notices in all documents, with their coverage and place."""
+    return licenses.scan_licenses(documents(spark, data_dir))
