@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from flowscope.llm.tables import components, store
-from flowscope.llm.texts import LOWER, flat, hashes, mix, ranges, rolling, slices, word_bounds, word_codes
+from flowscope.llm.texts import LOWER, flat, hashes, mix, ranges, release, rolling, slices, word_bounds, word_codes
 from flowscope.session import work_dir
 
 SETS = "doc_id long, n long, digest long, bucket int, signatures binary, sets binary"
@@ -133,6 +133,7 @@ def _parts(batches: Iterator[pa.RecordBatch], words: int, percent: int, buckets:
 
 def _marked(table: pa.Table) -> pa.Table:
     """Connect the sets that share a mark with the smallest of them."""
+    release()
     mark = np.concatenate([np.frombuffer(x.as_buffer(), np.uint64) for x in table["signatures"]])
     owner = np.concatenate([np.frombuffer(x.as_buffer(), np.int64) for x in table["sets"]])
     order = np.lexsort((owner, mark))
@@ -143,6 +144,7 @@ def _marked(table: pa.Table) -> pa.Table:
 
 
 def _link_blocks(table: pa.Table, words: int, percent: int) -> pa.Table:
+    release()
     table = table.sort_by([("block", "ascending"), ("doc_id", "ascending")]).combine_chunks()
     first, block = table["doc_id"].to_numpy(), table["block"].to_numpy()
     edges = np.append(np.flatnonzero(np.diff(block, prepend=~block[:1])), len(block))

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from flowscope.llm.tables import store
+from flowscope.llm.texts import release
 from flowscope.llm.tokens import encoded
 from flowscope.session import work_dir
 
@@ -102,6 +103,7 @@ def pack(docs: DataFrame, tokenizer: str, length: int = 4096) -> DataFrame:
 
 def _fill(segment: int, table: pa.Table, length: int) -> pa.Table:
     """Fill the sequences of one segment by deficit round-robin."""
+    release()
     table = table.sort_by([("source", "ascending"), ("at", "ascending")]).combine_chunks()
     ids = [np.frombuffer(x.as_buffer(), "<u4") for x in table["ids"]]
     left = [len(x) for x in ids]

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from flowscope.llm.tables import store
-from flowscope.llm.texts import flat, hashes, mix, ranges, rolling, slices, sliding_min, word_bounds, word_codes
+from flowscope.llm.texts import flat, hashes, mix, ranges, release, rolling, slices, sliding_min, word_bounds, word_codes
 from flowscope.session import work_dir
 
 #: Words of a minimiser.
@@ -93,6 +93,7 @@ def _super_strings(batches: Iterator[pa.RecordBatch], window: int, buckets: int)
 
 def _repeated(table: pa.Table, window: int) -> pa.Table:
     """The words to remove because of the windows of one bucket."""
+    release()
     read = zstandard.ZstdDecompressor().decompress
     own, at, run = (np.concatenate([np.frombuffer(read(x.as_py()), np.int64) for x in table[name]]) for name in ("docs", "starts", "windows"))
     done = run < 0

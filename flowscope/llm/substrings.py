@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from flowscope.llm.tables import store
-from flowscope.llm.texts import flat, mix, ranges, slices, sliding_min
+from flowscope.llm.texts import flat, mix, ranges, release, slices, sliding_min
 from flowscope.session import work_dir
 
 #: Bytes of an anchor.
@@ -114,6 +114,7 @@ def _spans_of(data: np.ndarray, width: int) -> np.ndarray:
 
 def _repeated(table: pa.Table, window: int) -> pa.Table:
     """The bytes to remove because of the windows of one shard."""
+    release()
     read = zstandard.ZstdDecompressor().decompress
     own, at, size, anchor = (np.concatenate([np.frombuffer(read(x.as_py()), np.int64) for x in table[n]]) for n in ("docs", "starts", "sizes", "anchors"))
     done = size < 0
@@ -123,11 +124,14 @@ def _repeated(table: pa.Table, window: int) -> pa.Table:
     begin = np.cumsum(size) - size
     # a shared window has half of its bytes outside the anchor on one side of it
     side = (window - ANCHOR) // 2
-    wide = _spans_of(np.append(data, np.zeros(window, np.uint8)), ANCHOR + side)
+    width = ANCHOR + side
     near = np.zeros(len(own), bool)
     for first in (begin + anchor, begin + anchor - side):
-        inside = np.flatnonzero((first >= begin) & (first + ANCHOR + side <= begin + size))
-        _, which, times = np.unique(wide[first[inside]], return_inverse=True, return_counts=True)
+        inside = np.flatnonzero((first >= begin) & (first + width <= begin + size))
+        key = np.zeros(len(inside), np.uint64)
+        for i in range(width):
+            key = key * np.uint64(0x9E3779B97F4A7C15) + data[first[inside] + i]
+        _, which, times = np.unique(key, return_inverse=True, return_counts=True)
         near[inside[times[which] > 1]] = True
     chosen = np.flatnonzero(near)
     if len(chosen):

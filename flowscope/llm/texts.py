@@ -3,6 +3,7 @@ object per word."""
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Iterator
 
 import numpy as np
@@ -28,6 +29,15 @@ def flat(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(data, np.uint8)[bounds[0] : bounds[-1]], bounds - bounds[0]
 
 
+def release() -> None:
+    """Give freed memory back to the system. A worker lives on between tasks,
+    and what it keeps counts against its executor."""
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)  # glibc only
+    if trim:
+        trim(0)
+
+
 def slices(batches: Iterator[pa.RecordBatch], text: str = "text", limit: int = 4 << 20) -> Iterator[pa.RecordBatch]:
     """The same rows in batches of about ``limit`` bytes of text, so that the
     arrays made from a batch stay small. A longer text gets its own batch."""
@@ -38,6 +48,7 @@ def slices(batches: Iterator[pa.RecordBatch], text: str = "text", limit: int = 4
             done = size[at - 1] if at else 0
             end = max(at + 1, int(np.searchsorted(size, done + limit, "right")))
             yield batch.slice(at, end - at)
+            release()
             at = end
 
 
