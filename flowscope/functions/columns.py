@@ -27,7 +27,7 @@ def strip_cr(c: str | Column) -> Column:
 
 def strip_trailing_cr(c: str | Column) -> Column:
     """Drop one carriage return at the end of a line."""
-    return F.regexp_replace(_col(c), "\\r$", "")
+    return F.regexp_replace(_col(c), "\\r\\z", "")
 
 
 def trim_blanks(c: str | Column) -> Column:
@@ -96,9 +96,10 @@ def utc_day(ts: str | Column) -> Column:
 # One CSV field: a double-quoted part (a doubled quote stands for one quote)
 # with any text up to the next comma, or a run of characters other than the
 # comma. The look-behind anchors each field at the start of the line or just
-# after a separating comma.
-_CSV_FIELD = '(?<=^|,)("(?:[^"]|"")*"[^,]*|[^,]*)'
-_QUOTED = '^"((?:[^"]|"")*)"(.*)$'
+# after a separating comma. The possessive runs read a quoted part of any length
+# without recursion.
+_CSV_FIELD = '(?<=^|,)("[^"]*+(?:""[^"]*+)*+"[^,]*|[^,]*)'
+_QUOTED = '^"([^"]*+(?:""[^"]*+)*+)"(.*)$'
 
 
 def csv_fields(c: str | Column) -> Column:

@@ -294,7 +294,7 @@ def own_outcomes(
     return _summarise(rows, LEFT, "_value", "_n")
 
 
-def overlap_components(thresholded: DataFrame, max_iterations: int = 10_000) -> DataFrame:
+def overlap_components(thresholded: DataFrame) -> DataFrame:
     """Connected components of the bipartite edge graph.
 
     Returns one row per node: side ('duration' or 'label'), node text, and
@@ -305,7 +305,7 @@ def overlap_components(thresholded: DataFrame, max_iterations: int = 10_000) ->
     """
     pairs = cut_lineage(thresholded.select(LEFT, RIGHT).distinct())
     comp = cut_lineage(pairs.select(RIGHT).distinct().withColumn("component", F.col(RIGHT)))
-    for _ in range(max_iterations):
+    while True:
         left = pairs.join(comp, RIGHT).groupBy(LEFT).agg(F.min("component").alias("component"))
         new = pairs.join(left, LEFT).groupBy(RIGHT).agg(F.min("component").alias("component"))
         new = cut_lineage(new)

@@ -172,7 +172,6 @@ def iterative_outlier_trim(
     metric: str = "flow_bytes_s",
     by: str = "label",
     z: float = 3.0,
-    max_rounds: int = 10_000,
     slices: int = 16,
 ) -> DataFrame:
     """Per label, repeatedly drop values more than ``z`` standard deviations
@@ -211,10 +210,7 @@ def iterative_outlier_trim(
         state = {}
         for label, (n, m, s, c) in stats(values).items():
             state[label] = {"n0": n, "n": n, "m": m, "s": s, "c": c, "rounds": 0, "done": s == 0}
-        for _ in range(max_rounds):
-            active = [(k, v["c"], v["m"], v["s"]) for k, v in state.items() if not v["done"]]
-            if not active:
-                break
+        while active := [(k, v["c"], v["m"], v["s"]) for k, v in state.items() if not v["done"]]:
             # The per-label cutoffs travel inside the plan as a literal map.
             cut = F.create_map(
                 *[x for k, c, m, sd in active for x in (F.lit(k), F.struct(F.lit(c), F.lit(m), F.lit(sd)))]

@@ -3,6 +3,7 @@ loading capture files one at a time so that a stopped run resumes cleanly."""
 
 from __future__ import annotations
 
+import hashlib
 from datetime import date, datetime, timedelta, timezone
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -127,33 +128,34 @@ def load_files_incrementally(
 ) -> int:
     """Append each file's rows to ``target`` once, in ``load_order``.
 
-    Per file: its rows are written to ``data/load_order=N`` (overwriting any
-    partial attempt), then a marker ``_loaded/N`` is committed. A file whose
-    marker exists is skipped, so a run stopped at any point resumes without
-    losing or doubling rows. ``max_files`` stops after that many new files
-    (to pause a run). Returns the number of files loaded in this call."""
+    Per file: its rows are written to a folder of its own (overwriting any
+    partial attempt), then a marker is committed. Both are named after the
+    file, so a run stopped at any point resumes without losing or doubling
+    rows, also when an earlier delivery has turned up meanwhile. ``max_files``
+    stops after that many new files (to pause a run). Returns the number of
+    files loaded in this call."""
     loaded = 0
-    plan = [(r["file_name"], r["load_order"]) for r in order.orderBy("load_order").collect()]
-    for name, n in plan:
-        marker = out(target, "_loaded", f"{n:08d}")
+    for (name,) in order.orderBy("load_order").select("file_name").collect():
+        key = hashlib.sha256(name.encode()).hexdigest()
+        marker = out(target, "_loaded", key)
         if path_exists(spark, out(marker, "_SUCCESS")):
             continue
         if max_files is not None and loaded >= max_files:
             break
         rows = records.filter(F.col("capture_file") == F.lit(name))
-        sinks.write_table(rows, out(target, "data", f"load_order={n}"))
-        written = spark.read.parquet(out(target, "data", f"load_order={n}")).count()
-        spark.createDataFrame([(name, n, written)], "file_name string, load_order long, loaded_rows long").coalesce(
-            1
-        ).write.mode("overwrite").json(marker)
+        sinks.write_table(rows, out(target, "data", f"file={key}"))
+        written = spark.read.parquet(out(target, "data", f"file={key}")).count()
+        spark.createDataFrame([(name, written)], "file_name string, loaded_rows long").coalesce(1).write.mode("overwrite").json(marker)
         loaded += 1
     return loaded
 
 
-def loaded_files(spark: SparkSession, target: str) -> DataFrame:
-    """The committed markers of ``target``: file_name, load_order, loaded_rows."""
-    schema = "file_name string, load_order long, loaded_rows long"
-    return spark.read.schema(schema).option("recursiveFileLookup", "true").json(out(target, "_loaded"))
+def loaded_files(spark: SparkSession, target: str, order: DataFrame) -> DataFrame:
+    """The files committed to ``target`` with their place in ``order``:
+    file_name, load_order, loaded_rows."""
+    schema = "file_name string, loaded_rows long"
+    markers = spark.read.schema(schema).option("recursiveFileLookup", "true").json(out(target, "_loaded"))
+    return markers.join(order, "file_name").select("file_name", "load_order", "loaded_rows")
 
 
 def incremental_file_load(spark: SparkSession, data_dir: str, out_dir: str | None = None, max_files: int | None = None) -> DataFrame:
@@ -163,7 +165,7 @@ def incremental_file_load(spark: SparkSession, data_dir: str, out_dir: str | Non
     order = file_load_order(records, tables.capture_files(spark, data_dir))
     target = out(base, "flow_table")
     load_files_incrementally(spark, records, order, target, max_files)
-    return loaded_files(spark, target)
+    return loaded_files(spark, target, order)
 
 
 # -- reference SQL (DuckDB) ------------------------------------------------------

@@ -125,8 +125,8 @@ def test_incremental_load_resumes_without_loss_or_doubles(spark, sf001, tmp_out)
     assert sorted(map(tuple, again)) == sorted(map(tuple, once))
     table = spark.read.parquet(os.path.join(tmp_out, "flow_table", "data"))
     source = spark.read.parquet(os.path.join(sf001, "flow_records.parquet"))
-    assert table.drop("load_order").exceptAll(source).count() == 0
-    assert source.exceptAll(table.drop("load_order")).count() == 0
+    assert table.drop("file").exceptAll(source).count() == 0
+    assert source.exceptAll(table.drop("file")).count() == 0
 
 
 def test_merge_is_idempotent_and_order_independent(spark, sf001, tmp_out):
@@ -186,3 +186,13 @@ def test_classifiers_meet_held_out_targets(spark, sf001):
         if len(grp) >= 50:
             assert (grp.predicted_label == label).mean() >= 0.5, label
     assert BENIGN in set(multi.predicted_label)
+
+
+def test_incremental_load_takes_in_a_file_delivered_before_the_loaded_ones(spark, tmp_out):
+    rows = spark.createDataFrame([("b", 1), ("b", 2), ("c", 3), ("a", 4)], "capture_file string, flow_id long")
+    order = spark.createDataFrame([("b", 1), ("c", 2)], "file_name string, load_order long")
+    assert loads.load_files_incrementally(spark, rows, order, tmp_out) == 2
+    order = spark.createDataFrame([("a", 1), ("b", 2), ("c", 3)], "file_name string, load_order long")
+    assert loads.load_files_incrementally(spark, rows, order, tmp_out) == 1
+    assert sorted(r.flow_id for r in spark.read.parquet(f"{tmp_out}/data").collect()) == [1, 2, 3, 4]
+    assert sorted(map(tuple, loads.loaded_files(spark, tmp_out, order).collect())) == [("a", 1, 1), ("b", 2, 2), ("c", 3, 1)]

@@ -151,3 +151,13 @@ def test_select_typed_matches_python(spark, folder):
         want[(r["file_name"], r["line_no"])] = (fields[-1] or None, num(fields[0]), num(second))
     got = {(r["file_name"], r["line_no"]): tuple(r)[2:] for r in L.select_typed(spark.read.parquet(path)).collect()}
     assert got == want
+
+
+def test_long_quoted_field_and_doubled_carriage_return(spark):
+    from flowscope.functions import columns
+
+    label = "x," * 50_000
+    row = spark.createDataFrame([(f'1,"{label}""",2', "end\r\r")], "line string, other string")
+    fields, rest = row.select(columns.csv_fields("line"), columns.strip_trailing_cr("other")).first()
+    assert fields == ["1", label + '"', "2"]
+    assert rest == "end\r"
