@@ -64,11 +64,16 @@ def _tree(points: np.ndarray) -> list[tuple[np.ndarray, np.ndarray, np.ndarray]]
         nodes, counts = [], []
         for group in members:
             before = len(nodes)
-            while len(group):
-                near = np.sqrt(np.maximum(0, 2 - 2 * (points[group] @ points[group[0]]))) <= radius
-                near[0] = True
-                nodes.append(group[near])
-                group = group[~near]
+            while len(group):  # the next centres, measured against all points left
+                near = np.sqrt(np.maximum(0, 2 - 2 * (points[group[:256]] @ points[group].T))) <= radius
+                free = np.ones(len(group), bool)
+                for centre in range(len(near)):
+                    if free[centre]:
+                        own = near[centre] & free
+                        own[centre] = False
+                        nodes.append(np.append(group[centre], group[own]))
+                        free[own] = free[centre] = False
+                group = group[free]
             counts.append(len(nodes) - before)
         levels.append((members, np.append(0, np.cumsum(counts))))
         members = nodes
@@ -95,8 +100,15 @@ def _pairs(left: list, right: list, a: np.ndarray, b: np.ndarray, cosine: float)
             found.append((ca[x[dot >= cosine]], cb[y[dot >= cosine]]))
             continue
         open_ = np.sqrt(np.maximum(0, 2 - 2 * dot)) <= ra[x] + rb[y] + reach
-        for i in np.unique(x[open_]):  # the children of one node against those of all its partners
-            other = y[open_ & (x == i)]
+        x, y = x[open_], y[open_]
+        na, nb = np.diff(ba)[x], np.diff(bb)[y]
+        few = na * nb <= 1 << 12
+        if few.any():
+            pair = np.repeat(np.flatnonzero(few), na[few])
+            stack.append((level + 1, np.repeat(ranges(ba[x[few]], na[few]), nb[pair]), ranges(bb[y[pair]], nb[pair])))
+        x, y = x[~few], y[~few]
+        for i in np.unique(x):  # the children of one node against those of all its partners
+            other = y[x == i]
             children = ranges(bb[other], np.diff(bb)[other])
             own = np.arange(ba[i], ba[i + 1])
             (na, fa, _), (nb, fb, _) = left[level + 1], right[level + 1]
@@ -121,7 +133,8 @@ def _compare(table: pa.Table, cosine: float) -> pa.Table:
     whole = table["low"][0].as_py() == table["high"][0].as_py()
     if not whole and tile.min() == tile.max():
         return pa.table({x: pa.array([], pa.int64()) for x in ("vec_id", "links", "root")})
-    trees = _tree(points[low]), _tree(points[high])
+    tree = _tree(points[low])
+    trees = tree, tree if whole else _tree(points[high])
     one, two = _pairs(*trees, points[low], points[high], cosine)
     one, two = low[one], high[two]
     if whole:
