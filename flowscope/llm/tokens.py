@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import compress
 
 import numpy as np
 import pyarrow as pa
@@ -13,7 +14,7 @@ from flowscope.llm.texts import flat, piece_codes, ranges, slices
 
 #: Appended to every document.
 END_ID = 2
-#: Pieces whose ids a worker remembers. Beyond that it starts anew.
+#: Pieces whose ids a worker remembers. Beyond that it forgets the rare ones.
 REMEMBERED_PIECES = 400_000
 #: Closes each piece when many are encoded as one text.
 MARK = " \x01"
@@ -39,11 +40,15 @@ class Encoder:
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.encode_special_tokens = True  # their names in a text are ordinary text
         self.mark = self._encode([MARK])[0]
-        self.forget()
+        self.known: dict[bytes, int] = {}
+        self.sizes, self.pool, self.uses = np.zeros(0, np.int64), np.zeros(0, np.uint32), np.zeros(0, np.int64)
 
     def forget(self) -> None:
-        self.known: dict[bytes, int] = {}
-        self.sizes, self.pool = np.zeros(0, np.int64), np.zeros(0, np.uint32)
+        """Keep only the pieces that came up in several batches since the last time."""
+        often = self.uses > 1
+        self.known = {piece: i for i, piece in enumerate(compress(self.known, often.tolist()))}
+        self.pool = self.pool[ranges((np.cumsum(self.sizes) - self.sizes)[often], self.sizes[often])]
+        self.sizes, self.uses = self.sizes[often], np.zeros(len(self.known), np.int64)
 
     def _encode(self, texts: list[str]) -> list[np.ndarray]:
         return [np.array(x.ids, np.uint32) for x in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
@@ -56,8 +61,8 @@ class Encoder:
         for piece in pieces:
             if piece not in self.known:
                 text = piece.decode()
-                # one blank, then no white space: such pieces can't merge with a mark beside them
-                (plain if text[0] == " " and text.split() == [text[1:]] and "\x01" not in text else odd).append(text)
+                # one blank, then visible characters at both ends: such pieces can't merge with a mark beside them
+                (plain if text[0] == " " and text.strip() == text[1:] != "" and "\x01" not in text else odd).append(text)
         sizes, pool = [self.sizes], [self.pool]
         for ids in self._encode([MARK.join(plain[i : i + 200]) + MARK for i in range(0, len(plain), 200)]):
             ends = np.flatnonzero(ids == self.mark[-1]) + 1
@@ -68,7 +73,10 @@ class Encoder:
             pool.append(ids)
         self.known.update((text.encode(), i) for i, text in enumerate(plain + odd, len(self.known)))
         self.sizes, self.pool = np.concatenate(sizes), np.concatenate(pool)
-        return np.fromiter(map(self.known.__getitem__, pieces), np.int64, len(pieces))
+        numbers = np.fromiter(map(self.known.__getitem__, pieces), np.int64, len(pieces))
+        self.uses = np.append(self.uses, np.zeros(len(self.known) - len(self.uses), np.int64))
+        self.uses[numbers] += 1
+        return numbers
 
 
 #: One per worker and tokenizer file.
@@ -109,5 +117,5 @@ def encode(column: pa.Array, path: str) -> tuple[np.ndarray, np.ndarray]:
 
 
 def encoded(batches: Iterator[pa.RecordBatch], path: str) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray]]:
-    for batch in slices(batches):
+    for batch in slices(batches, limit=8 << 20):
         yield batch, *encode(batch.column("text"), path)
