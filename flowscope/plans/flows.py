@@ -236,7 +236,7 @@ def write_report_csv(spark: SparkSession, data_dir: str, out_dir: str | None = N
     target = out(base, "freq_label")
     sinks.write_csv_report(freq, target)
     schema = T.StructType([T.StructField("label", T.StringType()), T.StructField("count", T.LongType())])
-    return delimited.read_csv(spark, target, sep=",", schema=schema, header=True)
+    return delimited.read_csv(spark, target, sep=",", schema=schema, header=True, multi_line=True)
 
 
 WRITE_DELIMITED_COLUMNS = ["flow_id", "dst_port", "flow_duration", "fwd_bytes", "bwd_bytes", "label"]
@@ -248,7 +248,7 @@ def write_delimited_table(spark: SparkSession, data_dir: str, out_dir: str | Non
     df = flows(spark, data_dir).select(*WRITE_DELIMITED_COLUMNS)
     target = out(base, "flows_tsv")
     sinks.write_delimited(df, target, sep="\t", header=True)
-    return delimited.read_tsv(spark, target, header=True, schema=df.schema)
+    return delimited.read_tsv(spark, target, header=True, schema=df.schema, multi_line=True)
 
 
 def write_text_report(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

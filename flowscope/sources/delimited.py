@@ -19,26 +19,28 @@ EXACT_TEXT = {
 }
 
 
-def read_csv(spark: SparkSession, path: str, sep: str = ",", schema: T.StructType | None = None, header: bool = True) -> DataFrame:
+def read_csv(spark: SparkSession, path: str, sep: str = ",", schema: T.StructType | None = None, header: bool = True, multi_line: bool = False) -> DataFrame:
     """Read delimited text with a header from a path or object-store URI.
 
     With ``schema`` the columns are typed as given (use it for anything read in
     production); without it types are inferred, which costs an extra scan.
     Compressed files are decompressed by extension (``.gz``, ``.bz2``, ...).
+    Set ``multi_line`` where quoted values can hold line breaks; each file is
+    then read by one task.
     """
     require_path(spark, path)
     # The writer leaves NULL as an empty field and quotes empty text as "".
     # A NUL null marker makes the reader map only the unquoted empty field to
     # NULL, so NULL and empty text stay distinct.
-    reader = spark.read.options(**EXACT_TEXT).option("nullValue", "\u0000").option("sep", sep).option("header", header).option("multiLine", "false")
+    reader = spark.read.options(**EXACT_TEXT).option("nullValue", "\u0000").option("sep", sep).option("header", header).option("multiLine", multi_line)
     if schema is not None:
         return reader.schema(schema).csv(path)
     return reader.option("inferSchema", "true").csv(path)
 
 
-def read_tsv(spark: SparkSession, path: str, header: bool = True, schema: T.StructType | None = None) -> DataFrame:
+def read_tsv(spark: SparkSession, path: str, header: bool = True, schema: T.StructType | None = None, multi_line: bool = False) -> DataFrame:
     """Read tab-separated text, with or without a header line."""
-    return read_csv(spark, path, sep="\t", schema=schema, header=header)
+    return read_csv(spark, path, sep="\t", schema=schema, header=header, multi_line=multi_line)
 
 
 def read_gzip_csv(
@@ -65,7 +67,8 @@ def read_text_lines(spark: SparkSession, path: str, root: str | None = None, str
     """
     require_path(spark, path)
     files = spark.read.text(path, wholetext=True, recursiveFileLookup=True)
-    name = F.col("_metadata.file_path")
+    # the path is percent-encoded, but a plus sign in it stands for itself
+    name = F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))
     files = files.select(name.alias("_path"), F.col("value"))
     if root is not None:
         base = root[len("file:"):] if root.startswith("file:") else root

@@ -10,6 +10,10 @@ from pyspark.sql import functions as F
 
 from flowscope.sources.delimited import EXACT_TEXT
 
+#: Rows of a delimited file. Values with line breaks keep a reader from
+#: splitting files, so files stay small enough for one task.
+ROWS_PER_FILE = 2_000_000
+
 
 def write_csv_report(df: DataFrame, path: str, sep: str = ",") -> None:
     """Replace ``path`` with exactly one CSV file with a header.
@@ -31,7 +35,7 @@ def write_csv_report(df: DataFrame, path: str, sep: str = ",") -> None:
 def write_delimited(df: DataFrame, path: str, sep: str = "\t", header: bool = True, mode: str = "overwrite") -> None:
     """Write row-level or summary tables as delimited text, left partitioned
     (one file per task) so large tables write in parallel."""
-    df.write.mode(mode).options(**EXACT_TEXT).option("sep", sep).option("header", str(header).lower()).csv(path)
+    df.write.mode(mode).options(**EXACT_TEXT).option("maxRecordsPerFile", ROWS_PER_FILE).option("sep", sep).option("header", str(header).lower()).csv(path)
 
 
 def write_text_report(df: DataFrame, path: str, fmt: str, cols: Sequence[str], single_file: bool = True) -> None:

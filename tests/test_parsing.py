@@ -13,6 +13,7 @@ import pytest
 from flowscope.operators import ingest
 from flowscope.operators import lines as L
 from flowscope.schema import FEATURES, LINE_FIELDS
+from flowscope.sources import delimited, sinks
 from tests.conftest import data_root
 
 WS = " \t\n\r\x0b\x0c"
@@ -161,3 +162,20 @@ def test_long_quoted_field_and_doubled_carriage_return(spark):
     fields, rest = row.select(columns.csv_fields("line"), columns.strip_trailing_cr("other")).first()
     assert fields == ["1", label + '"', "2"]
     assert rest == "end\r"
+
+
+def test_values_with_line_breaks_survive_a_round_trip(spark, tmp_path):
+    rows = [(1, "two\nlines"), (2, "carriage\rreturn"), (3, "both\r\nof them"), (4, ""), (5, None), (6, 'a "quoted"\tvalue')]
+    df = spark.createDataFrame(rows, "id long, label string")
+    target = str(tmp_path / "table")
+    sinks.write_delimited(df, target)
+    back = delimited.read_tsv(spark, target, schema=df.schema, multi_line=True)
+    assert sorted(map(tuple, back.collect())) == rows
+
+
+def test_file_names_come_back_unchanged(spark, tmp_path):
+    names = ["a b%1.csv", "c+d.csv", "plain.csv"]
+    for name in names:
+        (tmp_path / name).write_text("x\n")
+    lines = delimited.read_text_lines(spark, str(tmp_path), root=str(tmp_path))
+    assert sorted(r["file_name"] for r in lines.collect()) == names
