@@ -55,9 +55,9 @@ def merge_step(
     Only flow_ids present in the batch are recomputed. The batch's keys split
     the table and the ledger with a semi and an anti join: the untouched part
     is carried over as it is, and only the touched rows are merged with the
-    batch. The key set is measured at run time, so adaptive execution
-    broadcasts it when it is small and the large table is never shuffled;
-    when it is large the joins fall back to shuffled joins."""
+    batch. The key set's size is only known at run time, when the table has
+    been shuffled by flow_id already; a small set then turns the joins into
+    broadcast joins, which saves the sort but not that shuffle."""
     if table is None or ledger is None:
         new_ledger = merge_deliveries(None, batch)
         return merged_table(merge_latest(None, batch), new_ledger), new_ledger
