@@ -7,16 +7,23 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from flowscope.llm.tables import components, store
 from flowscope.llm.texts import LOWER, flat, hashes, mix, ranges, release, rolling, slices, word_bounds, word_codes
-from flowscope.session import work_dir
+from flowscope.session import join_path, work_dir
 
 SETS = "doc_id long, n long, digest long, bucket int, signatures binary, sets binary"
 #: Children of a node of the signature tree.
 FANOUT = 8
+#: Bytes of texts and their signatures in a tile, the part of a block that a
+#: task holds.
+TILE = 4 << 20
+#: Most bytes of a signature.
+SIGNATURE = 4096
+#: Sets of a large block that are compared with all its others.
+HUBS = 16
 
 
 def link_similar(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
@@ -33,30 +40,94 @@ def link_similar(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFram
     1. Equal sets become one set. The set's shingles are dealt into so many
        parts that two similar sets must agree in a whole part, whatever the
        others hold. Parts are hashed; equal hashes mark sets worth comparing.
-    2. Sets connected by such marks form a block. Each block's texts travel
-       once, to one task.
-    3. There a signature tree compares them exactly (``_link``)."""
+    2. Sets connected by such marks form a block. A block of more than
+       ``TILE`` bytes is dealt into tiles (``_link_tiles``).
+    3. In each block or tile a signature tree compares the sets exactly
+       (``_link``)."""
     folder = work_dir(docs.sparkSession, "similar-documents")
     buckets = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")) * 4
     texts = docs.where("doc_id is not null").select("doc_id", "text")
     found = store(texts.mapInArrow(lambda batches: _parts(batches, words, percent, buckets), SETS), folder, "sets")
     sets = found.where("doc_id is not null").select("doc_id", "n", "digest")
     marks = found.where("doc_id is null").select("bucket", "signatures", "sets")
-    blocks = components(marks.groupBy("bucket").applyInArrow(_marked, "a long, b long"), folder)
-    firsts = store(sets.where("n > 0").groupBy("digest").agg(F.min("doc_id").alias("first")), folder, "firsts")
+    blocks = components(marks.groupBy("bucket").applyInArrow(_marked, "a long, b long"), join_path(folder, "blocks"))
+    firsts = store(sets.where("n > 0").groupBy("digest").agg(F.min("doc_id").alias("first"), F.min("n").alias("n")), folder, "firsts")
     # most documents are in no block, so the few that are go to the texts
-    members = store(firsts.join(blocks, F.col("digest") == F.col("node")).select("first", "digest", "component"), folder, "members")
+    members = store(firsts.join(blocks, F.col("digest") == F.col("node")).select("first", "digest", "n", F.col("component").alias("block")), folder, "members")
     # members grow with the corpus: always a join that can be split and spilled
     shipped = texts.join(members.hint("merge"), F.col("doc_id") == F.col("first")).select(
-        "doc_id", "text", "digest", F.col("component").alias("block"), F.pmod(F.xxhash64("component"), F.lit(buckets)).alias("task")
+        "text", "first", "digest", "n", "block", (F.octet_length("text") + SIGNATURE).cast("long").alias("size"), F.col("digest").alias("component")
     )
-    linked = shipped.groupBy("task").applyInArrow(lambda table: _link_blocks(table, words, percent), "digest long, linked long")
+    shipped = store(shipped, folder, "texts")
+    # at most one row for each TILE bytes of the corpus
+    large = store(shipped.groupBy("block").agg(F.sum("size").alias("_size")).where(F.col("_size") > TILE).select("block"), folder, "large")
+    small = shipped.join(F.broadcast(large), "block", "left_anti").withColumn("task", F.pmod(F.xxhash64("block"), F.lit(buckets)))
+    linked = _compare(small, words, percent).select("digest", "linked")
+    if large.head(1):
+        linked = linked.union(_link_tiles(shipped.join(F.broadcast(large), "block"), words, percent, folder))
     linked = store(linked, folder, "linked").groupBy("digest").agg(F.min("linked").alias("linked"))
     final = firsts.join(linked, "digest", "left").select(F.col("digest").alias("_d"), F.coalesce("linked", "first").alias("component_id"))
     some = sets.where("n > 0").join(final, F.col("digest") == F.col("_d")).select("doc_id", F.col("n").alias("n_shingles"), "component_id")
     return some.union(sets.where("n = 0").select("doc_id", "n", F.col("doc_id").alias("component_id")))
 
 
+def _compare(shipped: DataFrame, words: int, percent: int) -> DataFrame:
+    """Link the sets that share a task and a block."""
+    sent = shipped.select("task", "block", "first", "digest", "component", "text")
+    return sent.groupBy("task").applyInArrow(lambda table: _link_blocks(table, words, percent), "digest long, root long, linked long")
+
+
+def _link_tiles(sets: DataFrame, words: int, percent: int, folder: str) -> DataFrame:
+    """Link the sets of large blocks: (digest, linked).
+
+    Each tile is first linked within itself and with a few hubs, random sets
+    of its block, which joins most copies of a common text. What is still
+    apart is then compared tile by tile. Two tiles of one component need no
+    comparison, nor do two whose sizes differ too much."""
+    tiled = _tiles(sets, ["block"], join_path(folder, "first-cells"))
+    hubs = store(sets.groupBy("block", F.pmod("digest", F.lit(HUBS)).alias("_turn")).agg(F.min("digest").alias("digest")).select("digest"), folder, "hubs")
+    every = store(tiled.select("block", "tile").distinct(), folder, "tiles")
+    spread = tiled.join(F.broadcast(hubs), "digest").withColumnRenamed("tile", "_own").join(every, "block").where("tile != _own")
+    near = tiled.unionByName(spread.drop("_own")).withColumn("task", F.xxhash64("block", "tile"))
+    near = store(_compare(near, words, percent).select(F.col("digest").alias("a"), F.col("root").alias("b")), folder, "near")
+
+    joined = components(near, join_path(folder, "joined")).select(F.col("node").alias("_n"), F.col("component").alias("_c"))
+    sets = sets.join(joined, F.col("digest") == F.col("_n"), "left").withColumn("component", F.coalesce("_c", "digest")).drop("_n", "_c")
+    sets = store(sets, folder, "apart")
+    wide = store(sets.groupBy("component").agg(F.sum("size").alias("_size")).where(F.col("_size") > TILE).select(F.col("component").alias("wide")), folder, "wide")
+    # components of more than a tile have tiles of their own, the others share some
+    tiled = _tiles(
+        sets.join(F.broadcast(wide), F.col("component") == F.col("wide"), "left").withColumns({"whole": F.col("wide").isNotNull(), "wide": F.coalesce("wide", F.lit(0))}),
+        ["block", "whole", "wide"],
+        join_path(folder, "second-cells"),
+    )
+    tiled = tiled.withColumn("at", F.struct("whole", "wide", "tile"))
+    ends = store(tiled.groupBy("block", "at").agg(F.min("n").alias("low"), F.max("n").alias("high")), folder, "ends")
+    other = ends.select("block", *(F.col(x).alias(f"_{x}") for x in ("at", "low", "high")))
+    apart = ~F.col("at.whole") | ~F.col("_at.whole") | (F.col("at.wide") != F.col("_at.wide"))
+    close = (F.col("high") * 100 >= F.col("_low") * percent) & (F.col("_high") * 100 >= F.col("low") * percent)
+    pairs = ends.join(other, "block").where((F.col("at") <= F.col("_at")) & apart & close).withColumn("task", F.xxhash64("block", "at", "_at"))
+    pairs = store(pairs.select("block", "task", F.explode(F.array_distinct(F.array("at", "_at"))).alias("at")), folder, "pairs")
+    far = _compare(tiled.join(pairs, ["block", "at"]), words, percent).select(F.col("digest").alias("a"), F.col("root").alias("b"))
+
+    # a link to the component it had keeps each set where it was
+    links = sets.select(F.col("digest").alias("a"), F.col("component").alias("b")).union(far)
+    groups = store(components(links, join_path(folder, "groups")), folder, "grouped")
+    own = sets.select("digest", "first").join(groups, F.col("digest") == F.col("node"), "left").select("digest", "first", F.coalesce("component", "digest").alias("component"))
+    return own.join(own.groupBy("component").agg(F.min("first").alias("linked")), "component").select("digest", "linked")
+
+
+def _tiles(sets: DataFrame, keys: list[str], folder: str) -> DataFrame:
+    """Deal the sets of each group into tiles of about ``TILE`` bytes, in the
+    order of the sets' sizes. Sets of one size are dealt by their digests."""
+    cells = sets.groupBy(*keys, "n").agg(F.sum("size").alias("_cell"))
+    before = F.sum("_cell").over(Window.partitionBy(*keys).orderBy("n")) - F.col("_cell")
+    cells = store(cells.withColumn("_before", before), folder, "cells")
+    share = F.pmod(F.xxhash64("digest"), F.lit(1 << 20)) / (1 << 20)
+    dealt = sets.join(cells, [*keys, "n"]).withColumn("tile", F.floor((F.col("_before") + share * F.col("_cell")) / TILE))
+    return dealt.drop("_cell", "_before")
+
+
 def shingle_sets(column: pa.Array, words: int) -> tuple[np.ndarray, np.ndarray]:
     """The distinct shingle hashes of each text in ascending order, and each
     text's bounds among them."""
@@ -78,6 +149,12 @@ def shingle_sets(column: pa.Array, words: int) -> tuple[np.ndarray, np.ndarray]:
     return key[new], np.searchsorted(doc[new], np.arange(len(column) + 1))
 
 
+def _digests(keys: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+    """One hash for each whole set."""
+    total = np.append(np.uint64(0), np.cumsum(mix(keys)))
+    return mix(total[bounds[1:]] - total[bounds[:-1]] + np.diff(bounds).astype(np.uint64)).view(np.int64)
+
+
 def _size_bands(percent: int) -> tuple[np.ndarray, np.ndarray]:
     """Lower ends of ranges of set sizes, and the parts dealt in each range.
     Similar sets lie in one range or in two next to each other."""
@@ -96,8 +173,7 @@ def _parts(batches: Iterator[pa.RecordBatch], words: int, percent: int, buckets:
     for batch in slices(batches):
         keys, bounds = shingle_sets(batch.column("text"), words)
         n = np.diff(bounds)
-        total = np.append(np.uint64(0), np.cumsum(mix(keys)))
-        digest = mix(total[bounds[1:]] - total[bounds[:-1]] + n.astype(np.uint64)).view(np.int64)
+        digest = _digests(keys, bounds)
         rows = len(n)
         empty = [pa.nulls(rows, t) for t in types[3:]]
         yield pa.RecordBatch.from_arrays([batch.column("doc_id").cast(pa.int64()), pa.array(n), pa.array(digest), *empty], names=names)
@@ -144,29 +220,39 @@ def _marked(table: pa.Table) -> pa.Table:
 
 
 def _link_blocks(table: pa.Table, words: int, percent: int) -> pa.Table:
+    """For each set the digest and the doc_id of the first set it is linked
+    with. Sets of equal component count as linked."""
     release()
-    table = table.sort_by([("block", "ascending"), ("doc_id", "ascending")]).combine_chunks()
-    first, block = table["doc_id"].to_numpy(), table["block"].to_numpy()
+    table = table.sort_by([("block", "ascending"), ("first", "ascending")]).combine_chunks()
+    first, block, digest, component = (table[x].to_numpy() for x in ("first", "block", "digest", "component"))
     edges = np.append(np.flatnonzero(np.diff(block, prepend=~block[:1])), len(block))
-    linked = first.copy()
+    root = np.arange(len(first))
     for a, b in zip(edges[:-1].tolist(), edges[1:].tolist()):
         if b - a > 1:
             keys, bounds = shingle_sets(table["text"].slice(a, b - a).combine_chunks(), words)
-            linked[a:b] = first[a:b][_link(keys, bounds, percent)]
-    return pa.table({"digest": table["digest"], "linked": pa.array(linked)})
+            # another text under the same doc_id is not the one meant
+            own = np.flatnonzero(_digests(keys, bounds) == digest[a:b])
+            size = np.diff(bounds)[own]
+            keys, bounds = keys[ranges(bounds[own], size)], np.append(0, np.cumsum(size))
+            if len(own) > 1:
+                _, at, group = np.unique(component[a:b][own], return_index=True, return_inverse=True)
+                root[a + own] = a + own[_link(keys, bounds, percent, at[group])]
+    return pa.table({"digest": table["digest"], "root": pa.array(digest[root]), "linked": pa.array(first[root])})
 
 
-def _link(keys: np.ndarray, bounds: np.ndarray, percent: int) -> np.ndarray:
-    """For each set, the first set of its component.
+def _link(keys: np.ndarray, bounds: np.ndarray, percent: int, label: np.ndarray) -> np.ndarray:
+    """For each set, the first set of its component; ``label`` has what is
+    known of that before.
 
-    The leaves of the tree are the sets in the order of their sizes. Every
+    The leaves of the tree are the sets in the order of their sizes, those of
+    a large component side by side. Every
     node has the bits of all tokens below it, the range of sizes, and the most
     tokens a set has beyond its own bits. Two sets share no more tokens than
     the nodes' common bits and those extra tokens allow. Pairs of nodes that
     can't reach the needed overlap, or whose sets are all connected already,
     are dropped; the rest are opened, down to pairs of sets to be compared."""
     size = np.diff(bounds)
-    label = np.arange(len(size))
+    label = label.copy()
 
     def compare(one: int, others: np.ndarray) -> None:
         own = keys[bounds[one] : bounds[one + 1]]
@@ -178,12 +264,13 @@ def _link(keys: np.ndarray, bounds: np.ndarray, percent: int) -> np.ndarray:
             joined = np.unique(label[np.append(near, one)])
             label[np.isin(label, joined)] = joined[0]
 
-    compare(0, np.arange(1, len(size)))  # copies of one text are mostly close to the first
+    if label.any():
+        compare(0, np.flatnonzero(label))  # copies of one text are mostly close to the first
     if not label.any():
         return label
     bits = 1 << int(size.max() * 2 - 1).bit_length()
-    bits = max(64, min(bits, 1 << 15))
-    order = np.argsort(size, kind="stable")
+    bits = max(64, min(bits, SIGNATURE * 8))
+    order = np.lexsort((size, np.where(np.bincount(label)[label] > FANOUT, label, -1)))
     leaf = np.zeros((len(size), bits // 64), np.uint64)
     token = keys % np.uint64(bits)
     np.bitwise_or.at(leaf, (np.repeat(np.arange(len(size)), size), (token >> np.uint64(6)).astype(np.int64)), np.uint64(1) << (token & np.uint64(63)))

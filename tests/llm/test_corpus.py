@@ -105,8 +105,10 @@ def test_suffix_array_sorts():
         assert substrings.suffix_array(text, size).tolist() == sorted(range(size), key=lambda i: raw[i:])
 
 
-@pytest.mark.parametrize(("words", "percent"), [(3, 90), (5, 80), (1, 50)])
-def test_similar_documents(docs, words, percent):
+@pytest.mark.parametrize(("words", "percent", "tile"), [(3, 90, None), (5, 80, None), (1, 50, None), (5, 80, 9000), (1, 50, 20_000)])
+def test_similar_documents(docs, monkeypatch, words, percent, tile):
+    if tile:
+        monkeypatch.setattr(jaccard_join, "TILE", tile)  # blocks of more than one tile
     found = by_id(jaccard_join.link_similar(docs, words, percent))
     sets = []
     for text in texts():
@@ -121,6 +123,22 @@ def test_similar_documents(docs, words, percent):
     assert [(found[i * 3].n_shingles, found[i * 3].component_id) for i in range(len(sets))] == [(len(s), c * 3) for s, c in zip(sets, label)]
 
 
+def test_a_large_group_of_near_copies_is_spread(spark, monkeypatch):
+    monkeypatch.setattr(jaccard_join, "TILE", 100_000)
+    held, compare = [], jaccard_join._compare
+
+    def count(shipped, *args):
+        held.extend(r["count"] for r in shipped.groupBy("task").count().collect())
+        return compare(shipped, *args)
+
+    monkeypatch.setattr(jaccard_join, "_compare", count)
+    common = [f"w{i}" for i in range(60)]
+    rows = [(i, " ".join([*common[: i % 50 + 5], f"x{i}", *common[i % 50 + 5 :]])) for i in range(400)]
+    found = jaccard_join.link_similar(spark.createDataFrame(rows, "doc_id long, text string"), 5, 80).collect()
+    assert len(found) == 400 and {r.component_id for r in found} == {0}
+    assert max(held) < 100
+
+
 def expected_ids(name):
     from tokenizers import Tokenizer
 
