@@ -21,29 +21,51 @@ from flowscope.sources.tables import read_table
 TOXIC = 0.5
 
 
+def _numbered(docs: DataFrame) -> DataFrame:
+    """``docs`` with a number for every row in row_id. doc_id can be missing or
+    repeated. The numbers are written, so that they stay as they are however
+    often the rows are read."""
+    if "row_id" in docs.columns:
+        return docs
+    return store(docs.withColumn("row_id", F.monotonically_increasing_id()), work_dir(docs.sparkSession, "numbered-rows"), "rows")
+
+
+def _by_row(docs: DataFrame) -> DataFrame:
+    return docs.withColumn("doc_id", F.col("row_id"))
+
+
+def _without(docs: DataFrame, rows: DataFrame) -> DataFrame:
+    gone = rows.select(F.col("doc_id").alias("_gone"))
+    return docs.join(gone, F.col("row_id") == F.col("_gone"), "left_anti")
+
+
 def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Leave out documents that score as toxic."""
-    scores = toxicity.score_toxicity(docs, read_table(spark, data_dir, "labels"))
-    toxic = scores.where(F.col("score") >= TOXIC).select(F.col("doc_id").alias("_toxic")).distinct()
-    return docs.join(toxic, F.col("doc_id") == F.col("_toxic"), "left_anti")
+    docs = _numbered(docs)
+    labels = read_table(spark, data_dir, "labels").select(F.col("doc_id").alias("_id"), "toxic")
+    labels = docs.select("row_id", "doc_id").join(labels, F.col("doc_id") == F.col("_id")).select(F.col("row_id").alias("doc_id"), "toxic")
+    return _without(docs, toxicity.score_toxicity(_by_row(docs), labels).where(F.col("score") >= TOXIC))
 
 
 def drop_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep one document of each group of equal texts."""
-    copies = exact_dedup.deduplicate(docs).where("not kept").select(F.col("doc_id").alias("_copy"))
-    return docs.join(copies, F.col("doc_id") == F.col("_copy"), "left_anti")
+    """Keep one row of each group of equal texts."""
+    docs = _numbered(docs)
+    return _without(docs, exact_dedup.deduplicate(_by_row(docs)).where("not kept"))
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep one document of each group that shares most five-word shingles."""
-    linked = jaccard_join.link_similar(docs, words=5, percent=80)
-    copies = linked.where("doc_id != component_id").select(F.col("doc_id").alias("_copy"))
-    return docs.join(copies, F.col("doc_id") == F.col("_copy"), "left_anti")
+    """Keep one row of each group that shares most five-word shingles."""
+    docs = _numbered(docs)
+    return _without(docs, jaccard_join.link_similar(_by_row(docs), words=5, percent=80).where("doc_id != component_id"))
 
 
 def mix(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Repeat and cut documents so that the sources reach their weights."""
-    return mixing.take_words(docs, mixing.mix_sources(docs))
+    """Repeat and cut documents so that the sources reach their weights. Rows
+    are no longer unique then, so row_id ends here."""
+    docs = _numbered(docs)
+    rows = docs.withColumnsRenamed({"doc_id": "_doc_id", "row_id": "doc_id"})
+    mixed = mixing.take_words(rows, mixing.mix_sources(rows)).withColumnsRenamed({"doc_id": "row_id", "_doc_id": "doc_id"})
+    return mixed.drop("row_id")
 
 
 def pack(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -10,6 +10,7 @@ from collections import Counter
 import numpy as np
 import pytest
 
+import corpus_pipeline
 from flowscope.llm import exact_dedup, jaccard_join, licenses, mixing, packing, passages, substrings, token_files, toxicity, vector_links
 from flowscope.llm.token_files import EliasFano
 
@@ -69,6 +70,15 @@ def test_mix_reaches_targets_within_limits(docs):
     assert sum(len((r.text or "").split()) for r in mixed.where("doc_id < 180").collect()) == sum(r.taken for r in rows if r.doc_id < 180)
 
 
+def test_pipeline_keeps_one_row_of_each_text(spark):
+    rows = [(1, "one two three", "s"), (1, "one two three", "s"), (1, "another text", "s"), (None, "without a number", "s"), (None, "again and again", "s"), (None, "again and again", "s")]
+    kept = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    for stage in (corpus_pipeline.drop_copies, corpus_pipeline.drop_near_copies, corpus_pipeline.mix):
+        kept = stage(spark, kept, "")
+    assert kept.columns == ["doc_id", "text", "source"]
+    assert sorted((r.text, r.doc_id) for r in kept.collect()) == [("again and again", None), ("another text", 1), ("one two three", 1), ("without a number", None)]
+
+
 def test_passages_that_came_first_stay(docs):
     found = by_id(passages.remove_repeated_passages(docs, window=5))
     seen = {}
