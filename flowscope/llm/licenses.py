@@ -13,31 +13,40 @@ from pyspark.sql import DataFrame
 
 from flowscope.llm.texts import flat, hashes, mix, rolling, slices, sliding_min, word_bounds, word_codes
 
-#: Wording of common notices, by SPDX identifier.
+#: Wording of common notices, by SPDX identifier. Words in brackets tell a
+#: license from its siblings: they must all be there, side by side.
 TEMPLATES = {
     "Apache-2.0": [
-        "Licensed under the Apache License, Version 2.0.",
-        "Licensed under the Apache License, Version 2.0 (the \"License\"); you may not use this file except in compliance with the License. "
+        "Licensed under the [Apache] License, [Version 2.0].",
+        "Licensed under the [Apache] License, [Version 2.0] (the \"License\"); you may not use this file except in compliance with the License. "
         "You may obtain a copy of the License at http://www.apache.org/licenses/LICENSE-2.0 Unless required by applicable law or agreed to in "
         "writing, software distributed under the License is distributed on an \"AS IS\" BASIS, WITHOUT WARRANTIES OR CONDITIONS OF ANY KIND, "
         "either express or implied.",
     ],
+    "Apache-1.1": ["Licensed under the [Apache] License, [Version 1.1]."],
     "MIT": [
-        "Released under the MIT License.",
+        "Released under the [MIT] License.",
         "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files (the "
         "\"Software\"), to deal in the Software without restriction, including without limitation the rights to use, copy, modify, merge, "
         "publish, distribute, sublicense, and/or sell copies of the Software",
     ],
-    "GPL-3.0": [
-        "This work is licensed under the GNU General Public License, version 3.",
-        "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public License as published "
-        "by the Free Software Foundation, either version 3 of the License, or (at your option) any later version.",
-    ],
-    "CC-BY-NC-4.0": ["Licensed under CC BY-NC 4.0."],
+    "CC-BY-NC-4.0": ["Licensed under [CC BY-NC 4.0]."],
     "BSD-3-Clause": [
         "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met",
     ],
 }
+for _id, _name, _versions in (("GPL", "General", "123"), ("LGPL", "Lesser General", "23"), ("LGPL", "Library General", "2"), ("AGPL", "Affero General", "3")):
+    for _version in [f"{x}.0" for x in _versions] + ["2.1"] * (_name == "Lesser General"):
+        _short = _version.removesuffix(".0")
+        TEMPLATES.setdefault(f"{_id}-{_version}", []).extend(
+            f"{_start} [GNU {_name} Public License] {_end}"
+            for _number in dict.fromkeys([_short, _version])
+            for _start, _end in (
+                ("This work is licensed under the", f"[version {_number}]."),
+                ("you can redistribute it and/or modify it under the terms of the", f"as published by the Free Software Foundation; either [version {_number}] of the License, or (at your option) any later version."),
+                ("you can redistribute it and/or modify it under the terms of the", f"as published by the Free Software Foundation, [version {_number}]."),
+            )
+        )
 
 #: Words of a fingerprint, and consecutive ones of which the least is kept.
 GRAM, WINNOW = 3, 2
@@ -50,8 +59,9 @@ def scan_licenses(docs: DataFrame, templates: dict[str, list[str]] | None = None
 
     coverage is the share of the wording's words found in order, at least
     ``least_coverage``; start_word and end_word bound the match among the
-    text's words. Letter case and punctuation around words don't count. Of
-    matches of one license that overlap, the longest counts. A wording of
+    text's words. Letter case and punctuation around words don't count. Words
+    of a wording in [brackets] must all be found, with no word between them.
+    Of matches that overlap, of whatever license, the longest counts. A wording of
     fewer than ``GRAM`` words is never found. Texts without a match, empty and
     null ones have no row; a null doc_id is kept. Other columns are ignored.
 
@@ -67,11 +77,20 @@ def _plain(words: np.ndarray) -> np.ndarray:
     return mix(hashes(np.array([re.sub(r"^\W+|\W+$", "", w.decode().lower()) for w in words.tolist()], object)))
 
 
+def _fixed(text: str) -> list[range]:
+    """The places of the words in each pair of brackets."""
+    return [range(len(text[: m.start()].split()), len(text[: m.end()].split())) for m in re.finditer(r"\[[^]]*\]", text)]
+
+
+#: What stands for a word without letters and digits.
+MARK = _plain(np.array([b"*"], object))[0]
+
+
 class _Index:
     def __init__(self, templates: dict[str, list[str]]):
-        self.templates = [(name, i, _plain(np.array(text.encode().split(), object))) for name, texts in templates.items() for i, text in enumerate(texts)]
+        self.templates = [(name, i, _plain(np.array(text.encode().split(), object)), _fixed(text)) for name, texts in templates.items() for i, text in enumerate(texts)]
         self.places: dict[int, list[tuple[int, int]]] = defaultdict(list)
-        for number, (_, _, words) in enumerate(self.templates):
+        for number, (_, _, words, _) in enumerate(self.templates):
             grams = rolling(words, GRAM)
             for at in np.flatnonzero(np.isin(grams, sliding_min(grams, min(WINNOW, len(grams))))).tolist() if len(grams) else ():
                 self.places[int(grams[at])].append((number, at))
@@ -93,22 +112,24 @@ def _scan(batches: Iterator[pa.RecordBatch], index: _Index, least: float) -> Ite
         for at, text in zip(hits.tolist(), texts.tolist()):
             for number, place in index.places[int(grams[at])]:
                 diagonals[text, number].append(at - place)
-        found: dict[tuple[int, str], list[tuple]] = defaultdict(list)
+        found: dict[int, list[tuple]] = defaultdict(list)
         for (text, number), places in diagonals.items():
-            name, template, wanted = index.templates[number]
+            name, template, wanted, fixed = index.templates[number]
             band, last = 2 + len(wanted) // 10, None
             for place in sorted(set(places)):
                 if last is not None and place - last <= band:
                     continue  # the band of the last alignment reaches here
                 last = place
                 low, high = max(place - band, int(first[text])), min(place + len(wanted) + 2 * band, int(first[text + 1]))
-                match = _align(wanted, words[low:high], place - low, 2 * band)
-                if match and match[0] >= least * len(wanted):
-                    found[text, name].append((match[0], low + match[1] - int(first[text]), low + match[2] - int(first[text]), template, match[0] / len(wanted)))
+                part = words[low:high]
+                match = _align(wanted, part, place - low, 2 * band)
+                if len(match) >= max(1, least * len(wanted)) and all(_together(match, part, places) for places in fixed):
+                    start, end = low + min(match.values()) - int(first[text]), low + max(match.values()) + 1 - int(first[text])
+                    found[text].append((len(match), len(match) / len(wanted), start, end, name, template))
         rows = []
-        for (text, name), matches in sorted(found.items()):
+        for text, matches in sorted(found.items()):
             taken: list[tuple[int, int]] = []
-            for _, start, end, template, coverage in sorted(matches, key=lambda x: (-x[0], x[1:])):
+            for _, coverage, start, end, name, template in sorted(matches, key=lambda x: (-x[0], -x[1], x[2:])):
                 if all(end <= a or start >= b for a, b in taken):
                     taken.append((start, end))
                     rows.append((text, name, template, coverage, start, end))
@@ -118,16 +139,25 @@ def _scan(batches: Iterator[pa.RecordBatch], index: _Index, least: float) -> Ite
         yield pa.RecordBatch.from_arrays([ids, *(pa.array(x, t) for x, t in zip(columns[1:], types))], names=[x.split()[0] for x in MATCH.split(", ")])
 
 
-def _align(wanted: np.ndarray, words: np.ndarray, place: int, band: int) -> tuple[int, int, int] | None:
+def _together(match: dict[int, int], words: np.ndarray, places: range) -> bool:
+    """Whether the words at ``places`` were all found, with at most marks such
+    as those of a comment between them."""
+    if any(i not in match for i in places):
+        return False
+    between = set(range(match[places[0]], match[places[-1]])) - {match[i] for i in places}
+    return all(words[j] == MARK for j in between)
+
+
+def _align(wanted: np.ndarray, words: np.ndarray, place: int, band: int) -> dict[int, int]:
     """The most words of ``wanted`` found in order in ``words``, within
-    ``band`` of the diagonal that starts at ``place``, and the bounds of the
-    match. Everything outside the band counts as unlike."""
+    ``band`` of the diagonal that starts at ``place``: the place of each in
+    both. Everything outside the band counts as unlike."""
     equal = wanted[:, None] == words[None, :]
     equal &= np.abs(np.arange(len(words))[None, :] - np.arange(len(wanted))[:, None] - place) <= band
     best = np.zeros((len(wanted) + 1, len(words) + 1), np.int64)
     for i in range(len(wanted)):
         np.maximum.accumulate(np.append(0, np.maximum(best[i, 1:], best[i, :-1] + equal[i])), out=best[i + 1])
-    i, j, hits = len(wanted), len(words), []
+    i, j, hits = len(wanted), len(words), {}
     while i and j:
         if best[i, j] == best[i - 1, j]:
             i -= 1
@@ -135,5 +165,5 @@ def _align(wanted: np.ndarray, words: np.ndarray, place: int, band: int) -> tupl
             j -= 1
         else:
             i, j = i - 1, j - 1
-            hits.append(j)
-    return (len(hits), hits[-1], hits[0] + 1) if hits else None
+            hits[i] = j
+    return hits

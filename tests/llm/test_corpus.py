@@ -206,6 +206,27 @@ def test_license_with_a_changed_word_is_found(spark):
     assert found[1].coverage == pytest.approx(6 / 7)
 
 
+def licenses_in(spark, texts):
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = licenses.scan_licenses(rows).collect()
+    return [[r.license for r in found if r.doc_id == i] for i in range(len(texts))]
+
+
+def test_sibling_licenses_are_told_apart(spark):
+    later = "you can redistribute it and/or modify it under the terms of the GNU {} Public License as published by the Free Software Foundation; either version {} of the License, or (at your option) any later version."
+    texts = {
+        "This work is licensed under the GNU General Public License, version 2.": ["GPL-2.0"],
+        "This work is licensed under the GNU General Public License, version 3.": ["GPL-3.0"],
+        "This work is licensed under the GNU General Public License, version 9.": [],
+        later.format("General", "2"): ["GPL-2.0"],
+        later.format("General", "3").replace("GNU General", "GNU\n * General"): ["GPL-3.0"],
+        later.format("Lesser General", "2.1"): ["LGPL-2.1"],
+        later.format("Lesser General", "3"): ["LGPL-3.0"],
+        "Licensed under the Apache License, Version 1.1": ["Apache-1.1"],
+    }
+    assert licenses_in(spark, texts) == list(texts.values())
+
+
 def test_vector_links(spark, monkeypatch):
     monkeypatch.setattr(vector_links, "TILE", 40)  # more than one tile
     draw = np.random.default_rng(7)
