@@ -13,6 +13,13 @@ from pyspark.sql import DataFrame
 
 from flowscope.llm.texts import flat, hashes, mix, rolling, slices, sliding_min, word_bounds, word_codes
 
+_BSD = (
+    "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met: "
+    "1. Redistributions of source code must retain the above copyright notice, this list of conditions and the following disclaimer. "
+    "2. Redistributions in binary form must reproduce the above copyright notice, this list of conditions and the following disclaimer in the "
+    "documentation and/or other materials provided with the"
+)
+
 #: Wording of common notices, by SPDX identifier. Words in brackets tell a
 #: license from its siblings: they must all be there, side by side.
 TEMPLATES = {
@@ -30,10 +37,52 @@ TEMPLATES = {
         "\"Software\"), to deal in the Software without restriction, including without limitation the rights to use, copy, modify, merge, "
         "publish, distribute, sublicense, and/or sell copies of the Software",
     ],
-    "CC-BY-NC-4.0": ["Licensed under [CC BY-NC 4.0]."],
+    "MPL-2.0": [
+        "Licensed under the [Mozilla] Public License, [Version 2.0].",
+        "This Source Code Form is subject to the terms of the [Mozilla Public License, v. 2.0.] If a copy of the MPL was not distributed with this "
+        "file, You can obtain one at http://mozilla.org/MPL/2.0/.",
+    ],
+    "MPL-1.1": [
+        "Licensed under the [Mozilla] Public License, [Version 1.1].",
+        "The contents of this file are subject to the [Mozilla] Public License [Version 1.1] (the \"License\"); you may not use this file except in "
+        "compliance with the License.",
+    ],
+    "EPL-2.0": ["made available under the terms of the [Eclipse] Public License [2.0]", "Licensed under the [Eclipse] Public License, [Version 2.0]."],
+    "EPL-1.0": ["made available under the terms of the [Eclipse] Public License [v1.0]", "Licensed under the [Eclipse] Public License, [Version 1.0]."],
+    "BSL-1.0": ["Distributed under the [Boost] Software License, [Version 1.0]."],
+    "ISC": [
+        "Licensed under the [ISC] License.",
+        "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted, [provided that] the "
+        "above copyright notice and this permission notice appear in all copies.",
+    ],
+    "0BSD": [
+        "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby [granted. THE SOFTWARE] IS "
+        "PROVIDED \"AS IS\"",
+    ],
+    "Unlicense": [
+        "Released under the [Unlicense].",
+        "This is free and unencumbered software released into the public domain. Anyone is free to copy, modify, publish, use, compile, sell, or "
+        "distribute this software, either in source code form or as a compiled binary, for any purpose, commercial or non-commercial, and by any means.",
+    ],
+    "Zlib": [
+        "Licensed under the [zlib] License.",
+        "Permission is granted to anyone to use this software for any purpose, including commercial applications, and to alter it and redistribute it "
+        "freely, subject to the following restrictions",
+    ],
+    "CC0-1.0": [
+        "Released under [CC0 1.0].",
+        "Licensed under [CC0 1.0] Universal.",
+        "To the extent possible under law, the author has waived all copyright and related or neighboring rights to this work",
+    ],
+    "BSD-2-Clause": ["Licensed under the [BSD 2-Clause] License.", "Licensed under the [2-Clause BSD] License.", _BSD + " [distribution. THIS SOFTWARE] IS PROVIDED"],
     "BSD-3-Clause": [
-        "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met",
+        "Licensed under the [BSD 3-Clause] License.",
+        "Licensed under the [3-Clause BSD] License.",
+        _BSD + " distribution. 3. [Neither the name] of the copyright holder nor the names of its contributors may be used to endorse or promote products "
+        "derived from this software without specific prior written permission.",
     ],
+    # the beginning that both have, where the rest is missing
+    "BSD-2-Clause OR BSD-3-Clause": [_BSD[: _BSD.index(": 1.")]],
 }
 for _id, _name, _versions in (("GPL", "General", "123"), ("LGPL", "Lesser General", "23"), ("LGPL", "Library General", "2"), ("AGPL", "Affero General", "3")):
     for _version in [f"{x}.0" for x in _versions] + ["2.1"] * (_name == "Lesser General"):
@@ -47,6 +96,19 @@ for _id, _name, _versions in (("GPL", "General", "123"), ("LGPL", "Lesser Genera
                 ("you can redistribute it and/or modify it under the terms of the", f"as published by the Free Software Foundation, [version {_number}]."),
             )
         )
+for _id, _name in {
+    "BY": "Attribution",
+    "BY-SA": "Attribution-ShareAlike",
+    "BY-ND": "Attribution-NoDerivatives",
+    "BY-NC": "Attribution-NonCommercial",
+    "BY-NC-SA": "Attribution-NonCommercial-ShareAlike",
+    "BY-NC-ND": "Attribution-NonCommercial-NoDerivatives",
+}.items():
+    for _version in ("1.0", "2.0", "2.5", "3.0", "4.0"):
+        TEMPLATES[f"CC-{_id}-{_version}"] = [
+            f"Licensed under [CC {_id} {_version}].",
+            f"Licensed under a [Creative Commons {_name} {_version}] {'International' if _version == '4.0' else 'Unported'} License.",
+        ]
 
 #: Words of a fingerprint, and consecutive ones of which the least is kept.
 GRAM, WINNOW = 3, 2

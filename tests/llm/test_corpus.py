@@ -227,6 +227,24 @@ def test_sibling_licenses_are_told_apart(spark):
     assert licenses_in(spark, texts) == list(texts.values())
 
 
+def test_common_licenses_are_known(spark):
+    bsd = licenses._BSD
+    texts = {
+        "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License.": ["CC-BY-SA-4.0"],
+        "Licensed under CC BY 4.0.": ["CC-BY-4.0"],
+        "Licensed under CC BY-NC 4.0.": ["CC-BY-NC-4.0"],
+        "Released under CC0 1.0.": ["CC0-1.0"],
+        "subject to the terms of the Mozilla Public License, v. 2.0. If a copy of the MPL was not distributed with this file, You can obtain one at http://mozilla.org/MPL/2.0/.": ["MPL-2.0"],
+        "Licensed under the ISC License.": ["ISC"],
+        "Released under the Unlicense.": ["Unlicense"],
+        f"{bsd} distribution. THIS SOFTWARE IS PROVIDED BY THE AUTHOR": ["BSD-2-Clause"],
+        f"{bsd} distribution. 3. Neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote products "
+        "derived from this software without specific prior written permission. THIS SOFTWARE IS PROVIDED BY THE AUTHOR": ["BSD-3-Clause"],
+        bsd[:140]: ["BSD-2-Clause OR BSD-3-Clause"],
+    }
+    assert licenses_in(spark, texts) == list(texts.values())
+
+
 def test_vector_links(spark, monkeypatch):
     monkeypatch.setattr(vector_links, "TILE", 40)  # more than one tile
     draw = np.random.default_rng(7)
