@@ -22,9 +22,9 @@ MAX_TERMS = 4_000
 #: Examples to a block of the index.
 BLOCK = 64
 NEIGHBOURS = 15
-#: Least shingle hashes of an example. One that shares any of them with an
+#: Least shingle hashes of an example. One that shares all of them with an
 #: earlier example counts as its copy.
-SKETCHES = 4
+SKETCHES = 16
 #: Votes of the overall rate of toxic texts, beside those of the neighbours.
 PRIOR_VOTES = 0.5
 
@@ -52,8 +52,7 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, learn_from: Column | None
     texts = docs.select("doc_id", "text")
     examples = texts.join(F.broadcast(drawn), F.col("doc_id") == F.col("_id")).select("doc_id", "text", "toxic")
     # copies of one text would make all its words look telling
-    sketches = examples.mapInArrow(_sketches, "doc_id long, turn int, sketch long").groupBy("turn", "sketch").agg(F.min("doc_id").alias("doc_id"))
-    single = sketches.groupBy(F.col("doc_id").alias("_first")).count().where(F.col("count") == SKETCHES).select("_first")
+    single = examples.mapInArrow(_sketches, "doc_id long, sketch long").groupBy("sketch").agg(F.min("doc_id").alias("_first")).select("_first").distinct()
     examples = examples.join(F.broadcast(single), F.col("doc_id") == F.col("_first")).drop("_first")
     counts = examples.mapInArrow(_count_terms, "term string, clean long, toxic long").groupBy("term").agg(
         F.sum("clean").alias("clean"), F.sum("toxic").alias("toxic")
@@ -82,13 +81,14 @@ def _telling(counts: DataFrame, clean: int, toxic: int) -> dict[str, tuple[int,
 
 
 def _sketches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """One hash of all sketches of each text that has words."""
     for batch in slices(batches):
         keys, bounds = shingle_sets(batch.column("text"), 3)
         full = np.flatnonzero(np.diff(bounds))
+        sketch = np.zeros(len(full), np.uint64)
         for turn in range(SKETCHES if len(full) else 0):
-            least = np.minimum.reduceat(mix(keys + np.uint64(turn)), bounds[full]).view(np.int64)
-            arrays = [batch.column("doc_id").take(pa.array(full)), pa.array(np.full(len(full), turn, np.int32)), pa.array(least)]
-            yield pa.RecordBatch.from_arrays(arrays, names=["doc_id", "turn", "sketch"])
+            sketch = mix(sketch + np.minimum.reduceat(mix(keys + np.uint64(turn)), bounds[full]))
+        yield pa.RecordBatch.from_arrays([batch.column("doc_id").take(pa.array(full)), pa.array(sketch.view(np.int64))], names=["doc_id", "sketch"])
 
 
 def _terms(word: bytes) -> list[str]:

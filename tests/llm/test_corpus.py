@@ -198,6 +198,15 @@ def test_toxic_words_are_learnt(spark):
     assert scores[902].score > 0.5 and scores[902].evidence and scores[900].score < 0.3
 
 
+def test_examples_with_a_common_phrase_all_count(spark):
+    draw = random.Random(6)
+    phrase = "this phrase is in all of them"
+    rows = [(i, f"{phrase} {' '.join(draw.choices('abcdefgh', k=3))}" + " zonkish" * (i % 4 == 0), int(i % 4 == 0)) for i in range(400)]
+    table = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    scores = by_id(toxicity.score_toxicity(table, table.select("doc_id", "toxic")))
+    assert min(scores[i].score for i in range(0, 400, 4)) > 0.9 and max(scores[i].score for i in range(1, 400, 4)) < 0.1
+
+
 def test_license_with_a_changed_word_is_found(spark):
     text = "intro RELEASED under the  MIT License. more words. Licensed under the Apache Licence, Version 2.0."
     rows = spark.createDataFrame([(1, text), (2, "nothing under the sun"), (3, None), (4, "")], "doc_id long, text string")
