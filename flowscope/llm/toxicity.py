@@ -13,12 +13,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from flowscope.llm.jaccard_join import shingle_sets
+from flowscope.llm.tables import store
 from flowscope.llm.texts import LOWER, flat, mix, slices, word_bounds, word_codes
+from flowscope.session import work_dir
 
-#: Most labelled texts that serve as examples; they and their terms fit in memory.
+#: Most labelled texts that serve as examples; they fit in memory.
 MAX_EXAMPLES = 16_000
-#: Most terms that tell the labels apart.
-MAX_TERMS = 4_000
 #: Examples to a block of the index.
 BLOCK = 64
 NEIGHBOURS = 15
@@ -36,48 +36,56 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, learn_from: Column | None
     ``docs``. score estimates the chance that a reader marks the text as
     toxic; evidence lists the nearest examples, closest first.
 
-    ``labels`` has (doc_id, toxic). Examples are up to ``max_examples`` of its
-    rows that ``learn_from`` allows, drawn by a hash of doc_id; rows without a
-    label don't count. Terms are words in lower case and the beginnings of
-    words, which catch inflected forms. Those whose tie to the label is beyond
-    chance stay; TF-IDF vectors over them are compared by cosine, exactly, and
+    ``labels`` has (doc_id, toxic). All its rows that ``learn_from`` allows
+    choose the terms; up to ``max_examples`` of them, drawn by a hash of
+    doc_id, are the examples. Rows without a label don't count. Terms are
+    words in lower case and the beginnings of words, which catch inflected
+    forms. Those that toxic texts have more often than chance allows stay,
+    weighted by how many of all ``docs`` have them; TF-IDF vectors over them are compared by cosine, exactly, and
     the nearest examples vote with their similarity.
 
     A text without any such term, an empty or a null one, gets the rate of
     toxic texts among the examples of that kind. Without any usable label
     every score is 0. Other columns are ignored."""
     known = labels.where("toxic in (0, 1) and doc_id is not null").where(F.lit(True) if learn_from is None else learn_from)
-    drawn = known.groupBy("doc_id").agg(F.max("toxic").alias("toxic")).orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_examples)
-    drawn = drawn.select(F.col("doc_id").alias("_id"), F.col("toxic").cast("int").alias("toxic"))
+    known = known.groupBy(F.col("doc_id").alias("_id")).agg(F.max("toxic").cast("int").alias("toxic"))
     texts = docs.select("doc_id", "text")
-    examples = texts.join(F.broadcast(drawn), F.col("doc_id") == F.col("_id")).select("doc_id", "text", "toxic")
+    folder = work_dir(docs.sparkSession, "toxicity")
+    labelled = store(texts.join(known, F.col("doc_id") == F.col("_id")).select("doc_id", "text", "toxic"), folder, "labelled")
     # copies of one text would make all its words look telling
-    single = examples.mapInArrow(_sketches, "doc_id long, sketch long").groupBy("sketch").agg(F.min("doc_id").alias("_first")).select("_first").distinct()
-    examples = examples.join(F.broadcast(single), F.col("doc_id") == F.col("_first")).drop("_first")
-    counts = examples.mapInArrow(_count_terms, "term string, clean long, toxic long").groupBy("term").agg(
+    single = labelled.mapInArrow(_sketches, "doc_id long, sketch long").groupBy("sketch").agg(F.min("doc_id").alias("_first")).select("_first").distinct()
+    single = store(single, folder, "single")
+    labelled = labelled.join(single, F.col("doc_id") == F.col("_first")).drop("_first")
+    counts = labelled.mapInArrow(_count_terms, "term string, clean long, toxic long").groupBy("term").agg(
         F.sum("clean").alias("clean"), F.sum("toxic").alias("toxic")
     )
+    counts = store(counts, folder, "terms")
     index = Index([], {}, [])
-    total = counts.where("term = ''").first()  # stands for every example
+    total = counts.where("term = ''").first()  # stands for every labelled text
     if total:
-        terms = _telling(counts.where("term != '' and clean + toxic > 2"), total.clean, total.toxic)
+        numbers = _telling(counts.where("term != '' and clean + toxic > 2"), total.clean, total.toxic)
+        found = texts.mapInArrow(lambda batches: _count_texts(batches, numbers), "term int, texts long").groupBy("term").agg(F.sum("texts").alias("texts"))
+        seen = {x.term: x.texts for x in found.collect()}
+        terms = {term: (i, math.log(1 + seen[-1] / seen[i])) for term, (i, _) in numbers.items()}
+        drawn = store(single.orderBy(F.xxhash64("_first"), "_first").limit(max_examples), folder, "drawn")
+        examples = store(labelled.join(F.broadcast(drawn), F.col("doc_id") == F.col("_first")).drop("_first"), folder, "examples")
+        sizes = {x.toxic: x["count"] for x in examples.groupBy("toxic").count().collect()}
         vectors = examples.mapInArrow(lambda batches: _vectors(batches, terms), "doc_id long, toxic int, terms array<int>, weights array<double>")
-        index = Index(sorted(vectors.collect()), terms, [total.clean, total.toxic])
+        index = Index(sorted(vectors.collect()), terms, [sizes.get(0, 0), sizes.get(1, 0)])
     shared = docs.sparkSession.sparkContext.broadcast(index)
     return texts.mapInArrow(lambda batches: _score(batches, shared.value), SCORES)
 
 
 def _telling(counts: DataFrame, clean: int, toxic: int) -> dict[str, tuple[int, float]]:
     """The terms whose counts differ between the labels by more than chance
-    brings about among so many terms, with their numbers and weights."""
+    brings about among so many terms, with their numbers and a weight of 1."""
     everything = clean + toxic
     seen = F.col("clean") + F.col("toxic")
     part = lambda n, rate: F.when(n > 0, n * F.log(n / (seen * rate))).otherwise(0.0)
     ratio = 2 * (part(F.col("toxic"), toxic / everything) + part(F.col("clean"), clean / everything)) if clean and toxic else F.lit(0.0)
     least = 2 * (math.log(max(counts.count(), 1)) + 3)
     best = counts.withColumn("ratio", ratio).where(F.col("ratio") > least).where(F.col("toxic") * clean > F.col("clean") * toxic)
-    best = best.orderBy(F.desc("ratio"), "term").limit(MAX_TERMS).collect()
-    return {x.term: (i, math.log(1 + everything / (x.clean + x.toxic))) for i, x in enumerate(best)}
+    return {x.term: (i, 1.0) for i, x in enumerate(best.orderBy(F.desc("ratio"), "term").select("term").collect())}
 
 
 def _sketches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -108,6 +116,16 @@ def _count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         )
 
 
+def _count_texts(batches: Iterator[pa.RecordBatch], terms: dict[str, tuple[int, float]]) -> Iterator[pa.RecordBatch]:
+    """How many texts have each term; -1 stands for every text."""
+    seen: Counter = Counter()
+    for batch in slices(batches):
+        seen[-1] += batch.num_rows
+        for _, vector in _weigh(batch.column("text"), terms):
+            seen.update(vector.keys())
+    yield pa.RecordBatch.from_arrays([pa.array(list(seen), pa.int32()), pa.array(list(seen.values()), pa.int64())], names=["term", "texts"])
+
+
 def _weigh(column: pa.Array, terms: dict[str, tuple[int, float]]) -> Iterator[tuple[int, dict[int, float]]]:
     """The TF-IDF vector of length 1 of each text that has one of the terms."""
     data, bounds = flat(column)
@@ -147,21 +165,27 @@ class Index:
         rest = [n - m for n, m in zip(totals, [len(examples) - self.toxic.sum(), self.toxic.sum()])]
         self.rest = float((rest[1] + self.rate) / (sum(rest) + 1)) if totals else 0.0
         self.postings: list[tuple[np.ndarray, np.ndarray, np.ndarray]] = []
-        self.most = np.zeros((len(terms), len(examples) // BLOCK + 1))
+        blocks = len(examples) // BLOCK + 1
+        self.most: dict[int, np.ndarray] = {}  # only of terms that some example has
         found: list[list[tuple[int, float]]] = [[] for _ in terms]
         for i, x in enumerate(examples):
             for term, weight in zip(x.terms, x.weights):
                 found[term].append((i, weight))
         for term, rows in enumerate(found):
             at, weight = np.array([i for i, _ in rows], np.int64), np.array([w for _, w in rows])
-            np.maximum.at(self.most[term], at // BLOCK, weight)
-            self.postings.append((at, weight, np.searchsorted(at, np.arange(self.most.shape[1] + 1) * BLOCK)))
+            if rows:
+                self.most[term] = np.zeros(blocks)
+                np.maximum.at(self.most[term], at // BLOCK, weight)
+            self.postings.append((at, weight, np.searchsorted(at, np.arange(blocks + 1) * BLOCK) if rows else at))
 
     def nearest(self, vector: dict[int, float]) -> tuple[np.ndarray, np.ndarray]:
         """The most similar examples and their cosines. Opens the blocks from
         the highest possible cosine down, until none can hold a nearer one."""
-        bound = np.array(list(vector.values())) @ self.most[list(vector)]
         ids, cosines = np.zeros(0, np.int64), np.zeros(0)
+        vector = {term: weight for term, weight in vector.items() if term in self.most}
+        if not vector:
+            return ids, cosines
+        bound = np.array(list(vector.values())) @ np.array([self.most[term] for term in vector])
         for block in np.argsort(-bound, kind="stable").tolist():
             if bound[block] <= 0 or len(ids) == NEIGHBOURS and bound[block] < cosines[-1] - 1e-12:
                 break

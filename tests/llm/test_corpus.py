@@ -207,6 +207,16 @@ def test_examples_with_a_common_phrase_all_count(spark):
     assert min(scores[i].score for i in range(0, 400, 4)) > 0.9 and max(scores[i].score for i in range(1, 400, 4)) < 0.1
 
 
+def test_all_labelled_texts_choose_the_terms(spark, monkeypatch):
+    terms, telling = {}, toxicity._telling
+    monkeypatch.setattr(toxicity, "_telling", lambda *args: terms.update(telling(*args)) or terms)
+    draw = random.Random(8)
+    rows = [(i, " ".join(draw.choices("abcdefgh", k=12)) + (" zonkish" if i % 4 == 0 else ""), int(i % 4 == 0)) for i in range(400)]
+    table = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    scores = toxicity.score_toxicity(table, table.select("doc_id", "toxic"), max_examples=8)
+    assert scores.count() == 400 and "zonkish" in terms
+
+
 def test_license_with_a_changed_word_is_found(spark):
     text = "intro RELEASED under the  MIT License. more words. Licensed under the Apache Licence, Version 2.0."
     rows = spark.createDataFrame([(1, text), (2, "nothing under the sun"), (3, None), (4, "")], "doc_id long, text string")
