@@ -8,7 +8,21 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flowscope.llm import exact_dedup, jaccard_join, licenses, mixing, packing, passages, substrings, token_files, toxicity, vector_links
+from flowscope.llm import (
+    centroids,
+    collocations,
+    exact_dedup,
+    jaccard_join,
+    licenses,
+    mixing,
+    packing,
+    passages,
+    substrings,
+    token_files,
+    toxicity,
+    vector_links,
+    vector_search,
+)
 from flowscope.llm.tables import documents
 from flowscope.session import work_dir
 from flowscope.sources.tables import read_table
@@ -79,3 +93,18 @@ def repeated_substrings(spark: SparkSession, data_dir: str) -> DataFrame:
 def license_notices(spark: SparkSession, data_dir: str) -> DataFrame:
     """License notices in all documents, with their coverage and place."""
     return licenses.scan_licenses(documents(spark, data_dir))
+
+
+def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 most similar embeddings for each whose vec_id is divisible by 20."""
+    return vector_search.search_vectors(read_table(spark, data_dir, "embeddings"), F.col("vec_id") % 20 == 0, nearest=20)
+
+
+def common_phrases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The phrases of each language whose words belong together most."""
+    return collocations.mine_phrases(documents(spark, data_dir))
+
+
+def clustered_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All embeddings in 40 clusters, with their distances from the centroids."""
+    return centroids.cluster_vectors(read_table(spark, data_dir, "embeddings"))
