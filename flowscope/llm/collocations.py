@@ -4,11 +4,13 @@ FM-index over word ids for each shard of the corpus."""
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import partial, reduce
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -18,8 +20,8 @@ from flowscope.session import work_dir
 
 #: Bytes of text in a shard.
 SHARD = 8 << 20
-#: Bits of the filter that tells shards which word pairs can be frequent. Its
-#: size is fixed: more pairs make it less sharp, never wrong.
+#: Bits of the filter that tells shards which phrases can be frequent. Its size
+#: is fixed: more phrases make it less sharp, never wrong.
 FILTER_BITS = 1 << 26
 #: Lower case, with every mark that ends a piece of text as a line feed.
 FOLD = LOWER.copy()
@@ -53,20 +55,25 @@ def mine_phrases(
 
     1. Hashes of all words and word pairs are counted over the corpus. They
        only rule out pairs that are too rare, through a filter of fixed size.
-    2. Each shard indexes the runs of text that are left, lists their phrases
-       with counts, and the counts of all shards are summed."""
+    2. Each shard indexes the runs of text that are left and lists their
+       phrases. Those of three words and more go through the filter likewise.
+    3. Each shard spells the phrases that are left, with their counts, and the
+       counts of all shards are summed."""
     spark = docs.sparkSession
     folder = work_dir(spark, "phrases")
     buckets = int(spark.conf.get("spark.sql.shuffle.partitions")) * 4
     texts = docs.select("text", F.coalesce("lang", F.lit("und")).alias("lang"))
-    keys = texts.mapInArrow(lambda batches: _hashed(batches, buckets, shard), "bucket int, keys binary, counts binary")
-    slots = keys.groupBy("bucket").applyInArrow(lambda table: _frequent(table, least, filter_bits), "slot long")
-    words = slots.groupBy(F.shiftright("slot", 6).alias("at")).agg(F.bit_or(F.expr("shiftleft(1L, cast(slot & 63 as int))")).alias("bits")).toArrow()
     table = np.zeros(filter_bits >> 6, np.int64)
-    table[words["at"].to_numpy()] = words["bits"].to_numpy()
-    shared = spark.sparkContext.broadcast(table.view(np.uint64))
-
-    found = texts.mapInArrow(lambda batches: _phrases(batches, shared.value, buckets, longest, shard), "lang string, phrase string, words int, f long")
+    for hashed in (_hashed_words, _hashed_phrases):
+        # the second round looks only where the first leaves something
+        known = spark.sparkContext.broadcast(table.view(np.uint64))
+        keys = texts.mapInArrow(partial(hashed, known=known, buckets=buckets, longest=longest, shard=shard), "bucket int, keys binary, counts binary")
+        slots = keys.groupBy("bucket").applyInArrow(lambda table: _frequent(table, least, filter_bits), "slot long")
+        words = slots.groupBy(F.shiftright("slot", 6).alias("at")).agg(F.bit_or(F.expr("shiftleft(1L, cast(slot & 63 as int))")).alias("bits")).toArrow()
+        table = table.copy()
+        table[words["at"].to_numpy()] |= words["bits"].to_numpy()
+    known = spark.sparkContext.broadcast(table.view(np.uint64))
+    found = texts.mapInArrow(partial(_phrases, known=known, buckets=buckets, longest=longest, shard=shard), "lang string, phrase string, words int, f long")
     found = found.groupBy("lang", "phrase", "words").agg(F.sum("f").alias("f")).where((F.col("f") >= least) | (F.col("words") == 0))
     found = store(found, folder, "frequent")
     return _ranked(found, folder, scale, cover, top)
@@ -120,19 +127,30 @@ def _slots(key: np.ndarray, bucket: np.ndarray | np.uint64, bits: int) -> np.nda
     return np.stack([mix(whole), mix(~whole)]) % np.uint64(bits)
 
 
-def _hashed(batches: Iterator[pa.RecordBatch], buckets: int, shard: int) -> Iterator[pa.RecordBatch]:
-    """Hashes of each shard's words and pairs with their counts, by bucket."""
+def _packed(key: np.ndarray, count: np.ndarray, buckets: int) -> pa.RecordBatch:
+    """Hashes with their counts, by bucket."""
+    bucket = (key % np.uint64(buckets)).astype(np.int32)
+    order = np.lexsort((key, bucket))
+    bucket, key, count = bucket[order], (key[order] >> np.uint64(32)).astype(np.uint32), count[order].astype(np.uint32)
+    edge = np.append(np.flatnonzero(np.diff(bucket, prepend=-1)), len(bucket))
+    packed = [pa.array([x[a:b].tobytes() for a, b in zip(edge[:-1], edge[1:])], pa.binary()) for x in (key, count)]
+    return pa.RecordBatch.from_arrays([pa.array(bucket[edge[:-1]]), *packed], names=["bucket", "keys", "counts"])
+
+
+def _hashed_words(batches: Iterator[pa.RecordBatch], known: Broadcast, buckets: int, longest: int, shard: int) -> Iterator[pa.RecordBatch]:
     for batch in slices(batches, limit=shard):
         numbers, piece, _, _, value = _symbols(batch)
         value = value[numbers]
         near = piece[1:] == piece[:-1]
-        key, count = np.unique(np.append(value, _pair(value[:-1], value[1:])[near]), return_counts=True)
-        bucket = (key % np.uint64(buckets)).astype(np.int32)
-        order = np.argsort(bucket, kind="stable")
-        bucket, key, count = bucket[order], (key[order] >> np.uint64(32)).astype(np.uint32), count[order].astype(np.uint32)
-        edge = np.append(np.flatnonzero(np.diff(bucket, prepend=-1)), len(bucket))
-        packed = [pa.array([x[a:b].tobytes() for a, b in zip(edge[:-1], edge[1:])], pa.binary()) for x in (key, count)]
-        yield pa.RecordBatch.from_arrays([pa.array(bucket[edge[:-1]]), *packed], names=["bucket", "keys", "counts"])
+        yield _packed(*np.unique(np.append(value, _pair(value[:-1], value[1:])[near]), return_counts=True), buckets)
+
+
+def _hashed_phrases(batches: Iterator[pa.RecordBatch], known: Broadcast, buckets: int, longest: int, shard: int) -> Iterator[pa.RecordBatch]:
+    for batch in slices(batches, limit=shard):
+        numbers, piece, _, _, value = _symbols(batch)
+        found = [(key, count) for words, _, key, count in _listed(numbers, piece, value, known.value, buckets, longest) if words > 2]
+        if found:
+            yield _packed(*map(np.concatenate, zip(*found)), buckets)
 
 
 def _frequent(table: pa.Table, least: int, bits: int) -> pa.Table:
@@ -197,14 +215,33 @@ def list_phrases(text: np.ndarray, longest: int) -> Iterator[tuple[np.ndarray, n
         yield left.order[low], size
 
 
-def _phrases(batches: Iterator[pa.RecordBatch], table: np.ndarray, buckets: int, longest: int, shard: int) -> Iterator[pa.RecordBatch]:
+def _known(key: np.ndarray, table: np.ndarray, buckets: int) -> np.ndarray:
+    """Whether the filter has these hashes."""
+    slot = _slots(key >> np.uint64(32), key % np.uint64(buckets), len(table) * 64)
+    return ((table[slot >> np.uint64(6)] >> (slot & np.uint64(63))) & np.uint64(1)).all(axis=0)
+
+
+def _listed(
+    numbers: np.ndarray, piece: np.ndarray, value: np.ndarray, table: np.ndarray, buckets: int, longest: int
+) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray]]:
+    """The phrases of 2, 3, ... words in which every pair can be frequent: the
+    numbers of their words, their hashes and counts."""
+    own = value[numbers]
+    joined = (piece[1:] == piece[:-1]) & _known(_pair(own[:-1], own[1:]), table, buckets)
+    at = np.flatnonzero(np.append(joined, False) | np.append(False, joined))
+    if len(at):
+        start = ~np.append(False, joined)[at]
+        text = np.zeros(len(at) + int(start.sum()) + 1, np.int64)
+        text[np.arange(len(at)) + np.cumsum(start)] = numbers[at] + 1
+        for words, (place, count) in enumerate(list_phrases(text, longest), 2):
+            parts = text[place + np.arange(words)[:, None]] - 1
+            yield words, parts, reduce(_pair, value[parts]), count
+
+
+def _phrases(batches: Iterator[pa.RecordBatch], known: Broadcast, buckets: int, longest: int, shard: int) -> Iterator[pa.RecordBatch]:
     """Counts of each shard's words and phrases that can be frequent, and with
     an empty phrase the number of all words."""
 
-    def frequent(key: np.ndarray) -> np.ndarray:
-        slot = _slots(key >> np.uint64(32), key % np.uint64(buckets), len(table) * 64)
-        return ((table[slot >> np.uint64(6)] >> (slot & np.uint64(63))) & np.uint64(1)).all(axis=0)
-
     def rows(lang: pa.Array, phrase: pa.Array, words: int, count: np.ndarray) -> pa.RecordBatch:
         size = pa.array(np.full(len(count), words, np.int32))
         return pa.RecordBatch.from_arrays([lang, phrase, size, pa.array(count.astype(np.int64))], names=["lang", "phrase", "words", "f"])
@@ -215,21 +252,11 @@ def _phrases(batches: Iterator[pa.RecordBatch], table: np.ndarray, buckets: int,
             continue
         count = np.bincount(numbers)
         every = pa.table({"lang": lang, "f": count}).group_by("lang").aggregate([("f", "sum")])
-        every_lang = every["lang"].combine_chunks()
-        yield rows(every_lang, pa.array([""] * len(every_lang)), 0, every["f_sum"].to_numpy())
-        some = np.flatnonzero(frequent(value))
+        yield rows(every["lang"].combine_chunks(), pa.array([""] * len(every)), 0, every["f_sum"].to_numpy())
+        some = np.flatnonzero(_known(value, known.value, buckets))
         yield rows(lang.take(pa.array(some)), word.take(pa.array(some)), 1, count[some])
-        # runs of words in which every pair can be frequent
-        value = value[numbers]
-        joined = (piece[1:] == piece[:-1]) & frequent(_pair(value[:-1], value[1:]))
-        inside = np.append(joined, False) | np.append(False, joined)
-        at = np.flatnonzero(inside)
-        if not len(at):
-            continue
-        start = ~np.append(False, joined)[at]
-        text = np.zeros(len(at) + int(start.sum()) + 1, np.int64)
-        text[np.arange(len(at)) + np.cumsum(start)] = numbers[at] + 1
-        for words, (place, count) in enumerate(list_phrases(text, longest), 2):
-            if len(place):
-                parts = [word.take(pa.array(text[place + i] - 1)) for i in range(words)]
-                yield rows(lang.take(pa.array(text[place] - 1)), pc.binary_join_element_wise(*parts, " "), words, count)
+        for words, parts, key, count in _listed(numbers, piece, value, known.value, buckets, longest):
+            some = _known(key, known.value, buckets)
+            if some.any():
+                parts = [pa.array(x) for x in parts[:, some]]
+                yield rows(lang.take(parts[0]), pc.binary_join_element_wise(*(word.take(x) for x in parts), " "), words, count[some])
