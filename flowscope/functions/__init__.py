@@ -6,10 +6,12 @@ from flowscope.functions.columns import (
     contains_ci,
     csv_fields,
     delimited_fields,
+    field_value,
     finite_or_null,
     finite_or_zero,
     is_finite,
     is_malicious,
+    raw_csv_fields,
     strip_cr,
     strip_trailing_cr,
     trim_blanks,

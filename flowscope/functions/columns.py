@@ -122,6 +122,26 @@ def csv_fields(c: str | Column) -> Column:
     )
 
 
+# The same for text typed by people: blanks may stand before a quoted part, and
+# a quote that is never closed ends with the line.
+_RAW_FIELD = '(?<=^|,)([ \\t]*"[^"]*+(?:""[^"]*+)*+(?:"[^,]*|\\z)|[^,]*)'
+_OPEN_QUOTED = '(?s)\\A"([^"]*+(?:""[^"]*+)*+)(?:"(.*))?\\z'
+
+
+def raw_csv_fields(c: str | Column) -> Column:
+    """Split a comma-separated line into fields with their quotes and blanks."""
+    return F.regexp_extract_all(_col(c), F.lit(_RAW_FIELD), 1)
+
+
+def field_value(c: str | Column, quoted: Column) -> Column:
+    """A field's text without surrounding white space, inside or outside quotes;
+    NULL when nothing is left. Quotes are text unless ``quoted``."""
+    text = trim_blanks(c)
+    inner = F.replace(F.regexp_extract(text, _OPEN_QUOTED, 1), F.lit('""'), F.lit('"'))
+    bare = trim_blanks(F.concat(inner, F.coalesce(F.regexp_extract(text, _OPEN_QUOTED, 2), F.lit(""))))
+    return F.nullif(F.when(quoted & text.startswith('"'), bare).otherwise(text), F.lit(""))
+
+
 def delimited_fields(line: str | Column, is_csv: Column) -> Column:
     """Fields of a line: quoted CSV splitting when ``is_csv``, else split on tabs."""
     return F.when(is_csv, csv_fields(line)).otherwise(F.split(_col(line), "\t", -1))

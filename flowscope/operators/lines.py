@@ -4,10 +4,12 @@ splitting and typed projection."""
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from flowscope.functions import clean_line, csv_fields, strip_trailing_cr, trim_blanks, trim_spaces_tabs
+from flowscope.functions import clean_line, csv_fields, field_value, raw_csv_fields, strip_trailing_cr, trim_blanks, trim_spaces_tabs
 
 
 def is_csv_file(file_col: str = "file_name") -> Column:
@@ -137,3 +139,28 @@ def select_typed(lines: DataFrame) -> DataFrame:
         whole_number(F.try_element_at("_f", F.lit(1))).alias("destination_port"),
         whole_number(F.try_element_at("_f", F.lit(2))).alias("flow_duration"),
     )
+
+
+def header_positions(lines: DataFrame, columns: Mapping[str, str]) -> DataFrame:
+    """Per file, where the named columns are: one row with the number of header
+    fields (``_width``) and the 1-based position of each column, 0 when the file
+    lacks it. ``columns`` maps output names to header names, which are compared
+    without surrounding white space; of equal names the first counts."""
+    head = lines.filter(F.col("line_no") == 1)
+    names = F.transform(_raw_fields(), lambda f: F.coalesce(field_value(f, is_csv_file()), F.lit("")))
+    head = head.select(F.col("file_name").alias("_file"), names.alias("_names"))
+    return head.select("_file", F.size("_names").alias("_width"), *(F.array_position("_names", F.lit(name)).alias(f"_{out}") for out, name in columns.items()))
+
+
+def named_columns(lines: DataFrame, positions: DataFrame, columns: Mapping[str, str]) -> DataFrame:
+    """The values of the named columns on every line but the header, as text,
+    whatever their order in each file. ``positions`` comes from
+    ``header_positions``; a missing or empty value is NULL."""
+    body = lines.filter(F.col("line_no") != 1).join(positions, F.col("file_name") == F.col("_file"))
+    body = body.select("file_name", "line_no", _raw_fields().alias("_f"), *(f"_{out}" for out in columns))
+    value = lambda out: field_value(F.get("_f", F.col(f"_{out}").cast("int") - 1), is_csv_file())
+    return body.select("file_name", "line_no", *(value(out).alias(out) for out in columns))
+
+
+def _raw_fields() -> Column:
+    return F.when(is_csv_file(), raw_csv_fields("line")).otherwise(F.split("line", "\t", -1))

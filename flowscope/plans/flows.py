@@ -201,6 +201,16 @@ def label_signals(spark: SparkSession, data_dir: str, out_dir: str | None = None
     return sig
 
 
+PACKET_METRICS = ("fwd_packets", "bwd_packets", "flow_packets_s", "flow_duration", "flow_bytes_s")
+
+
+def label_packet_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean and deviation per label of packet counts and packet rate, next to
+    those of duration and byte rate, over quality-filtered flows."""
+    found = signals.label_signals(quality.quality_filter(flows(spark, data_dir)), PACKET_METRICS)
+    return found.select("label", "count", *(f"{metric}_{stat}" for metric in PACKET_METRICS for stat in ("mean", "std")))
+
+
 def outlier_label_flags(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Labels whose max byte rate is more than 3 deviations above the mean."""
     base = output_dir(spark, "outlier_label_flags", out_dir)
@@ -412,6 +422,14 @@ GROUP BY label
 
 LABEL_SIGNALS_SQL = _SIGNALS
 
+_FINITE_METRIC = "CASE WHEN isfinite(CAST({c} AS DOUBLE)) THEN {c} ELSE 0 END"
+LABEL_PACKET_RATES_SQL = f"""
+SELECT label, count(*) AS count, {", ".join(
+    f"round({fn}({_FINITE_METRIC.format(c=c)}), 3) AS {c}_{stat}" for c in PACKET_METRICS for fn, stat in (("avg", "mean"), ("stddev_pop", "std"))
+)}
+FROM flow_records WHERE {_QUALITY} GROUP BY label
+"""
+
 SIGNALS_WITH_FLAG_SQL = f"""
 SELECT *, CASE WHEN flow_bytes_s_std > 0 AND (flow_bytes_s_max - flow_bytes_s_mean) / flow_bytes_s_std > 3
                THEN 'YES' ELSE 'NO' END AS outlier_flag

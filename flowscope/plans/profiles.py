@@ -4,8 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from flowscope.operators import profile
+from flowscope.operators import features, profile, traffic
 from flowscope.plans.common import flows
+from flowscope.session import work_dir
+from flowscope.sources import tables
 
 
 def feature_profile_by_label(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -68,6 +70,31 @@ def heavy_hitter_ports(spark: SparkSession, data_dir: str) -> DataFrame:
     return profile.heavy_hitter_ports(flows(spark, data_dir))
 
 
+def feature_separation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The cut-off in each feature that best tells malicious from benign flows."""
+    return features.feature_separation(flows(spark, data_dir), work_dir(spark, "feature-separation"))
+
+
+def feature_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Correlation of every pair of features, to find those that repeat another."""
+    return features.feature_correlations(flows(spark, data_dir))
+
+
+def port_flood_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Periods in which a port gets far more flows than is usual for it."""
+    return traffic.port_flood_bursts(flows(spark, data_dir))
+
+
+def traffic_pattern_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How malicious each combination of duration, packet rate and TCP flags is."""
+    return traffic.traffic_patterns(flows(spark, data_dir))
+
+
+def sensor_label_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Flows per sensor and traffic class."""
+    return traffic.sensor_label_mix(flows(spark, data_dir), tables.capture_files(spark, data_dir))
+
+
 # -- reference SQL (DuckDB) ------------------------------------------------------
 
 _VALID = "(label IS NOT NULL AND dst_port IS NOT NULL AND flow_duration IS NOT NULL AND dst_port BETWEEN 0 AND 65535)"
@@ -160,3 +187,50 @@ HEAVY_HITTER_PORTS_SQL = """
 SELECT dst_port, count(*) AS approx_count FROM flow_records WHERE dst_port IS NOT NULL GROUP BY dst_port
 HAVING count(*) >= 0.01 * (SELECT count(*) FROM flow_records)
 """
+
+
+def _separation_part(f: str, dbl: bool) -> str:
+    finite = f"isfinite({f})" if dbl else f"{f} IS NOT NULL"
+    return f"""
+SELECT '{f}' AS feature, max(abs(m - b)) AS separation FROM (
+  SELECT sum(sum(bad)) OVER w / sum(sum(bad)) OVER () AS m, sum(sum(1 - bad)) OVER w / sum(sum(1 - bad)) OVER () AS b
+  FROM (SELECT CAST({f} AS DOUBLE) AS v, CAST(label <> 'BENIGN' AS INTEGER) AS bad FROM flow_records WHERE label IS NOT NULL AND {finite})
+  GROUP BY v WINDOW w AS (ORDER BY v))
+"""
+
+
+#: Only the separation: several cut-offs can reach it.
+FEATURE_SEPARATION_SQL = _build(_separation_part)
+
+PORT_FLOOD_BURSTS_SQL = """
+WITH rows AS (SELECT dst_port, epoch_us(flow_start) // 600000000 AS w, CAST(coalesce(label <> 'BENIGN', false) AS INTEGER) AS bad
+              FROM flow_records WHERE dst_port IS NOT NULL AND flow_start IS NOT NULL),
+     every AS (SELECT dst_port, w FROM (SELECT DISTINCT dst_port FROM rows),
+                      (SELECT unnest(generate_series(min(w), max(w))) AS w FROM rows)),
+     counts AS (SELECT dst_port, w, count(bad) AS c, coalesce(sum(bad), 0) AS bad
+                FROM every LEFT JOIN rows USING (dst_port, w) GROUP BY ALL),
+     flooded AS (SELECT *, w - row_number() OVER (PARTITION BY dst_port ORDER BY w) AS run
+                 FROM (SELECT *, avg(c) OVER p + 3 * stddev_pop(c) OVER p AS usual FROM counts WINDOW p AS (PARTITION BY dst_port))
+                 WHERE c >= 3 AND c > usual)
+SELECT dst_port, make_timestamp(min(w) * 600000000) AS burst_start, make_timestamp((max(w) + 1) * 600000000) AS burst_end,
+       CAST(sum(c) AS BIGINT) AS flows, max(c) AS peak_flows, CAST(sum(bad) AS BIGINT) AS malicious_flows
+FROM flooded GROUP BY dst_port, run
+"""
+
+
+def _band(c: str) -> str:
+    powers = ", ".join(str(10**n) for n in range(19))
+    return f"CASE WHEN isfinite(CAST({c} AS DOUBLE)) THEN coalesce(list_max(list_filter([{powers}], lambda p: p <= {c})), 0) END"
+
+
+TRAFFIC_PATTERN_REPORT_SQL = f"""
+SELECT CAST({_band("flow_duration")} AS BIGINT) AS duration_band, CAST({_band("flow_packets_s")} AS BIGINT) AS packet_rate_band,
+       concat_ws('+', {", ".join(f"CASE WHEN {x}_flag_count > 0 THEN '{x.upper()}' END" for x in traffic.FLAGS)}) AS flags,
+       count(*) AS flows, count_if(label <> 'BENIGN') AS malicious_flows, count_if(label <> 'BENIGN') / count(*) AS malicious_share
+FROM flow_records WHERE label IS NOT NULL GROUP BY 1, 2, 3
+"""
+
+SENSOR_LABEL_MIX_SQL = f"""
+SELECT sensor, {_CANONICAL} AS label_key, count(*) AS flows
+FROM flow_records LEFT JOIN (SELECT DISTINCT file_name, sensor FROM capture_files) ON file_name = capture_file GROUP BY 1, 2
+"""

@@ -14,6 +14,7 @@ from flowscope.plans import clusters as cluster_jobs
 from flowscope.plans import flows as flow_jobs
 from flowscope.plans.common import materialise, out, output_dir
 from flowscope.sources import sinks, tables
+from flowscope.sources.delimited import read_text_lines
 
 FREQ_FORMAT = "%7d %s"
 
@@ -34,13 +35,42 @@ def traffic_report(spark: SparkSession, input_dir: str, output_location: str | N
     base = output_dir(spark, "traffic_report", output_location)
     df = tables.flow_records(spark, input_dir)
     sinks.write_csv_report(explore.table_shape(df), out(base, "shape"))
-    valid = quality.flag_malicious(
-        quality.valid_flows(df).select("label", "dst_port", "flow_duration")
-    ).persist(StorageLevel.MEMORY_AND_DISK)
+    return _report_traffic(quality.valid_flows(df).select("label", "dst_port", "flow_duration"), base)
+
+
+#: Header names of the three columns that the traffic report needs.
+RAW_COLUMNS = {"label": "Label", "dst_port": "Destination Port", "flow_duration": "Flow Duration"}
+
+
+def raw_file_traffic_report(spark: SparkSession, input_path: str, output_location: str | None = None) -> DataFrame:
+    """The traffic report straight from a folder of delivered text files.
+
+    Comma files (``.csv``) and tab files (``.tsv``), also compressed ones, may
+    have their columns in any order and white space around the names. Ports
+    and durations that aren't whole numbers count as missing. Writes the same
+    tables as ``traffic_report``, with the records and columns read as
+    ``shape``; returns the flow summary."""
+    base = output_dir(spark, "raw_file_traffic_report", output_location)
+    raw = read_text_lines(spark, input_path)
+    # one row for each file, written so that its size is known before the join
+    positions = materialise(L.header_positions(raw, RAW_COLUMNS), out(base, "header_positions"))
+    records = L.named_columns(raw, positions, RAW_COLUMNS)
+    numbers = {name: L.whole_number(F.col(name)) for name in ("dst_port", "flow_duration")}
+    records = materialise(records.select("label", *(c.alias(name) for name, c in numbers.items())), out(base, "records"))
+    shape = records.agg(F.count("*").alias("rows"))
+    width = positions.agg(F.coalesce(F.max("_width"), F.lit(0))).first()[0]
+    sinks.write_csv_report(shape.withColumn("columns", F.lit(width)), out(base, "shape"))
+    return _report_traffic(quality.valid_flows(records), base)
+
+
+def _report_traffic(valid: DataFrame, base: str) -> DataFrame:
+    """Write label counts, top ports, the duration summary and the correlation
+    of valid flows (label, dst_port, flow_duration); return the summary."""
+    valid = quality.flag_malicious(valid).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         sinks.write_csv_report(explore.value_counts(valid, "label", "asc"), out(base, "freq_label"))
         sinks.write_csv_report(explore.ranked_top(valid, "dst_port", 20), out(base, "top_ports"))
-        summary = signals.flow_summary(valid)
+        summary = materialise(signals.flow_summary(valid), out(base, "flow_summary_table"))
         sinks.write_csv_report(summary, out(base, "flow_summary"))
         sinks.write_csv_report(signals.label_correlation(valid), out(base, "correlation"))
     finally:

@@ -55,6 +55,13 @@ def work_dir(spark: SparkSession, name: str) -> str:
     return f"{root.rstrip('/')}/flowscope-runs/{name}-{uuid.uuid4().hex[:12]}"
 
 
+def stored(df: DataFrame, path: str) -> DataFrame:
+    """Write ``df`` as a Parquet table at ``path``, where nothing is yet, and
+    return the table. Its size is known to the plans that read it."""
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def cut_lineage(df: DataFrame) -> DataFrame:
     """Materialise ``df`` in the shared checkpoint folder and return it.
 
