@@ -74,14 +74,18 @@ def word_codes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tuple[
 
 def piece_codes(data: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Like ``word_codes``, for pieces that follow each other without gaps."""
-    if len(lengths) == 0:
-        return np.zeros(0, np.int64), np.zeros(0, object)
+    codes, distinct = piece_dictionary(data, lengths)
+    return codes, distinct.to_numpy(zero_copy_only=False)
+
+
+def piece_dictionary(data: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, pa.Array]:
+    """Like ``piece_codes``, with the distinct pieces as an Arrow array."""
     offsets = np.zeros(len(lengths) + 1, np.int64)
     np.cumsum(lengths, out=offsets[1:])
     pieces = pa.Array.from_buffers(
         pa.large_binary(), len(lengths), [None, pa.py_buffer(offsets), pa.py_buffer(np.ascontiguousarray(data))]
     ).dictionary_encode()
-    return pieces.indices.to_numpy().astype(np.int64), pieces.dictionary.to_numpy(zero_copy_only=False)
+    return pieces.indices.to_numpy().astype(np.int64), pieces.dictionary
 
 
 def hashes(values: np.ndarray) -> np.ndarray:
