@@ -24,7 +24,7 @@ from flowscope.session import work_dir
 MAX_LABELLED = 32_000
 MAX_EXAMPLES = 16_000
 #: Examples to a block of the index.
-BLOCK = 64
+BLOCK = 512
 NEIGHBOURS = 15
 #: Least shingle hashes of an example. One that shares all of them with an
 #: earlier example counts as its copy.
@@ -224,14 +224,15 @@ class Index:
 
     def nearest(self, vector: dict[int, float]) -> tuple[np.ndarray, np.ndarray]:
         """The most similar examples and their cosines. Opens the blocks from
-        the highest possible cosine down, until none can hold a nearer one."""
+        the highest possible cosine down, until none can hold a nearer one. Of
+        equally near examples, those in the blocks opened first count."""
         ids, cosines = np.zeros(0, np.int64), np.zeros(0)
         vector = {term: weight for term, weight in vector.items() if term in self.most}
         if not vector:
             return ids, cosines
         bound = np.array(list(vector.values())) @ np.array([self.most[term] for term in vector])
         for block in np.argsort(-bound, kind="stable").tolist():
-            if bound[block] <= 0 or len(ids) == NEIGHBOURS and bound[block] < cosines[-1] - 1e-12:
+            if bound[block] <= 0 or len(ids) == NEIGHBOURS and bound[block] <= cosines[-1] + 1e-12:
                 break
             scores = np.zeros(BLOCK)
             for term, weight in vector.items():
@@ -251,9 +252,10 @@ def _score(batches: Iterator[pa.RecordBatch], index: Index) -> Iterator[pa.Recor
         scores, evidence = np.full(batch.num_rows, index.rest), [[]] * batch.num_rows
         terms, times = batch.column("terms"), batch.column("times")
         for i in np.flatnonzero(pc.list_value_length(terms).to_numpy()).tolist():
-            key = tuple(terms[i].as_py()), tuple(times[i].as_py())
+            vector = _vector(terms[i].as_py(), times[i].as_py(), index.weights)
+            key = tuple(vector.items())
             if key not in known:
-                ids, cosines = index.nearest(_vector(*key, index.weights))
+                ids, cosines = index.nearest(vector)
                 votes = (cosines @ index.toxic[ids] + PRIOR_VOTES * index.rate) / (cosines.sum() + PRIOR_VOTES)
                 known[key] = float(votes), index.ids[ids].tolist()
             scores[i], evidence[i] = known[key]
