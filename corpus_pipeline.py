@@ -14,58 +14,65 @@ from pyspark.sql import functions as F
 
 from flowscope.llm import exact_dedup, jaccard_join, mixing, packing, toxicity
 from flowscope.llm.tables import documents, store
-from flowscope.session import work_dir
+from flowscope.session import temporary_work, work_dir
 from flowscope.sources.tables import read_table
 
 #: Texts that score as high as this are left out.
 TOXIC = 0.5
 
 
-def _numbered(docs: DataFrame) -> DataFrame:
-    """``docs`` with a number for every row in row_id. doc_id can be missing or
-    repeated. The numbers are written, so that they stay as they are however
-    often the rows are read."""
-    if "row_id" in docs.columns:
-        return docs
-    return store(docs.withColumn("row_id", F.monotonically_increasing_id()), work_dir(docs.sparkSession, "numbered-rows"), "rows")
+#: Marks the column that numbers the rows, whatever its name.
+NUMBER = {"flowscope": "row number"}
 
 
-def _by_row(docs: DataFrame) -> DataFrame:
-    return docs.withColumn("doc_id", F.col("row_id"))
+def _numbered(docs: DataFrame) -> tuple[DataFrame, str]:
+    """``docs`` with a column that numbers its rows, and that column's name.
+    doc_id can be missing or repeated. The numbers are written, so that they
+    stay as they are however often the rows are read; later stages keep them."""
+    for field in docs.schema:
+        if field.metadata == NUMBER:
+            return docs, field.name
+    name = "row_number"
+    while name in map(str.lower, docs.columns):
+        name = f"_{name}"
+    numbered = docs.withColumn(name, F.monotonically_increasing_id().alias(name, metadata=NUMBER))
+    return store(numbered, work_dir(docs.sparkSession, "numbered-rows"), "rows"), name
 
 
-def _without(docs: DataFrame, rows: DataFrame) -> DataFrame:
-    gone = rows.select(F.col("doc_id").alias("_gone"))
-    return docs.join(gone, F.col("row_id") == F.col("_gone"), "left_anti")
+def _keep_rows(docs: DataFrame, number: str, leave_out: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Leave out the rows whose numbers ``leave_out`` returns as doc_id. Only
+    those numbers stay on disk."""
+    spark, folder = docs.sparkSession, work_dir(docs.sparkSession, "left-out")
+    with temporary_work(spark):
+        rows = docs.select(F.col(number).alias("doc_id"), "text")
+        gone = store(leave_out(rows).select(F.col("doc_id").alias(f"{number}_gone")), folder, "rows")
+    return docs.join(gone, F.col(number) == F.col(f"{number}_gone"), "left_anti")
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Leave out documents that score as toxic."""
-    docs = _numbered(docs)
-    labels = read_table(spark, data_dir, "labels").select(F.col("doc_id").alias("_id"), "toxic")
-    labels = docs.select("row_id", "doc_id").join(labels, F.col("doc_id") == F.col("_id")).select(F.col("row_id").alias("doc_id"), "toxic")
-    return _without(docs, toxicity.score_toxicity(_by_row(docs), labels).where(F.col("score") >= TOXIC))
+    return toxicity.drop_toxic(docs, read_table(spark, data_dir, "labels"), TOXIC)
 
 
 def drop_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Keep one row of each group of equal texts."""
-    docs = _numbered(docs)
-    return _without(docs, exact_dedup.deduplicate(_by_row(docs)).where("not kept"))
+    return _keep_rows(*_numbered(docs), lambda rows: exact_dedup.deduplicate(rows).where("not kept"))
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Keep one row of each group that shares most five-word shingles."""
-    docs = _numbered(docs)
-    return _without(docs, jaccard_join.link_similar(_by_row(docs), words=5, percent=80).where("doc_id != component_id"))
+    return _keep_rows(*_numbered(docs), lambda rows: jaccard_join.link_similar(rows, words=5, percent=80).where("doc_id != component_id"))
 
 
 def mix(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Repeat and cut documents so that the sources reach their weights. Rows
-    are no longer unique then, so row_id ends here."""
-    docs = _numbered(docs)
-    rows = docs.withColumnsRenamed({"doc_id": "_doc_id", "row_id": "doc_id"})
-    mixed = mixing.take_words(rows, mixing.mix_sources(rows)).withColumnsRenamed({"doc_id": "row_id", "_doc_id": "doc_id"})
-    return mixed.drop("row_id")
+    are no longer unique then, so their numbers end here."""
+    docs, number = _numbered(docs)
+    columns = [name for name in docs.columns if name != number]
+    # the operator sees no other column than its own, so names can't clash
+    rows = docs.select(F.col(number).alias("doc_id"), "text", "source", F.struct(*(F.col(f"`{name}`") for name in columns)).alias("row"))
+    mixed = mixing.take_words(rows, mixing.mix_sources(rows))
+    return mixed.select(*(F.col("text") if name == "text" else F.col(f"row.`{name}`") for name in columns))
 
 
 def pack(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -88,5 +95,6 @@ def run(spark: SparkSession, data_dir: str) -> DataFrame:
     is written before the next one reads it."""
     docs, folder = documents(spark, data_dir), work_dir(spark, "corpus-pipeline")
     for number, (_, stage) in enumerate(STAGES):
-        docs = store(stage(spark, docs, data_dir), folder, f"stage-{number}")
+        with temporary_work(spark):
+            docs = store(stage(spark, docs, data_dir), folder, f"stage-{number}")
     return docs

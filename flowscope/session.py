@@ -8,9 +8,12 @@ setting (a laptop, a test) gets a fresh folder of its own.
 
 from __future__ import annotations
 
+import gc
 import os
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -52,7 +55,30 @@ def checkpoint_root(spark: SparkSession) -> str:
 def work_dir(spark: SparkSession, name: str) -> str:
     """A fresh, unique output folder for one run of the job ``name``."""
     root = checkpoint_root(spark)
-    return f"{root.rstrip('/')}/flowscope-runs/{name}-{uuid.uuid4().hex[:12]}"
+    path = f"{root.rstrip('/')}/flowscope-runs/{name}-{uuid.uuid4().hex[:12]}"
+    if _temporary:
+        _temporary[-1].append(path)
+    return path
+
+
+#: Work folders made inside each open ``temporary_work``.
+_temporary: list[list[str]] = []
+
+
+@contextmanager
+def temporary_work(spark: SparkSession) -> Iterator[None]:
+    """Remove the work folders made in this block at its end. What is to last
+    must be stored in a folder made before it."""
+    _temporary.append([])
+    try:
+        yield
+    finally:
+        for path in _temporary.pop():
+            jpath = spark._jvm.org.apache.hadoop.fs.Path(path)
+            jpath.getFileSystem(spark._jsc.hadoopConfiguration()).delete(jpath, True)
+        # Spark removes shuffle files once nothing refers to their plans
+        gc.collect()
+        spark._jvm.System.gc()
 
 
 def stored(df: DataFrame, path: str) -> DataFrame:
