@@ -79,6 +79,33 @@ def test_pipeline_keeps_one_row_of_each_text(spark):
     assert sorted((r.text, r.doc_id) for r in kept.collect()) == [("again and again", None), ("another text", 1), ("one two three", 1), ("without a number", None)]
 
 
+def test_whole_pipeline(spark, tmp_path):
+    """Toxic texts, copies and near copies go; the rest is packed. Columns may
+    have any names."""
+    draw = random.Random(2)
+    words = ["".join(draw.choices("abcdefgh", k=5)) for _ in range(300)]
+    body = [" ".join(draw.choices(words, k=60)) for _ in range(300)]
+    rows = [(i, text + " zonkish" * (i % 5 == 0), f"s{i % 3}", i * 7, 1, "x", 3) for i, text in enumerate(body)]
+    rows += [(1000, rows[1][1], "s1", 0, 1, "x", 3), (1001, rows[2][1] + " end", "s2", 0, 1, "x", 3), (1002, None, None, 0, 1, "x", 3)]
+    names = "doc_id long, text string, source string, row_id long, row_number int, _words string, _gone int"
+    spark.createDataFrame(rows, names).write.parquet(str(tmp_path / "documents.parquet"))
+    spark.createDataFrame([(i, int(i % 5 == 0)) for i in range(200)], "doc_id long, toxic int").write.parquet(str(tmp_path / "labels.parquet"))
+
+    docs, kept = spark.read.parquet(str(tmp_path / "documents.parquet")), []
+    for number, (_, stage) in enumerate(corpus_pipeline.STAGES[:4]):
+        stage(spark, docs, str(tmp_path)).write.parquet(str(tmp_path / f"stage-{number}"))
+        docs = spark.read.parquet(str(tmp_path / f"stage-{number}"))
+        assert set(docs.columns) >= {x.split()[0] for x in names.split(", ")}
+        kept.append({r.doc_id for r in docs.select("doc_id").collect()})
+    assert kept[0] == {r[0] for r in rows if r[0] % 5 or r[0] == 1000}
+    assert len(kept[1] & {1, 1000}) == 1 and len(kept[1]) == len(kept[0]) - 1
+    assert len(kept[2] & {2, 1001}) == 1 and len(kept[2]) == len(kept[1]) - 1
+    assert all(r.row_id == r.doc_id * 7 for r in docs.where("doc_id < 1000").collect())
+
+    pieces = corpus_pipeline.run(spark, str(tmp_path)).collect()
+    assert {r.doc_id for r in pieces} <= kept[2] and len({r.sequence_id for r in pieces}) > 1
+
+
 def test_passages_that_came_first_stay(docs):
     found = by_id(passages.remove_repeated_passages(docs, window=5))
     seen = {}
