@@ -25,10 +25,11 @@ TOXIC = 0.5
 NUMBER = {"flowscope": "row number"}
 
 
-def _numbered(docs: DataFrame) -> tuple[DataFrame, str]:
+def _numbered(docs: DataFrame, write: bool = True) -> tuple[DataFrame, str]:
     """``docs`` with a column that numbers its rows, and that column's name.
     doc_id can be missing or repeated. The numbers are written, so that they
-    stay as they are however often the rows are read; later stages keep them."""
+    stay as they are however often the rows are read; later stages keep them.
+    Where the caller writes the rows itself, ``write`` saves a copy."""
     for field in docs.schema:
         if field.metadata == NUMBER:
             return docs, field.name
@@ -36,7 +37,7 @@ def _numbered(docs: DataFrame) -> tuple[DataFrame, str]:
     while name in map(str.lower, docs.columns):
         name = f"_{name}"
     numbered = docs.withColumn(name, F.monotonically_increasing_id().alias(name, metadata=NUMBER))
-    return store(numbered, work_dir(docs.sparkSession, "numbered-rows"), "rows"), name
+    return store(numbered, work_dir(docs.sparkSession, "numbered-rows"), "rows") if write else numbered, name
 
 
 def _keep_rows(docs: DataFrame, number: str, leave_out: Callable[[DataFrame], DataFrame]) -> DataFrame:
@@ -50,7 +51,9 @@ def _keep_rows(docs: DataFrame, number: str, leave_out: Callable[[DataFrame], Da
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Leave out documents that score as toxic."""
+    """Leave out documents that score as toxic. Scoring writes all rows, and
+    with them their numbers."""
+    docs, _ = _numbered(docs, write=False)
     return toxicity.drop_toxic(docs, read_table(spark, data_dir, "labels"), TOXIC)
 
 
