@@ -96,6 +96,7 @@ def test_whole_pipeline(spark, tmp_path):
         stage(spark, docs, str(tmp_path)).write.parquet(str(tmp_path / f"stage-{number}"))
         docs = spark.read.parquet(str(tmp_path / f"stage-{number}"))
         assert set(docs.columns) >= {x.split()[0] for x in names.split(", ")}
+        assert len(docs.columns) == 7 + (number < 3)  # one column numbers the rows
         kept.append({r.doc_id for r in docs.select("doc_id").collect()})
     assert kept[0] == {r[0] for r in rows if r[0] % 5 or r[0] == 1000}
     assert len(kept[1] & {1, 1000}) == 1 and len(kept[1]) == len(kept[0]) - 1
