@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from flowscope.llm.tables import components, store
 from flowscope.llm.texts import LOWER, flat, hashes, mix, ranges, release, rolling, slices, word_bounds, word_codes
-from flowscope.session import join_path, work_dir
+from flowscope.session import join_path, temporary_work, work_dir
 
 SETS = "doc_id long, n long, digest long, bucket int, signatures binary, sets binary"
 #: Children of a node of the signature tree.
@@ -26,7 +26,7 @@ SIGNATURE = 4096
 HUBS = 16
 
 
-def link_similar(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
+def link_similar(docs: DataFrame, words: int = 5, percent: int = 80, tile: int = TILE) -> DataFrame:
     """Group documents whose sets of ``words``-word shingles have a Jaccard
     similarity of at least ``percent`` / 100: (doc_id, n_shingles,
     component_id), one row per row of ``docs`` with a doc_id. component_id is
@@ -41,16 +41,20 @@ def link_similar(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFram
        parts that two similar sets must agree in a whole part, whatever the
        others hold. Parts are hashed; equal hashes mark sets worth comparing.
     2. Sets connected by such marks form a block. A block of more than
-       ``TILE`` bytes is dealt into tiles (``_link_tiles``).
+       ``tile`` bytes is dealt into tiles (``_link_tiles``). Larger ones take
+       more memory, and send each text of a large block to fewer tasks.
     3. In each block or tile a signature tree compares the sets exactly
        (``_link``)."""
     folder = work_dir(docs.sparkSession, "similar-documents")
     buckets = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")) * 4
     texts = docs.where("doc_id is not null").select("doc_id", "text")
-    found = store(texts.mapInArrow(lambda batches: _parts(batches, words, percent, buckets), SETS), folder, "sets")
-    sets = found.where("doc_id is not null").select("doc_id", "n", "digest")
-    marks = found.where("doc_id is null").select("bucket", "signatures", "sets")
-    blocks = components(marks.groupBy("bucket").applyInArrow(_marked, "a long, b long"), join_path(folder, "blocks"))
+    with temporary_work(docs.sparkSession):  # the marks are by far the largest table
+        found = texts.mapInArrow(lambda batches: _parts(batches, words, percent, buckets), SETS)
+        found = store(found, work_dir(docs.sparkSession, "similar-marks"), "sets")
+        sets = store(found.where("doc_id is not null").select("doc_id", "n", "digest"), folder, "sets")
+        marks = found.where("doc_id is null").select("bucket", "signatures", "sets")
+        blocks = components(marks.groupBy("bucket").applyInArrow(_marked, "a long, b long"), join_path(folder, "blocks"))
+        del found, marks
     firsts = store(sets.where("n > 0").groupBy("digest").agg(F.min("doc_id").alias("first"), F.min("n").alias("n")), folder, "firsts")
     # most documents are in no block, so the few that are go to the texts
     members = store(firsts.join(blocks, F.col("digest") == F.col("node")).select("first", "digest", "n", F.col("component").alias("block")), folder, "members")
@@ -59,12 +63,12 @@ def link_similar(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFram
         "text", "first", "digest", "n", "block", (F.octet_length("text") + SIGNATURE).cast("long").alias("size"), F.col("digest").alias("component")
     )
     shipped = store(shipped, folder, "texts")
-    # at most one row for each TILE bytes of the corpus
-    large = store(shipped.groupBy("block").agg(F.sum("size").alias("_size")).where(F.col("_size") > TILE).select("block"), folder, "large")
+    # at most one row for each ``tile`` bytes of the corpus
+    large = store(shipped.groupBy("block").agg(F.sum("size").alias("_size")).where(F.col("_size") > tile).select("block"), folder, "large")
     small = shipped.join(F.broadcast(large), "block", "left_anti").withColumn("task", F.pmod(F.xxhash64("block"), F.lit(buckets)))
     linked = _compare(small, words, percent).select("digest", "linked")
     if large.head(1):
-        linked = linked.union(_link_tiles(shipped.join(F.broadcast(large), "block"), words, percent, folder))
+        linked = linked.union(_link_tiles(shipped.join(F.broadcast(large), "block"), words, percent, folder, tile))
     linked = store(linked, folder, "linked").groupBy("digest").agg(F.min("linked").alias("linked"))
     final = firsts.join(linked, "digest", "left").select(F.col("digest").alias("_d"), F.coalesce("linked", "first").alias("component_id"))
     some = sets.where("n > 0").join(final, F.col("digest") == F.col("_d")).select("doc_id", F.col("n").alias("n_shingles"), "component_id")
@@ -77,14 +81,14 @@ def _compare(shipped: DataFrame, words: int, percent: int) -> DataFrame:
     return sent.groupBy("task").applyInArrow(lambda table: _link_blocks(table, words, percent), "digest long, root long, linked long")
 
 
-def _link_tiles(sets: DataFrame, words: int, percent: int, folder: str) -> DataFrame:
+def _link_tiles(sets: DataFrame, words: int, percent: int, folder: str, tile: int) -> DataFrame:
     """Link the sets of large blocks: (digest, linked).
 
     Each tile is first linked within itself and with a few hubs, random sets
     of its block, which joins most copies of a common text. What is still
     apart is then compared tile by tile. Two tiles of one component need no
     comparison, nor do two whose sizes differ too much."""
-    tiled = _tiles(sets, ["block"], join_path(folder, "first-cells"))
+    tiled = _tiles(sets, ["block"], join_path(folder, "first-cells"), tile)
     hubs = store(sets.groupBy("block", F.pmod("digest", F.lit(HUBS)).alias("_turn")).agg(F.min("digest").alias("digest")).select("digest"), folder, "hubs")
     every = store(tiled.select("block", "tile").distinct(), folder, "tiles")
     spread = tiled.join(F.broadcast(hubs), "digest").withColumnRenamed("tile", "_own").join(every, "block").where("tile != _own")
@@ -94,12 +98,13 @@ def _link_tiles(sets: DataFrame, words: int, percent: int, folder: str) -> DataF
     joined = components(near, join_path(folder, "joined")).select(F.col("node").alias("_n"), F.col("component").alias("_c"))
     sets = sets.join(joined, F.col("digest") == F.col("_n"), "left").withColumn("component", F.coalesce("_c", "digest")).drop("_n", "_c")
     sets = store(sets, folder, "apart")
-    wide = store(sets.groupBy("component").agg(F.sum("size").alias("_size")).where(F.col("_size") > TILE).select(F.col("component").alias("wide")), folder, "wide")
+    wide = store(sets.groupBy("component").agg(F.sum("size").alias("_size")).where(F.col("_size") > tile).select(F.col("component").alias("wide")), folder, "wide")
     # components of more than a tile have tiles of their own, the others share some
     tiled = _tiles(
         sets.join(F.broadcast(wide), F.col("component") == F.col("wide"), "left").withColumns({"whole": F.col("wide").isNotNull(), "wide": F.coalesce("wide", F.lit(0))}),
         ["block", "whole", "wide"],
         join_path(folder, "second-cells"),
+        tile,
     )
     tiled = tiled.withColumn("at", F.struct("whole", "wide", "tile"))
     ends = store(tiled.groupBy("block", "at").agg(F.min("n").alias("low"), F.max("n").alias("high")), folder, "ends")
@@ -117,14 +122,14 @@ def _link_tiles(sets: DataFrame, words: int, percent: int, folder: str) -> DataF
     return own.join(own.groupBy("component").agg(F.min("first").alias("linked")), "component").select("digest", "linked")
 
 
-def _tiles(sets: DataFrame, keys: list[str], folder: str) -> DataFrame:
-    """Deal the sets of each group into tiles of about ``TILE`` bytes, in the
+def _tiles(sets: DataFrame, keys: list[str], folder: str, size: int) -> DataFrame:
+    """Deal the sets of each group into tiles of about ``size`` bytes, in the
     order of the sets' sizes. Sets of one size are dealt by their digests."""
     cells = sets.groupBy(*keys, "n").agg(F.sum("size").alias("_cell"))
     before = F.sum("_cell").over(Window.partitionBy(*keys).orderBy("n")) - F.col("_cell")
     cells = store(cells.withColumn("_before", before), folder, "cells")
     share = F.pmod(F.xxhash64("digest"), F.lit(1 << 20)) / (1 << 20)
-    dealt = sets.join(cells, [*keys, "n"]).withColumn("tile", F.floor((F.col("_before") + share * F.col("_cell")) / TILE))
+    dealt = sets.join(cells, [*keys, "n"]).withColumn("tile", F.floor((F.col("_before") + share * F.col("_cell")) / size))
     return dealt.drop("_cell", "_before")
 
 

@@ -144,10 +144,9 @@ def test_suffix_array_sorts():
 
 
 @pytest.mark.parametrize(("words", "percent", "tile"), [(3, 90, None), (5, 80, None), (1, 50, None), (5, 80, 9000), (1, 50, 20_000)])
-def test_similar_documents(docs, monkeypatch, words, percent, tile):
-    if tile:
-        monkeypatch.setattr(jaccard_join, "TILE", tile)  # blocks of more than one tile
-    found = by_id(jaccard_join.link_similar(docs, words, percent))
+def test_similar_documents(docs, words, percent, tile):
+    """Small tiles make blocks of more than one."""
+    found = by_id(jaccard_join.link_similar(docs, words, percent, tile or jaccard_join.TILE))
     sets = []
     for text in texts():
         own = re.findall(r"[^\x20\x09-\x0D]+", re.sub("[A-Z]", lambda m: m[0].lower(), text or ""))
@@ -162,7 +161,6 @@ def test_similar_documents(docs, monkeypatch, words, percent, tile):
 
 
 def test_a_large_group_of_near_copies_is_spread(spark, monkeypatch):
-    monkeypatch.setattr(jaccard_join, "TILE", 100_000)
     held, compare = [], jaccard_join._compare
 
     def count(shipped, *args):
@@ -172,7 +170,7 @@ def test_a_large_group_of_near_copies_is_spread(spark, monkeypatch):
     monkeypatch.setattr(jaccard_join, "_compare", count)
     common = [f"w{i}" for i in range(60)]
     rows = [(i, " ".join([*common[: i % 50 + 5], f"x{i}", *common[i % 50 + 5 :]])) for i in range(400)]
-    found = jaccard_join.link_similar(spark.createDataFrame(rows, "doc_id long, text string"), 5, 80).collect()
+    found = jaccard_join.link_similar(spark.createDataFrame(rows, "doc_id long, text string"), 5, 80, tile=100_000).collect()
     assert len(found) == 400 and {r.component_id for r in found} == {0}
     assert max(held) < 100
 
