@@ -21,6 +21,8 @@ from flowscope.sources.tables import read_table
 TOXIC = 0.5
 
 
+#: Bytes of text in a tile of near copies. Five-word shingles make large blocks.
+TILE = 12 << 20
 #: Marks the column that numbers the rows, whatever its name.
 NUMBER = {"flowscope": "row number"}
 
@@ -64,7 +66,7 @@ def drop_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFram
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Keep one row of each group that shares most five-word shingles."""
-    return _keep_rows(*_numbered(docs), lambda rows: jaccard_join.link_similar(rows, words=5, percent=80).where("doc_id != component_id"))
+    return _keep_rows(*_numbered(docs), lambda rows: jaccard_join.link_similar(rows, words=5, percent=80, tile=TILE).where("doc_id != component_id"))
 
 
 def mix(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
