@@ -3,7 +3,6 @@ counted exactly in buckets."""
 
 from __future__ import annotations
 
-import hashlib
 from collections.abc import Iterator
 
 import numpy as np
@@ -13,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from flowscope.llm.tables import store
-from flowscope.llm.texts import flat, hashes, mix, ranges, release, rolling, slices, sliding_min, word_bounds, word_codes
+from flowscope.llm.texts import flat, hashes, mix, range_hashes, ranges, release, rolling, settled_heads, slices, sliding_min, word_bounds, word_codes
 from flowscope.session import work_dir
 
 #: Words of a minimiser.
@@ -21,8 +20,8 @@ MINIMISER = 3
 #: Buckets for each shuffle partition of the session.
 BUCKETS_PER_PARTITION = 8
 
-PACKED = "bucket int, strings binary, docs binary, starts binary, windows binary"
-SPANS = "doc_id long, start int, length int"
+PACKED = "bucket int, strings binary, docs binary, starts binary, windows binary, digests binary"
+SPANS = "doc_id long, start int, length int, digest long"
 
 
 def remove_repeated_passages(docs: DataFrame, window: int = 13) -> DataFrame:
@@ -34,7 +33,8 @@ def remove_repeated_passages(docs: DataFrame, window: int = 13) -> DataFrame:
     judged on the input, not on what is left. A null or empty text, and one of
     fewer words than a window, loses nothing. Rows without a doc_id are
     ignored; of rows that repeat a doc_id none counts as earlier than the
-    others. Other columns are ignored.
+    others, and each loses only its own repeated runs. Other columns are
+    ignored.
 
     Consecutive windows that share their minimiser, the least hash of a few
     consecutive words, travel as one string to the minimiser's bucket. Equal
@@ -47,7 +47,7 @@ def remove_repeated_passages(docs: DataFrame, window: int = 13) -> DataFrame:
     packed = texts.mapInArrow(lambda batches: _super_strings(batches, window, buckets), PACKED)
     spans = packed.groupBy("bucket").applyInArrow(lambda table: _repeated(table, window), SPANS)
     spans = store(spans, work_dir(spark, "repeated-passages"), "spans")
-    spans = spans.groupBy(F.col("doc_id").alias("_doc")).agg(F.collect_list(F.struct("start", "length")).alias("spans"))
+    spans = spans.groupBy(F.col("doc_id").alias("_doc")).agg(F.collect_list(F.struct("start", "length", "digest")).alias("spans"))
     joined = texts.join(spans, F.col("doc_id") == F.col("_doc"), "left").select("doc_id", "text", "spans")
     return joined.mapInArrow(_without, "doc_id long, n_words long, n_removed long, kept string")
 
@@ -69,6 +69,8 @@ def _super_strings(batches: Iterator[pa.RecordBatch], window: int, buckets: int)
         new = np.ones(count, bool)
         new[1:] = (least[1:] != least[:-1]) | (doc[1:count] != doc[: count - 1]) | ~whole[:-1]
         begin = np.flatnonzero(new & whole)
+        if not len(begin):
+            continue
         run = np.diff(np.append(np.flatnonzero(new | ~whole), count))[(new & whole)[new | ~whole]]
         raw = data.tobytes()
         strings = [raw[a:b] for a, b in zip(starts[begin].tolist(), ends[begin + run + window - 2].tolist())]
@@ -77,6 +79,11 @@ def _super_strings(batches: Iterator[pa.RecordBatch], window: int, buckets: int)
         sender = np.fromiter((seen.setdefault(s, i) for i, s in enumerate(strings)), np.int64, len(strings))
         own = names[doc[begin]]
         settled = own > own[sender]
+        heads = settled_heads(settled, begin, run)
+        own, begin, settled, run = own[heads], begin[heads], settled[heads], np.add.reduceat(run, heads)
+        first_byte = starts[begin[settled]]
+        digest = np.zeros(len(begin), np.int64)
+        digest[settled] = range_hashes(data, first_byte, ends[(begin + run)[settled] + window - 2] - first_byte)
         at = begin - first[doc[begin]]
         bucket = np.where(settled, mix(own.astype(np.uint64)), mix(least[begin])) % np.uint64(buckets)
         chosen = np.argsort(bucket, kind="stable")
@@ -84,20 +91,20 @@ def _super_strings(batches: Iterator[pa.RecordBatch], window: int, buckets: int)
         rows = []
         for part in np.split(chosen, edges[1:]):
             sent = part[~settled[part]]
-            text = packer.compress(b"\n".join([strings[i] for i in sent.tolist()]))
+            text = packer.compress(b"\n".join([strings[i] for i in heads[sent].tolist()]))
             # settled runs carry their words as a negative number
             size = np.where(settled[part], -(run[part] + window - 1), run[part])
-            rows.append((int(bucket[part[0]]), text, *(packer.compress(x.tobytes()) for x in (own[part], at[part], size))))
-        yield pa.RecordBatch.from_arrays([pa.array(x, t) for x, t in zip(zip(*rows), [pa.int32(), *[pa.binary()] * 4])], names=[x.split()[0] for x in PACKED.split(", ")])
+            rows.append((int(bucket[part[0]]), text, *(packer.compress(x.tobytes()) for x in (own[part], at[part], size, digest[part[settled[part]]]))))
+        yield pa.RecordBatch.from_arrays([pa.array(x, t) for x, t in zip(zip(*rows), [pa.int32(), *[pa.binary()] * 5])], names=[x.split()[0] for x in PACKED.split(", ")])
 
 
 def _repeated(table: pa.Table, window: int) -> pa.Table:
     """The words to remove because of the windows of one bucket."""
     release()
     read = zstandard.ZstdDecompressor().decompress
-    own, at, run = (np.concatenate([np.frombuffer(read(x.as_py()), np.int64) for x in table[name]]) for name in ("docs", "starts", "windows"))
+    own, at, run, digest = (np.concatenate([np.frombuffer(read(x.as_py()), np.int64) for x in table[name]]) for name in ("docs", "starts", "windows", "digests"))
     done = run < 0
-    found = [(own[done], at[done], -run[done])]
+    found = [(own[done], at[done], -run[done], digest)]
     own, at, run = own[~done], at[~done], run[~done]
     if len(own):
         data = np.frombuffer(b"\n".join(read(x.as_py()) for x in table["strings"] if x.as_py()), np.uint8)
@@ -123,9 +130,11 @@ def _repeated(table: pa.Table, window: int) -> pa.Table:
         end[:-1] &= ~(hit[1:] & (string[1:] == string[:-1]))
         a, b = np.flatnonzero(begin), np.flatnonzero(end)
         offset = (np.cumsum(run) - run)[string[a]]
-        found.append((own[string[a]], at[string[a]] + a - offset, b - a + window))
-    own, at, size = (np.concatenate(x) for x in zip(*found))
-    return pa.table({"doc_id": pa.array(own), "start": pa.array(at.astype(np.int32)), "length": pa.array(size.astype(np.int32))})
+        first_byte = starts[position[a]]
+        digest = range_hashes(data, first_byte, ends[position[b] + window - 1] - first_byte)
+        found.append((own[string[a]], at[string[a]] + a - offset, b - a + window, digest))
+    own, at, size, digest = (np.concatenate(x) for x in zip(*found))
+    return pa.table({"doc_id": pa.array(own), "start": pa.array(at.astype(np.int32)), "length": pa.array(size.astype(np.int32)), "digest": pa.array(digest)})
 
 
 def _without(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -135,7 +144,13 @@ def _without(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         starts, ends, first = word_bounds(data, bounds)
         spans = batch.column("spans")
         doc = np.repeat(np.arange(len(spans)), spans.value_lengths().fill_null(0).to_numpy())
-        start, size = (spans.flatten().field(name).to_numpy().astype(np.int64) for name in ("start", "length"))
+        start, size, digest = (spans.flatten().field(name).to_numpy().astype(np.int64) for name in ("start", "length", "digest"))
+        # another text with the same doc_id can have other words there
+        own = first[doc] + start + size <= first[doc + 1]
+        doc, start, size, digest = doc[own], start[own], size[own], digest[own]
+        first_byte = starts[first[doc] + start]
+        own = range_hashes(data, first_byte, ends[first[doc] + start + size - 1] - first_byte) == digest
+        doc, start, size = doc[own], start[own], size[own]
         change = np.zeros(len(starts) + 1, np.int64)
         np.add.at(change, first[doc] + start, 1)
         np.add.at(change, first[doc] + start + size, -1)

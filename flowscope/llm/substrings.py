@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from flowscope.llm.tables import store
-from flowscope.llm.texts import flat, mix, ranges, release, slices, sliding_min
+from flowscope.llm.texts import flat, mix, range_hashes, ranges, release, settled_heads, slices, sliding_min
 from flowscope.session import work_dir
 
 #: Bytes of an anchor.
@@ -25,8 +25,8 @@ BUCKETS_PER_PARTITION = 8
 #: Ends each string of a shard; no UTF-8 text has this byte.
 END = 0xFF
 
-PACKED = "bucket int, strings binary, docs binary, starts binary, sizes binary, anchors binary"
-SPANS = "doc_id long, start long, length long"
+PACKED = "bucket int, strings binary, docs binary, starts binary, sizes binary, anchors binary, digests binary"
+SPANS = "doc_id long, start long, length long, digest long"
 
 
 def remove_repeated_substrings(docs: DataFrame, window: int = 50) -> DataFrame:
@@ -37,8 +37,8 @@ def remove_repeated_substrings(docs: DataFrame, window: int = 50) -> DataFrame:
 
     Strings overlap, never cross documents, and are judged on the input, not
     on what is left. A null text is empty. Rows without a doc_id are ignored;
-    rows that repeat one don't count as earlier than each other. Other columns
-    are ignored.
+    rows that repeat one don't count as earlier than each other, and each loses
+    only its own repeated strings. Other columns are ignored.
 
     Neighbouring windows with the same anchor, the least hash of a few
     consecutive bytes, travel as one string to the anchor's shard, so equal
@@ -51,7 +51,7 @@ def remove_repeated_substrings(docs: DataFrame, window: int = 50) -> DataFrame:
     packed = texts.mapInArrow(lambda batches: _anchored(batches, window, buckets), PACKED)
     spans = packed.groupBy("bucket").applyInArrow(lambda table: _repeated(table, window), SPANS)
     spans = store(spans, work_dir(spark, "repeated-substrings"), "spans")
-    spans = spans.groupBy(F.col("doc_id").alias("_doc")).agg(F.collect_list(F.struct("start", "length")).alias("spans"))
+    spans = spans.groupBy(F.col("doc_id").alias("_doc")).agg(F.collect_list(F.struct("start", "length", "digest")).alias("spans"))
     joined = texts.join(spans, F.col("doc_id") == F.col("_doc"), "left").select("doc_id", "text", "spans")
     return joined.mapInArrow(_without, "doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string")
 
@@ -84,14 +84,18 @@ def _anchored(batches: Iterator[pa.RecordBatch], window: int, buckets: int) -> I
         seen: dict[bytes, int] = {}
         own = names[doc[begin]]
         settled = own > own[np.fromiter((seen.setdefault(s, i) for i, s in enumerate(strings)), np.int64, len(strings))]
+        heads = settled_heads(settled, begin, run)
+        own, begin, settled, size = own[heads], begin[heads], settled[heads], np.add.reduceat(run, heads) + window - 1
+        digest = np.zeros(len(begin), np.int64)
+        digest[settled] = range_hashes(data, begin[settled], size[settled])
         bucket = np.where(settled, mix(own.astype(np.uint64)), mix(value[least[begin]])) % np.uint64(buckets)
         order = np.argsort(bucket, kind="stable")
         rows = []
         for part in np.split(order, np.flatnonzero(np.diff(bucket[order])) + 1):
-            text = packer.compress(b"".join([strings[i] for i in part[~settled[part]].tolist()]))
-            fields = own[part], begin[part] - bounds[doc[begin[part]]], np.where(settled[part], -size[part], size[part]), least[begin[part]] - begin[part]
+            text = packer.compress(b"".join([strings[i] for i in heads[part[~settled[part]]].tolist()]))
+            fields = own[part], begin[part] - bounds[doc[begin[part]]], np.where(settled[part], -size[part], size[part]), least[begin[part]] - begin[part], digest[part[settled[part]]]
             rows.append((int(bucket[part[0]]), text, *(packer.compress(x.astype(np.int64).tobytes()) for x in fields)))
-        arrays = [pa.array(x, t) for x, t in zip(zip(*rows), [pa.int32(), *[pa.binary()] * 5])]
+        arrays = [pa.array(x, t) for x, t in zip(zip(*rows), [pa.int32(), *[pa.binary()] * 6])]
         yield pa.RecordBatch.from_arrays(arrays, names=[x.split()[0] for x in PACKED.split(", ")])
 
 
@@ -116,9 +120,9 @@ def _repeated(table: pa.Table, window: int) -> pa.Table:
     """The bytes to remove because of the windows of one shard."""
     release()
     read = zstandard.ZstdDecompressor().decompress
-    own, at, size, anchor = (np.concatenate([np.frombuffer(read(x.as_py()), np.int64) for x in table[n]]) for n in ("docs", "starts", "sizes", "anchors"))
+    own, at, size, anchor, digest = (np.concatenate([np.frombuffer(read(x.as_py()), np.int64) for x in table[n]]) for n in ("docs", "starts", "sizes", "anchors", "digests"))
     done = size < 0
-    found = [(own[done], at[done], -size[done])]
+    found = [(own[done], at[done], -size[done], digest)]
     own, at, size, anchor = own[~done], at[~done], size[~done], anchor[~done]
     data = np.frombuffer(b"".join(read(x.as_py()) for x in table["strings"]), np.uint8)
     begin = np.cumsum(size) - size
@@ -152,8 +156,9 @@ def _repeated(table: pa.Table, window: int) -> pa.Table:
         a = np.flatnonzero(hit & ~np.append(False, hit[:-1] & same))
         b = np.flatnonzero(hit & ~np.append(hit[1:] & same, False))
         offset = a - (np.cumsum(run) - run)[row[a]]
-        found.append((own[chosen][row[a]], at[chosen][row[a]] + offset, b - a + window))
-    return pa.table({name: pa.array(np.concatenate(x)) for name, x in zip(("doc_id", "start", "length"), zip(*found))})
+        digest = range_hashes(data, begin[chosen][row[a]] + offset, b - a + window)
+        found.append((own[chosen][row[a]], at[chosen][row[a]] + offset, b - a + window, digest))
+    return pa.table({name: pa.array(np.concatenate(x)) for name, x in zip(("doc_id", "start", "length", "digest"), zip(*found))})
 
 
 def _earliest(shard: np.ndarray, owner: np.ndarray, window: int) -> np.ndarray:
@@ -270,7 +275,12 @@ def _without(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         data, bounds = flat(batch.column("text"))
         spans = batch.column("spans")
         doc = np.repeat(np.arange(len(spans)), spans.value_lengths().fill_null(0).to_numpy())
-        start, size = (spans.flatten().field(name).to_numpy() for name in ("start", "length"))
+        start, size, digest = (spans.flatten().field(name).to_numpy() for name in ("start", "length", "digest"))
+        # another text with the same doc_id can have other bytes there
+        own = bounds[doc] + start + size <= bounds[doc + 1]
+        doc, start, size, digest = doc[own], start[own], size[own], digest[own]
+        own = range_hashes(data, bounds[doc] + start, size) == digest
+        doc, start, size = doc[own], start[own], size[own]
         change = np.zeros(len(data) + 1, np.int32)
         np.add.at(change, bounds[doc] + start, 1)
         np.add.at(change, bounds[doc] + start + size, -1)

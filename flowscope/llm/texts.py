@@ -122,6 +122,26 @@ def sliding_min(values: np.ndarray, width: int) -> np.ndarray:
     return out
 
 
+def range_hashes(data: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """A 64-bit hash of each of the given ranges of bytes, none of them empty."""
+    power = np.multiply.accumulate(np.full(lengths.max(initial=0), 0x9E3779B97F4A7C15, np.uint64))
+    out = np.zeros(len(starts), np.uint64)
+    edges = np.flatnonzero(np.diff(np.cumsum(lengths) >> 20, prepend=-1, append=-1))
+    for part in map(slice, edges[:-1], edges[1:]):  # about a megabyte at a time
+        size = lengths[part]
+        values = data[ranges(starts[part], size)].astype(np.uint64) + np.uint64(1)
+        out[part] = np.add.reduceat(values * power[ranges(np.zeros_like(size), size)], np.cumsum(size) - size)
+    return mix(out).view(np.int64)
+
+
+def settled_heads(settled: np.ndarray, begin: np.ndarray, run: np.ndarray) -> np.ndarray:
+    """Which runs to keep so that settled ones that continue each other count
+    as one run, which starts where the first of them does."""
+    follows = np.zeros(len(run), bool)
+    follows[1:] = settled[1:] & settled[:-1] & (begin[1:] == (begin + run)[:-1])
+    return np.flatnonzero(~follows)
+
+
 def ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     """All positions of the given ranges, one range after another."""
     before = np.cumsum(lengths) - lengths

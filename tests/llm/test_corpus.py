@@ -135,6 +135,27 @@ def test_substrings_that_came_first_stay(docs):
         assert row.kept_sha256 == hashlib.sha256(kept).hexdigest()
 
 
+def test_only_the_text_with_a_repeated_run_is_cut(spark):
+    """Texts of different length under one doc_id."""
+    draw = random.Random(9)
+    words = ["".join(draw.choices("abcdefgh", k=6)) for _ in range(900)]
+    text = lambda a, b: " ".join(words[a:b])
+    rows = [(1, text(0, 40)), (2, f"{text(100, 110)} {text(0, 40)}"), (2, text(200, 280)), (2, text(110, 113)), (2, f"{text(300, 330)} {text(0, 20)}"), (3, text(400, 480)), (3, text(200, 230)), (3, text(400, 480)), (4, "")]
+    gone = [0, 40, 0, 0, 20, 0, 30, 0, 0]
+    for partitions in (1, 3):
+        table = spark.createDataFrame(rows, "doc_id long, text string").repartition(partitions)
+        found = passages.remove_repeated_passages(table)
+        assert sorted((r.doc_id, r.n_words, r.n_removed) for r in found.collect()) == sorted((i, len(t.split()), n) for (i, t), n in zip(rows, gone))
+        found = substrings.remove_repeated_substrings(table)
+        spans = [(i, len(t), 0 if n == 0 else len(" ".join(t.split()[-n:])), int(n > 0)) for (i, t), n in zip(rows, gone)]
+        assert sorted((r.doc_id, r.n_bytes, r.n_removed, r.n_spans) for r in found.collect()) == sorted(spans)
+
+
+def test_many_texts_shorter_than_a_window(spark):
+    table = spark.createDataFrame([(i, "only three words") for i in range(40)], "doc_id long, text string").coalesce(1)
+    assert {(r.n_words, r.n_removed) for r in passages.remove_repeated_passages(table).collect()} == {(3, 0)}
+
+
 def test_suffix_array_sorts():
     draw = np.random.default_rng(3)
     for size, letters in ((1, 1), (2, 2), (60, 1), (300, 2), (300, 9)):
