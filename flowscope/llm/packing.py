@@ -3,6 +3,7 @@ sources stays constant."""
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Iterator
 
 import numpy as np
@@ -18,8 +19,8 @@ from flowscope.session import work_dir
 
 #: Sequences that one task fills in a row.
 SEGMENT_SEQUENCES = 512
-#: A source waits until so many tokens are due to it, so that documents aren't
-#: cut into shreds.
+#: A source waits until so many tokens are due to it, and gives no segment fewer
+#: unless it has no more, so that documents aren't cut into shreds.
 LEAST_PIECE = 256
 
 ENCODED = "part int, source string, before long, n long, doc_id long, ids binary"
@@ -39,7 +40,9 @@ def pack(docs: DataFrame, tokenizer: str, length: int = 4096) -> DataFrame:
     next. The queues are cut into proportional segments that tasks fill side
     by side. Each segment starts where the last one ends in every queue, so
     rounding never adds up, and a source with most of the rows is spread over
-    all tasks. Only a segment's last sequence can be shorter.
+    all tasks. A source too small to give every segment a fair piece is dealt
+    in whole pieces to some of them. Only a segment's last sequence can be
+    shorter.
 
     A null or empty text has the end id only; a null source is a source of its
     own; rows with a null or repeated doc_id are packed like others."""
@@ -74,16 +77,19 @@ def pack(docs: DataFrame, tokenizer: str, length: int = 4096) -> DataFrame:
         for batch in batches:
             columns = {name: batch.column(name) for name in batch.schema.names}
             at, n, total = (columns[x].to_numpy() for x in ("at", "n", "total"))
-            whole, rest = total // segments, total % segments
-            bound = lambda g, i: g * int(whole[i]) + g * int(rest[i]) // segments
+            shares = np.clip(total // LEAST_PIECE, 1, segments)
+            whole, rest = total // shares, total % shares
+            bound = lambda g, i: g * int(whole[i]) + g * int(rest[i]) // int(shares[i])
+            # small sources don't all begin with the same segment
+            shift = [zlib.crc32((x or "").encode()) % segments if n < segments else 0 for x, n in zip(columns["source"].to_pylist(), shares)]
             rows: list[tuple[int, int, int, int]] = []
             for i in range(len(at)):
-                start, end, g = int(at[i]), int(at[i] + n[i]), int(at[i]) * segments // int(total[i])
+                start, end, g = int(at[i]), int(at[i] + n[i]), int(at[i]) * int(shares[i]) // int(total[i])
                 while start < end:
                     while bound(g + 1, i) <= start:
                         g += 1
                     stop = min(end, bound(g + 1, i))
-                    rows.append((g, i, start, stop - start))
+                    rows.append(((g * segments // int(shares[i]) + shift[i]) % segments, i, start, stop - start))
                     start = stop
             if not rows:
                 continue

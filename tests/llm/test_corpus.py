@@ -233,6 +233,25 @@ def test_packed_pieces_cover_every_document_once(docs):
     assert sorted(filled.values())[1:] == [64] * (len(filled) - 1)
 
 
+def test_sequences_keep_the_mixture_and_small_sources_stay_whole(spark, monkeypatch):
+    monkeypatch.setattr(packing, "SEGMENT_SEQUENCES", 4)
+    draw = random.Random(11)
+    words = ["".join(draw.choices("abcdefgh", k=4)) for _ in range(300)]
+    rows = [(i, " ".join(draw.choices(words, k=200)), "large" if i % 4 else "middle") for i in range(400)]
+    rows += [(1000 + i, "a short text", f"small {i % 5}") for i in range(20)]
+    table = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    pieces = packing.pack(table, tokenizer("word_bpe_49k.json"), length=4096).collect()
+    assert len({r.sequence_id >> 20 for r in pieces}) > 5
+    assert all(r.length == r.doc_tokens for r in pieces if r.doc_id >= 1000)
+    source, filled = {i: s for i, _, s in rows}, {}
+    for r in pieces:
+        filled.setdefault(r.sequence_id, Counter())[source[r.doc_id]] += r.length
+    everything = sum(filled.values(), Counter())
+    target = everything["middle"] / everything.total()
+    full = [x for x in filled.values() if x.total() == 4096]
+    assert len(full) > 15 and all(abs(x["middle"] / 4096 - target) < 2 * packing.LEAST_PIECE / 4096 for x in full)
+
+
 def test_toxic_words_are_learnt(spark):
     draw = random.Random(4)
     plain = ["".join(draw.choices("abcdefgh", k=5)) for _ in range(200)]
