@@ -12,13 +12,16 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from flowscope.session import cut_lineage
+from flowscope.operators.graph import components
+from flowscope.session import join_path, stored, work_dir
 
 LEFT = "left_entity"
 RIGHT = "right_entity"
 
 # Number of salt buckets used to spread a hot join key over many tasks.
 DEFAULT_SALTS = 16
+# Most frequent entities that are joined where their rows are.
+HOT_ENTITIES = 1000
 # Longest decimal text of a 64-bit integer, sign included.
 MAX_LONG_DIGITS = 20
 
@@ -45,11 +48,15 @@ def significant_entities(edges: DataFrame, min_count: int = 3) -> DataFrame:
 def threshold_edges(edges: DataFrame, min_count: int = 3) -> DataFrame:
     """Edges whose left entity is significant, matched exactly (a semi join).
 
-    A hot entity is split across tasks by adaptive skew-join handling; the key
-    side holds one row per significant entity.
+    The edges of the ``HOT_ENTITIES`` most frequent entities stay in the tasks
+    that read them, since a list of so few keys can be sent to all. Each other
+    entity has less than a thousandth of the edges, so these can be shuffled
+    without one task getting too many.
     """
-    keys = significant_entities(edges, min_count).select(LEFT)
-    return edges.join(keys, LEFT, "left_semi")
+    keys = significant_entities(edges, min_count)
+    hot = F.broadcast(keys.orderBy(F.desc("count"), LEFT).limit(HOT_ENTITIES).select(LEFT))
+    rest = edges.join(hot, LEFT, "left_anti").join(keys.select(LEFT), LEFT, "left_semi")
+    return edges.join(hot, LEFT, "left_semi").unionByName(rest)
 
 
 def _digit_substrings(line: Column, max_len: int) -> Column:
@@ -274,13 +281,13 @@ def cluster_outcomes(
 ) -> DataFrame:
     """Per left entity with at least ``min_count`` edges: count, mean and
     exact median of the values reached by the label join of its edges with
-    flows.
+    flows. An entity that reaches no value has count 0 and no mean or median.
 
     Statistics are computed once per distinct edge signature on the weighted
     pairs (never on the expanded join) and joined back to the entities."""
     sigs = edge_signatures(edges, min_count)
     per_sig = _summarise(_signature_values(sigs, flows, on, value, salts), "_sig", "_value", "_n", dense=True)
-    return sigs.join(per_sig, "_sig").select(LEFT, "count", "mean", "median")
+    return sigs.join(per_sig, "_sig", "left").select(LEFT, F.coalesce("count", F.lit(0)).alias("count"), "mean", "median")
 
 
 def own_outcomes(
@@ -299,21 +306,18 @@ def overlap_components(thresholded: DataFrame) -> DataFrame:
 
     Returns one row per node: side ('duration' or 'label'), node text, and
     component, the smallest label text (binary order) in the node's
-    component. Minimum-label propagation alternates between the two sides
-    over the distinct edges; each iteration is two joins and two
-    aggregations, checkpointed, until no label's component changes.
+    component. Each duration links its labels to the smallest of them, and
+    the components of these few links are found in a logarithmic number of
+    passes; a duration belongs where its smallest label does.
     """
-    pairs = cut_lineage(thresholded.select(LEFT, RIGHT).distinct())
-    comp = cut_lineage(pairs.select(RIGHT).distinct().withColumn("component", F.col(RIGHT)))
-    while True:
-        left = pairs.join(comp, RIGHT).groupBy(LEFT).agg(F.min("component").alias("component"))
-        new = pairs.join(left, LEFT).groupBy(RIGHT).agg(F.min("component").alias("component"))
-        new = cut_lineage(new)
-        changed = new.alias("a").join(comp.alias("b"), RIGHT).filter(F.col("a.component") != F.col("b.component"))
-        comp = new
-        if changed.isEmpty():
-            break
-    left = pairs.join(comp, RIGHT).groupBy(LEFT).agg(F.min("component").alias("component"))
-    return left.select(
+    folder = work_dir(thresholded.sparkSession, "overlap-components")
+    pairs = stored(thresholded.select(LEFT, RIGHT).distinct(), join_path(folder, "pairs"))
+    least = pairs.groupBy(LEFT).agg(F.min(RIGHT).alias("_least"))
+    links = pairs.join(least, LEFT).select(F.col(RIGHT).alias("a"), F.col("_least").alias("b"))
+    found = components(links, join_path(folder, "links")).withColumnRenamed("node", RIGHT)
+    labels = pairs.select(RIGHT).distinct().join(found, RIGHT, "left")
+    labels = stored(labels.select(RIGHT, F.coalesce("component", RIGHT).alias("component")), join_path(folder, "labels"))
+    durations = least.join(labels, F.col("_least") == F.col(RIGHT))
+    return durations.select(
         F.lit("duration").alias("side"), F.col(LEFT).cast("string").alias("node"), "component"
-    ).unionByName(comp.select(F.lit("label").alias("side"), F.col(RIGHT).alias("node"), "component"))
+    ).unionByName(labels.select(F.lit("label").alias("side"), F.col(RIGHT).alias("node"), "component"))

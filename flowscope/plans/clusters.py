@@ -219,9 +219,10 @@ SELECT label FROM ({_TOP.format(src=_THRESHOLDED)}) EXCEPT SELECT label FROM ({_
 JOIN_OUTCOMES_SQL = f"SELECT flow_duration, fwd_bytes, count(*) AS pairs FROM ({_PAIRS}) GROUP BY 1, 2"
 
 CLUSTER_OUTCOMES_SQL = f"""
-SELECT flow_duration, count(*) AS count, avg(fwd_bytes) AS mean,
-       CAST(quantile_cont(fwd_bytes, 0.5) AS DOUBLE) AS median
-FROM ({_PAIRS}) GROUP BY flow_duration
+SELECT e.flow_duration, count(r.fwd_bytes) AS count, avg(r.fwd_bytes) AS mean,
+       CAST(quantile_cont(r.fwd_bytes, 0.5) AS DOUBLE) AS median
+FROM ({_THRESHOLDED}) e LEFT JOIN flow_records r ON r.label = e.label AND r.fwd_bytes IS NOT NULL
+GROUP BY e.flow_duration
 """
 
 OWN_CLUSTER_OUTCOMES_SQL = f"""

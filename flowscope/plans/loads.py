@@ -4,15 +4,14 @@ loading capture files one at a time so that a stopped run resumes cleanly."""
 from __future__ import annotations
 
 import hashlib
-from datetime import date, datetime, timedelta, timezone
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from flowscope.functions import utc_day
-from flowscope.plans.common import flows, out, output_dir
+from flowscope.plans.common import flows, materialise, out, output_dir
 from flowscope.session import path_exists
 from flowscope.sources import sinks, tables
+from flowscope.sources.versions import current_version, new_version, publish
 
 MERGED_COLUMNS = ["flow_id", "ingested_at", "capture_file", "dst_port", "flow_duration", "label", "deliveries"]
 
@@ -70,42 +69,42 @@ def merge_step(
     return new_table, new_ledger
 
 
+def merge_into(spark: SparkSession, batch: DataFrame, target: str) -> DataFrame:
+    """Upsert ``batch`` into the table at ``target`` and return the merged table.
+
+    Existing flow_ids are updated and new ones inserted (see ``merge_step``).
+    The merged rows and the delivery ledger form a new version of the table,
+    which becomes the current one when both are complete. Nothing need be
+    there before."""
+    current, version = current_version(spark, target), new_version(target)
+    table = spark.read.parquet(out(current, "flows")) if current else None
+    ledger = spark.read.parquet(out(current, "deliveries")) if current else None
+    new_table, new_ledger = merge_step(table, ledger, batch)
+    sinks.write_table(new_ledger, out(version, "deliveries"))
+    merged = materialise(new_table, out(version, "flows"))
+    publish(spark, target, version)
+    return merged
+
+
 def merge_batches(spark: SparkSession, batches: list[DataFrame], target: str) -> DataFrame:
-    """Upsert each batch in turn into the table at ``target``.
-
-    Every merge writes a new version folder (``v00001``, ...) holding the
-    merged rows and the delivery ledger; existing flow_ids are updated and new
-    ones inserted (see ``merge_step``). Returns the merged table of the last
-    version."""
-    table = ledger = None
-    for k, batch in enumerate(batches, start=1):
-        version = out(target, f"v{k:05d}")
-        new_table, new_ledger = merge_step(table, ledger, batch)
-        sinks.write_table(new_ledger, out(version, "deliveries"))
-        sinks.write_table(new_table, out(version, "flows"))
-        ledger = spark.read.parquet(out(version, "deliveries"))
-        table = spark.read.parquet(out(version, "flows"))
-    if table is None:
+    """Upsert each batch in turn into the table at ``target``; returns the
+    merged table after the last one."""
+    if not batches:
         raise ValueError("nothing to merge")
+    for batch in batches:
+        table = merge_into(spark, batch, target)
     return table
 
 
-def _ingested_on(day: date) -> Column:
-    """Rows ingested on the UTC ``day``, as a range on the raw timestamp so the
-    predicate reaches the Parquet scan and skips row groups of other days."""
-    start = datetime(day.year, day.month, day.day, tzinfo=timezone.utc)
-    return (F.col("ingested_at") >= F.lit(start)) & (F.col("ingested_at") < F.lit(start + timedelta(days=1)))
-
-
 def merge_flow_records(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Merge the flow table day by day (by UTC ingest date) into a deduplicated
-    table keyed by flow_id that keeps each flow's latest delivery."""
+    """Merge all delivered flow rows into a deduplicated table keyed by flow_id
+    that keeps each flow's latest delivery.
+
+    However many days have piled up, they are merged in one pass, as the order
+    of deliveries doesn't matter to the result. With an ``out_dir`` that holds
+    the table of an earlier run, that table is updated."""
     base = output_dir(spark, "merge_flow_records", out_dir)
-    df = flows(spark, data_dir)
-    days = [r[0] for r in df.select(utc_day("ingested_at").alias("d")).distinct().orderBy("d").collect()]
-    batches = [df.filter(_ingested_on(d)) for d in days]
-    merged = merge_batches(spark, batches, out(base, "merged"))
-    return merged.select(*MERGED_COLUMNS)
+    return merge_into(spark, flows(spark, data_dir), out(base, "merged")).select(*MERGED_COLUMNS)
 
 
 # -- one file at a time --------------------------------------------------------

@@ -6,6 +6,7 @@ from __future__ import annotations
 
 import math
 import os
+from datetime import datetime
 
 import numpy as np
 import pandas as pd
@@ -144,6 +145,18 @@ def test_merge_is_idempotent_and_order_independent(spark, sf001, tmp_out):
     assert sorted(map(tuple, three.collect())) == want
 
 
+def test_merge_updates_the_table_of_an_earlier_run(spark, tmp_path):
+    source = "flow_id long, ingested_at timestamp_ntz, capture_file string, dst_port long, flow_duration long, label string"
+    row = lambda flow, day, label: (flow, datetime(2024, 5, day), "f", 80, 1, label)
+    first = [row(1, 1, "old"), row(1, 1, "old"), row(2, 3, "kept")]
+    later = [*first, row(1, 2, "new"), row(2, 2, "late"), row(3, 2, "added")]
+    for name, rows in (("first", first), ("later", later)):
+        table = spark.createDataFrame(rows, source).withColumn("ingested_at", F.col("ingested_at").cast("timestamp"))
+        table.write.parquet(str(tmp_path / name / "flow_records.parquet"))
+        merged = loads.merge_flow_records(spark, str(tmp_path / name), str(tmp_path / "table"))
+    assert sorted((r["flow_id"], r["label"], r["deliveries"]) for r in merged.collect()) == [(1, "new", 3), (2, "kept", 2), (3, "added", 1)]
+
+
 def test_write_report_csv_round_trip_of_awkward_labels(spark, tmp_out):
     from flowscope.sources import delimited, sinks
 

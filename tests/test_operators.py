@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from flowscope.operators import clusters as C
 from flowscope.operators import explore, quality, signals, strings
+from flowscope.operators.graph import components
 from flowscope.functions import canonical_label, clean_line, csv_fields
 from tests.fixtures import eight_rows, flows_from
 
@@ -214,6 +215,8 @@ def test_cluster_outcomes_match_brute_force(spark):
             "label": rnd.choice(["A", "B", "C", "c", "D ", None]),
             "fwd_bytes": rnd.choice([-3, 0, 1, 1, 2, 10, 10, 99, None]),
         })
+    # a duration whose label never comes with a value
+    rows += [{"flow_id": 300 + i, "flow_duration": 7, "label": "silent", "fwd_bytes": None} for i in range(3)]
     df = flows_from(spark, rows)
     got = {r[0]: tuple(r[1:]) for r in C.cluster_outcomes(C.build_edges(df), df, salts=4, min_count=3).collect()}
     edges = [(r["flow_duration"], r["label"]) for r in rows if r["flow_duration"] is not None and r["label"] is not None]
@@ -225,6 +228,7 @@ def test_cluster_outcomes_match_brute_force(spark):
         vals = [r["fwd_bytes"] for lab in mine for r in rows if r["label"] == lab and r["fwd_bytes"] is not None]
         if vals:
             want[d] = (len(vals), statistics.fmean(vals), float(statistics.median(vals)))
+    assert got.pop(7) == (0, None, None)
     assert set(got) == set(want)
     for d, (n, mean, median) in want.items():
         assert got[d][0] == n and math.isclose(got[d][1], mean) and got[d][2] == median
@@ -288,6 +292,28 @@ def test_overlap_components_brute_force(spark):
     assert got == want
 
 
+def test_components_of_a_long_chain_take_few_passes(spark, tmp_path):
+    import random
+
+    order = list(range(1000))
+    random.Random(3).shuffle(order)
+    chain = [(d, f"label {n:04}") for d, i in enumerate(order[:-1]) for n in (i, order[d + 1])]
+    edges = spark.createDataFrame([*chain, (5000, "alone")], "left_entity long, right_entity string")
+    got = C.overlap_components(edges).groupBy("component").count().collect()
+    assert {(r["component"], r["count"]) for r in got} == {("label 0000", 1999), ("alone", 2)}
+    links = spark.createDataFrame(list(zip(order, order[1:])), "a long, b long")
+    assert {r["component"] for r in components(links, str(tmp_path / "search")).collect()} == {0}
+    assert len(list((tmp_path / "search").glob("links-*"))) < 15
+
+
+def test_frequent_entities_are_joined_where_their_rows_are(spark, monkeypatch):
+    monkeypatch.setattr(C, "HOT_ENTITIES", 2)
+    rows = [(1, "a")] * 80 + [(2, "a")] * 9 + [(3, "b")] * 5 + [(4, "c")] * 3 + [(5, "c")] * 2
+    edges = spark.createDataFrame(rows, "left_entity long, right_entity string")
+    got = C.threshold_edges(edges).groupBy("left_entity").count().collect()
+    assert {r["left_entity"]: r["count"] for r in got} == {1: 80, 2: 9, 3: 5, 4: 3}
+
+
 def test_sample_rows_size_determinism_and_copies(spark):
     rows = [{"flow_id": i // 2 if i < 20 else i, "label": "x"} for i in range(200)]
     df = flows_from(spark, rows).withColumn("ingested_at", F.lit(None).cast("timestamp"))
