@@ -1,12 +1,10 @@
-"""Reading the corpus tables, writing intermediate tables, and connected
-components of a table of links."""
+"""Reading the corpus tables and writing intermediate tables."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from flowscope.session import join_path, work_dir
+from flowscope.session import join_path, stored
 from flowscope.sources.tables import read_table
 
 
@@ -18,35 +16,4 @@ def store(df: DataFrame, folder: str, name: str) -> DataFrame:
     """Write ``df`` as a compressed table in ``folder`` and return the table.
     The plan that follows starts from these files, so that a lost executor
     repeats nothing before them, and Spark knows the table's size."""
-    path = join_path(folder, name)
-    df.write.option("compression", "zstd").parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
-
-
-def components(links: DataFrame, folder: str) -> DataFrame:
-    """Connected components: (node, component) for every node of ``links``
-    (columns a and b, both long); component is the smallest node reachable.
-
-    Alternates two steps that hang each node's neighbours on the smallest one
-    until nothing changes, which takes a logarithmic number of passes even
-    for long chains. A node with very many links is never gathered: only its
-    smallest neighbour is, and the join that follows can be split."""
-    links = links.where("a != b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
-    links, before, turn = store(links, folder, "links-0"), None, 0
-    while True:
-        turn += 1
-        both = links.union(links.select("b", "a"))
-        least = both.groupBy("a").agg(F.least("a", F.min("b")).alias("m"))
-        # every larger neighbour of a node goes to the smallest of all neighbours
-        large = links.select(F.col("b").alias("a"), F.col("a").alias("v")).join(least, "a").select(F.col("v").alias("a"), F.col("m").alias("b"))
-        large = large.where("a != b").distinct()
-        # every smaller neighbour, and the node itself, goes to the smallest of them
-        small = large.groupBy("a").agg(F.min("b").alias("m"))
-        hung = large.join(small, "a").select(F.col("b").alias("a"), F.col("m").alias("b")).union(small.select("a", F.col("m").alias("b")))
-        links = store(hung.where("a != b").distinct(), folder, f"links-{turn}")
-        state = links.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
-        if state == before:
-            break
-        before = state
-    roots = links.select(F.col("b").alias("node"), F.col("b").alias("component")).distinct()
-    return links.select(F.col("a").alias("node"), F.col("b").alias("component")).union(roots)
+    return stored(df, join_path(folder, name))
