@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from flowscope.llm.tables import store
 from flowscope.llm.texts import flat, hashes, mix, range_hashes, ranges, release, rolling, settled_heads, slices, sliding_min, word_bounds, word_codes
-from flowscope.session import work_dir
+from flowscope.session import temporary_work, work_dir
 
 #: Words of a minimiser.
 MINIMISER = 3
@@ -44,9 +44,11 @@ def remove_repeated_passages(docs: DataFrame, window: int = 13) -> DataFrame:
     spark = docs.sparkSession
     buckets = int(spark.conf.get("spark.sql.shuffle.partitions")) * BUCKETS_PER_PARTITION
     texts = docs.where("doc_id is not null").select("doc_id", "text")
-    packed = texts.mapInArrow(lambda batches: _super_strings(batches, window, buckets), PACKED)
-    spans = packed.groupBy("bucket").applyInArrow(lambda table: _repeated(table, window), SPANS)
-    spans = store(spans, work_dir(spark, "repeated-passages"), "spans")
+    folder = work_dir(spark, "repeated-passages")
+    with temporary_work(spark):  # frees the disk that the packed strings took
+        packed = texts.mapInArrow(lambda batches: _super_strings(batches, window, buckets), PACKED).groupBy("bucket")
+        spans = store(packed.applyInArrow(lambda table: _repeated(table, window), SPANS), folder, "spans")
+        del packed
     spans = spans.groupBy(F.col("doc_id").alias("_doc")).agg(F.collect_list(F.struct("start", "length", "digest")).alias("spans"))
     joined = texts.join(spans, F.col("doc_id") == F.col("_doc"), "left").select("doc_id", "text", "spans")
     return joined.mapInArrow(_without, "doc_id long, n_words long, n_removed long, kept string")
