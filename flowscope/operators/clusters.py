@@ -166,20 +166,13 @@ def label_purity(edges: DataFrame, min_count: int = 1) -> DataFrame:
     )
 
 
-def _salted_pairs(
-    weights: DataFrame, counts: DataFrame, on: str, salts: int, spread: str
-) -> DataFrame:
-    """Join ``weights`` (one row per left entity and key) with ``counts`` (one
-    row per key and value) on ``on``, spreading every key over ``salts`` tasks.
-
-    The join key here is a label, and one label may carry most rows. Each
-    weight row gets a salt from a hash of ``spread``; the counts side is
-    replicated once per salt. Both inputs are pre-aggregated, so replication
-    costs ``salts`` x (labels x distinct values) rows.
-    """
-    w = weights.withColumn("_salt", F.pmod(F.xxhash64(F.col(spread)), F.lit(salts)).cast("int"))
-    c = counts.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
-    return w.join(c, [on, "_salt"]).drop("_salt")
+def _salted_join(left: DataFrame, right: DataFrame, on: list[str], salts: int, spread: str, how: str = "inner") -> DataFrame:
+    """Join on ``on``, spreading the left rows of each key over ``salts`` tasks
+    by a hash of ``spread``, as one key may hold most of them. The right side is
+    repeated once per salt, so it should be aggregated before."""
+    left = left.withColumn("_salt", F.pmod(F.xxhash64(F.col(spread)), F.lit(salts)).cast("int"))
+    right = right.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
+    return left.join(right, [*on, "_salt"], how).drop("_salt")
 
 
 def edge_signatures(edges: DataFrame, min_count: int = 1) -> DataFrame:
@@ -201,26 +194,17 @@ def edge_signatures(edges: DataFrame, min_count: int = 1) -> DataFrame:
     return sigs.filter(F.col("_edges") >= min_count).select(LEFT, "_sig")
 
 
-def _signature_values(
-    signatures: DataFrame, flows: DataFrame, on: str, value: str, salts: int
-) -> DataFrame:
-    """(_sig, _value, _n): for each distinct signature, the number of label-join
-    pairs that reach each value. Flows are counted per (label, value) first;
-    the join on the label is salted so a hot label spreads over ``salts`` tasks."""
-    entries = F.from_json("_sig", "array<struct<k:string,w:long>>")
-    sig_w = (
-        signatures.select("_sig")
-        .distinct()
-        .select("_sig", F.explode(entries).alias("_e"))
-        .select("_sig", F.col("_e.k").alias("_key"), F.col("_e.w").alias("_w"))
-    )
-    c = (
-        flows.filter(F.col(on).isNotNull() & F.col(value).isNotNull())
-        .groupBy(F.col(on).alias("_key"), F.col(value).alias("_value"))
-        .agg(F.count(F.lit(1)).alias("_c"))
-    )
-    pairs = _salted_pairs(sig_w.withColumn("_spread", F.xxhash64("_sig")), c, "_key", salts, "_spread")
-    return pairs.groupBy("_sig", "_value").agg(F.sum(F.col("_w") * F.col("_c")).alias("_n"))
+def _signature_entries(signatures: DataFrame) -> DataFrame:
+    """(_sig, _key, _w): the right entities of each distinct signature with
+    their edge counts."""
+    entries = F.explode(F.from_json("_sig", "array<struct<k:string,w:long>>")).alias("_e")
+    return signatures.select("_sig").distinct().select("_sig", entries).select("_sig", F.col("_e.k").alias("_key"), F.col("_e.w").alias("_w"))
+
+
+def _value_counts(flows: DataFrame, on: str, value: str) -> DataFrame:
+    """(_key, _value, _c): rows per right entity and value, without NULLs."""
+    rows = flows.filter(F.col(on).isNotNull() & F.col(value).isNotNull())
+    return rows.groupBy(F.col(on).alias("_key"), F.col(value).alias("_value")).agg(F.count(F.lit(1)).alias("_c"))
 
 
 def join_outcomes(
@@ -239,12 +223,13 @@ def join_outcomes(
     computed once per distinct edge signature and attached to every entity
     with that signature."""
     sigs = edge_signatures(edges, min_count)
-    per_sig = _signature_values(sigs, flows, on, value, salts)
-    out = sigs.join(per_sig, "_sig")
+    pairs = _salted_join(_signature_entries(sigs), _value_counts(flows, on, value), ["_key"], salts, "_sig")
+    per_sig = pairs.groupBy("_sig", "_value").agg(F.sum(F.col("_w") * F.col("_c")).alias("_n"))
+    out = _salted_join(sigs, per_sig, ["_sig"], salts, LEFT)
     return out.select(LEFT, F.col("_value").alias(value), F.col("_n").cast("long").alias("pairs"))
 
 
-def _summarise(values: DataFrame, key: str, v: str, n: str, dense: bool = False) -> DataFrame:
+def _summarise(values: DataFrame, key: str, v: str, n: str) -> DataFrame:
     """Count, mean and exact median of ``v`` weighted by ``n`` per ``key``.
 
     Values are first collapsed to one row per (key, value). A running count
@@ -252,10 +237,9 @@ def _summarise(values: DataFrame, key: str, v: str, n: str, dense: bool = False)
     range of ranks it covers; the median is the mean of the values at the two
     middle ranks, so an even count averages the two middle values. Everything
     stays in built-in, code-generated expressions: no per-group hash map of
-    values is ever held in memory. ``dense`` says the input already has one
-    row per (key, value), which skips the collapsing aggregation.
+    values is ever held in memory.
     """
-    dense = values.select(key, v, F.col(n).alias("_n")) if dense else values.groupBy(key, v).agg(F.sum(n).alias("_n"))
+    dense = values.groupBy(key, v).agg(F.sum(n).alias("_n"))
     ordered = Window.partitionBy(key).orderBy(v).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     ranked = dense.withColumn("_cum", F.sum("_n").over(ordered)).withColumn(
         "_tot", F.sum("_n").over(Window.partitionBy(key))
@@ -283,11 +267,42 @@ def cluster_outcomes(
     exact median of the values reached by the label join of its edges with
     flows. An entity that reaches no value has count 0 and no mean or median.
 
-    Statistics are computed once per distinct edge signature on the weighted
-    pairs (never on the expanded join) and joined back to the entities."""
-    sigs = edge_signatures(edges, min_count)
-    per_sig = _summarise(_signature_values(sigs, flows, on, value, salts), "_sig", "_value", "_n", dense=True)
-    return sigs.join(per_sig, "_sig", "left").select(LEFT, F.coalesce("count", F.lit(0)).alias("count"), "mean", "median")
+    Statistics are computed once per distinct edge signature, and no table of
+    signatures and values is built for them. Values are counted per band first,
+    which gives count, mean and the bands that hold the middle ranks. Then only
+    the values in these bands are ranked."""
+    folder = work_dir(flows.sparkSession, "cluster-outcomes")
+    sigs = stored(edge_signatures(edges, min_count), join_path(folder, "signatures"))
+    entries = _signature_entries(sigs)
+    values = _value_counts(flows, on, value).withColumn("_band", _band(F.col("_value")))
+    values = stored(values, join_path(folder, "values"))
+
+    bands = values.groupBy("_key", "_band").agg(F.sum("_c").alias("_c"), F.sum(F.col("_value").cast("double") * F.col("_c")).alias("_s"))
+    bands = _salted_join(entries, bands, ["_key"], salts, "_sig").groupBy("_sig", "_band")
+    bands = bands.agg(F.sum(F.col("_w") * F.col("_c")).alias("_n"), F.sum(F.col("_w") * F.col("_s")).alias("_s"))
+    every = Window.partitionBy("_sig")
+    before = F.sum("_n").over(every.orderBy("_band").rowsBetween(Window.unboundedPreceding, Window.currentRow)) - F.col("_n")
+    bands = stored(bands.withColumns({"_before": before, "_total": F.sum("_n").over(every)}), join_path(folder, "bands"))
+    stats = bands.groupBy("_sig").agg(F.sum("_n").alias("count"), (F.sum("_s") / F.sum("_n")).alias("mean"))
+
+    # an even count has two middle ranks, which may lie in different bands
+    lower, upper = F.expr("(_total + 1) div 2"), F.expr("_total div 2 + 1")
+    middle = bands.filter((F.col("_before") < upper) & (F.col("_before") + F.col("_n") >= lower)).drop("_n", "_s")
+    inside = _salted_join(entries.join(middle, "_sig"), values, ["_key", "_band"], salts, "_sig")
+    inside = inside.groupBy("_sig", "_band", "_before", "_total", "_value").agg(F.sum(F.col("_w") * F.col("_c")).alias("_n"))
+    ordered = Window.partitionBy("_sig", "_band").orderBy("_value").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    ranked = inside.withColumn("_rank", F.col("_before") + F.sum("_n").over(ordered))
+    least = lambda rank: F.min(F.when(F.col("_rank") >= rank, F.col("_value"))).cast("double")
+    medians = ranked.groupBy("_sig").agg(((least(lower) + least(upper)) / 2).alias("median"))
+    found = _salted_join(sigs, stats.join(medians, "_sig"), ["_sig"], salts, LEFT, "left")
+    return found.select(LEFT, F.coalesce("count", F.lit(0)).alias("count"), "mean", "median")
+
+
+def _band(value: Column) -> Column:
+    """A whole number that never falls as ``value`` grows. Values in one band
+    differ by about one percent, so there are at most some thousand bands."""
+    size = F.floor(F.log2(F.abs(value.cast("double")) + 1) * 64)
+    return F.when(value < 0, -size).otherwise(size).cast("int")
 
 
 def own_outcomes(

@@ -104,14 +104,17 @@ def sample_rows(df: DataFrame, n: int = 1000, seed: int = 42, key: Sequence[str]
     """
     key = list(key)
     copies = df.groupBy(*key).agg(F.count(F.lit(1)).alias("_copies"))
-    tickets = copies.select(
-        *key, "_copies", F.explode(F.sequence(F.lit(1), F.least(F.col("_copies"), F.lit(n)))).alias("_j")
-    )
-    h = F.xxhash64(F.lit(seed), *[F.col(c) for c in key], F.col("_j"))
-    v = (F.pmod(h, F.lit(_TWO_53)).cast("double") + 0.5) / float(_TWO_53)
-    step = F.log(v) / (F.col("_copies") - F.col("_j") + 1).cast("double")
+    def step(j: Column) -> Column:
+        h = F.xxhash64(F.lit(seed), *[F.col(c) for c in key], j)
+        return F.log((F.pmod(h, F.lit(_TWO_53)).cast("double") + 0.5) / float(_TWO_53)) / (F.col("_copies") - j + 1).cast("double")
+
+    # A key's first ticket is its lowest, so every winner is among the keys with
+    # the n lowest first tickets. Each task keeps its n lowest, then they merge.
+    first = copies.withColumn("_rank", -F.expm1(step(F.lit(1).cast("long"))))
+    able = first.orderBy("_rank", *key).limit(n).drop("_rank")
+    tickets = able.withColumn("_j", F.explode(F.sequence(F.lit(1).cast("long"), F.least(F.col("_copies"), F.lit(n)))))
     running = Window.partitionBy(*key).orderBy("_j").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    ranked = tickets.withColumn("_rank", -F.expm1(F.sum(step).over(running)))
+    ranked = tickets.withColumn("_rank", -F.expm1(F.sum(step(F.col("_j"))).over(running)))
     winners = ranked.orderBy("_rank", *key, "_j").limit(n)
     chosen = winners.groupBy(*key).agg(F.count(F.lit(1)).alias("_take"))
     chosen = chosen.select(*[F.col(c).alias(f"_k_{c}") for c in key], "_take")
