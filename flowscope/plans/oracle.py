@@ -5,7 +5,7 @@ names, and states what the job of the same name returns. Jobs whose result
 SQL cannot state exactly (samples, estimates, models, iterative trims,
 components) have no entry; their tests use brute-force checks instead."""
 
-from flowscope.plans import clusters, curated, flows, lines, loads, profiles, registry, reports
+from flowscope.plans import clusters, curated, flows, hosts, lines, loads, profiles, registry, reports
 
 ORACLE_SQL: dict[str, str] = {
     "traffic_report": reports.TRAFFIC_REPORT_SQL,
@@ -85,4 +85,9 @@ ORACLE_SQL: dict[str, str] = {
     "port_flood_bursts": profiles.PORT_FLOOD_BURSTS_SQL,
     "traffic_pattern_report": profiles.TRAFFIC_PATTERN_REPORT_SQL,
     "sensor_label_mix": profiles.SENSOR_LABEL_MIX_SQL,
+    "host_threat_report": hosts.HOST_THREAT_REPORT_SQL,
+    "attack_incidents": hosts.ATTACK_INCIDENTS_SQL,
+    "port_scan_report": hosts.PORT_SCAN_REPORT_SQL,
+    "beacon_report": hosts.BEACON_REPORT_SQL,
+    "flow_context_features": hosts.FLOW_CONTEXT_FEATURES_SQL,
 }

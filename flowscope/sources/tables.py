@@ -10,6 +10,7 @@ FLOW_RECORDS = "flow_records"
 FLOW_LINES = "flow_lines"
 CAPTURE_FILES = "capture_files"
 SERVICE_PORTS = "service_ports"
+FLOW_ENDPOINTS = "flow_endpoints"
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -37,3 +38,7 @@ def capture_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def service_ports(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, SERVICE_PORTS)
+
+
+def flow_endpoints(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, FLOW_ENDPOINTS)

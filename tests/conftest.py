@@ -13,7 +13,7 @@ ROOT = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
 if ROOT not in sys.path:
     sys.path.insert(0, ROOT)
 
-TABLES = ("flow_records", "flow_lines", "capture_files", "service_ports")
+TABLES = ("flow_records", "flow_lines", "capture_files", "service_ports", "flow_endpoints")
 
 
 def data_root() -> str:
