@@ -11,6 +11,7 @@ from flowscope.functions.columns import (
     finite_or_zero,
     is_finite,
     is_malicious,
+    magnitude_band,
     raw_csv_fields,
     strip_cr,
     strip_trailing_cr,

@@ -81,6 +81,15 @@ def finite_or_null(c: str | Column) -> Column:
     return F.when(is_finite(x), x)
 
 
+def magnitude_band(c: str | Column, steps: int) -> Column:
+    """A whole number that never falls as a value grows: it counts the steps from
+    0, with ``steps`` of them each time the value doubles. So even values of
+    very different size fall into few bands. The value must be finite."""
+    x = _col(c).cast("double")
+    size = F.floor(F.log2(F.abs(x) + 1) * steps)
+    return F.when(x < 0, -size).otherwise(size).cast("int")
+
+
 def utc_hour(ts: str | Column) -> Column:
     """Truncate a timestamp to the hour in UTC, whatever the session time zone."""
     micros = F.unix_micros(_col(ts))

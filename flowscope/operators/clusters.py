@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from flowscope.functions import magnitude_band
 from flowscope.operators.graph import components
 from flowscope.session import join_path, stored, work_dir
 
@@ -22,6 +23,8 @@ RIGHT = "right_entity"
 DEFAULT_SALTS = 16
 # Most frequent entities that are joined where their rows are.
 HOT_ENTITIES = 1000
+# Bands of values each time they double, when medians are looked for.
+BANDS = 64
 # Longest decimal text of a 64-bit integer, sign included.
 MAX_LONG_DIGITS = 20
 
@@ -274,7 +277,7 @@ def cluster_outcomes(
     folder = work_dir(flows.sparkSession, "cluster-outcomes")
     sigs = stored(edge_signatures(edges, min_count), join_path(folder, "signatures"))
     entries = _signature_entries(sigs)
-    values = _value_counts(flows, on, value).withColumn("_band", _band(F.col("_value")))
+    values = _value_counts(flows, on, value).withColumn("_band", magnitude_band("_value", BANDS))
     values = stored(values, join_path(folder, "values"))
 
     bands = values.groupBy("_key", "_band").agg(F.sum("_c").alias("_c"), F.sum(F.col("_value").cast("double") * F.col("_c")).alias("_s"))
@@ -298,13 +301,6 @@ def cluster_outcomes(
     return found.select(LEFT, F.coalesce("count", F.lit(0)).alias("count"), "mean", "median")
 
 
-def _band(value: Column) -> Column:
-    """A whole number that never falls as ``value`` grows. Values in one band
-    differ by about one percent, so there are at most some thousand bands."""
-    size = F.floor(F.log2(F.abs(value.cast("double")) + 1) * 64)
-    return F.when(value < 0, -size).otherwise(size).cast("int")
-
-
 def own_outcomes(
     df: DataFrame, significant: DataFrame, left: str = "flow_duration", right: str = "label", value: str = "fwd_bytes"
 ) -> DataFrame:

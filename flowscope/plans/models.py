@@ -1,4 +1,5 @@
-"""Classifiers over flow features, trained with Spark MLlib.
+"""Classifiers over flow features, trained with Spark MLlib, and a detector that
+learns from benign flows alone.
 
 Training data is each flow's latest delivery with a non-NULL label; the
 target is the canonical label (or whether it is not BENIGN). Flows whose
@@ -17,9 +18,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flowscope.functions import canonical_label, finite_or_zero
-from flowscope.plans.common import flows, out, output_dir
+from flowscope.operators.rarity import learn_rarity, rarity
+from flowscope.plans.common import flows, materialise, out, output_dir
 from flowscope.plans.loads import merge_latest
-from flowscope.schema import FEATURE_NAMES
+from flowscope.schema import BENIGN, FEATURE_NAMES
 
 HOLDOUT_MODULUS = 5
 FEATURE_COLUMNS = [*FEATURE_NAMES, "start_seconds", "start_hour"]
@@ -88,3 +90,15 @@ def attack_class_classifier(spark: SparkSession, data_dir: str, out_dir: str | N
     model.write().overwrite().save(out(base, "model"))
     scored = PipelineModel.load(out(base, "model")).transform(frame.filter("test"))
     return scored.select("flow_id", "predicted_label")
+
+
+def unseen_attack_detector(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Learn from benign training flows alone which feature values are usual,
+    save that as the table ``model``, and score how far held-out flows depart
+    from it. Attacks have no part in the model, so unknown kinds score high too."""
+    base = output_dir(spark, "unseen_attack_detector", out_dir)
+    latest = merge_latest(None, flows(spark, data_dir)).filter(F.col("label").isNotNull())
+    test = F.pmod(F.col("flow_id"), F.lit(HOLDOUT_MODULUS)) == 0
+    benign = latest.filter(~test & (canonical_label("label") == BENIGN))
+    model = materialise(learn_rarity(benign, FEATURE_NAMES), out(base, "model"))
+    return rarity(latest.filter(test), model, FEATURE_NAMES, "flow_id")
