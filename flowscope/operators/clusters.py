@@ -102,6 +102,14 @@ def threshold_edges_substring(edges: DataFrame, min_count: int = 3) -> DataFrame
     return edges.join(matched, [LEFT, RIGHT], "left_semi")
 
 
+def counted_edges(edges: DataFrame, min_count: int = 1) -> DataFrame:
+    """(left_entity, right_entity, _n): distinct edges with their number, of left
+    entities with at least ``min_count`` edges. Edges are counted before their
+    entity is looked at, so a frequent one is never gathered."""
+    pairs = edges.groupBy(LEFT, RIGHT).agg(F.count(F.lit(1)).alias("_n"))
+    return pairs.withColumn("_all", F.sum("_n").over(Window.partitionBy(LEFT))).filter(F.col("_all") >= min_count).drop("_all")
+
+
 def cluster_sizes(thresholded: DataFrame) -> DataFrame:
     """(left entity, size): edges per left entity of a thresholded edge list."""
     return thresholded.groupBy(LEFT).agg(F.count(F.lit(1)).alias("size"))
@@ -112,13 +120,14 @@ def cluster_size_histogram(thresholded: DataFrame) -> DataFrame:
     return cluster_sizes(thresholded).groupBy("size").agg(F.count(F.lit(1)).alias("clusters"))
 
 
-def graph_nodes(thresholded: DataFrame) -> DataFrame:
+def graph_nodes(edges: DataFrame, min_count: int = 1) -> DataFrame:
     """Per node of the edge graph: side, node text, degree (edges) and
-    neighbours (distinct nodes on the other side).
+    neighbours (distinct nodes on the other side). Left entities with fewer than
+    ``min_count`` edges are left out.
 
     Edges are first collapsed to distinct pairs with multiplicities, so both
     sides are plain aggregations (no count-distinct over raw edges)."""
-    pairs = thresholded.groupBy(LEFT, RIGHT).agg(F.count(F.lit(1)).alias("_n"))
+    pairs = counted_edges(edges, min_count)
     left = pairs.groupBy(LEFT).agg(F.sum("_n").alias("degree"), F.count(F.lit(1)).alias("neighbours"))
     right = pairs.groupBy(RIGHT).agg(F.sum("_n").alias("degree"), F.count(F.lit(1)).alias("neighbours"))
     return left.select(
@@ -128,10 +137,13 @@ def graph_nodes(thresholded: DataFrame) -> DataFrame:
     ).select("side", "node", F.col("degree").cast("long"), F.col("neighbours").cast("long"))
 
 
-def top_tokens(edges: DataFrame, k: int = 30, col: str = RIGHT) -> DataFrame:
+def top_tokens(edges: DataFrame, k: int = 30, col: str = RIGHT, min_count: int = 1) -> DataFrame:
     """The ``k`` most frequent right entities: (token, count, rank), ranked by
-    count descending then token ascending (binary order)."""
+    count descending then token ascending (binary order). Only edges of left
+    entities with at least ``min_count`` edges count."""
     counts = edges.groupBy(col).agg(F.count(F.lit(1)).alias("count"))
+    if min_count > 1:
+        counts = counted_edges(edges, min_count).groupBy(col).agg(F.sum("_n").alias("count"))
     top = counts.orderBy(F.desc("count"), F.asc(col)).limit(k)
     w = Window.orderBy(F.desc("count"), F.asc(col))
     return top.withColumn("rank", F.row_number().over(w).cast("int"))

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from flowscope.operators import clusters as C
 from flowscope.operators import explore
-from flowscope.plans.common import flows, materialise, out, output_dir
+from flowscope.plans.common import flows, materialise, out, output_dir, small_result
 from flowscope.sources import sinks
 
 MIN_COUNT = 3
@@ -26,7 +26,7 @@ def _as_pair(edges: DataFrame) -> DataFrame:
 def build_edges(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """The duration-to-label edge list; written as tab-separated text."""
     base = output_dir(spark, "build_edges", out_dir)
-    edges = _edges(spark, data_dir)
+    edges = materialise(_edges(spark, data_dir), out(base, "edges_table"))
     sinks.write_delimited(edges, out(base, "edges"), sep="\t", header=False)
     return edges
 
@@ -44,7 +44,7 @@ def significant_entities(spark: SparkSession, data_dir: str) -> DataFrame:
 def threshold_edges(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Edges of significant durations (exact match); written as TSV."""
     base = output_dir(spark, "threshold_edges", out_dir)
-    kept = _as_pair(C.threshold_edges(_edges(spark, data_dir), MIN_COUNT))
+    kept = materialise(_as_pair(C.threshold_edges(_edges(spark, data_dir), MIN_COUNT)), out(base, "edges_table"))
     sinks.write_delimited(kept, out(base, "edges_thresholded"), sep="\t", header=False)
     return kept
 
@@ -57,32 +57,34 @@ def threshold_edges_substring(spark: SparkSession, data_dir: str) -> DataFrame:
 def cluster_sizes(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Edges per significant duration; written as TSV."""
     base = output_dir(spark, "cluster_sizes", out_dir)
-    sizes = C.cluster_sizes(C.threshold_edges(_edges(spark, data_dir), MIN_COUNT))
-    sizes = sizes.select(F.col(C.LEFT).alias("flow_duration"), F.col("size").cast("long"))
+    sizes = C.significant_entities(_edges(spark, data_dir), MIN_COUNT)
+    sizes = materialise(sizes.select(F.col(C.LEFT).alias("flow_duration"), F.col("count").alias("size")), out(base, "sizes_table"))
     sinks.write_delimited(sizes, out(base, "cluster_sizes"), sep="\t", header=False)
     return sizes
 
 
 def cluster_size_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
     """Number of significant duration clusters of each size."""
-    hist = C.cluster_size_histogram(C.threshold_edges(_edges(spark, data_dir), MIN_COUNT))
-    return hist.select(F.col("size").cast("long"), F.col("clusters").cast("long"))
+    sizes = C.significant_entities(_edges(spark, data_dir), MIN_COUNT)
+    return sizes.groupBy(F.col("count").alias("size")).agg(F.count(F.lit(1)).alias("clusters"))
 
 
 def graph_nodes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Degree and distinct neighbours of every node of the thresholded graph."""
-    return C.graph_nodes(C.threshold_edges(_edges(spark, data_dir), MIN_COUNT))
+    return C.graph_nodes(_edges(spark, data_dir), MIN_COUNT)
 
 
-def _top_lists(edges: DataFrame) -> tuple[DataFrame, DataFrame]:
-    thresholded = C.threshold_edges(edges, MIN_COUNT)
-    return C.top_tokens(thresholded, TOP_K), C.top_tokens(edges, TOP_K)
+def _top_lists(edges: DataFrame, base: str) -> tuple[DataFrame, DataFrame]:
+    """The most frequent labels of significant durations and of all, stored."""
+    lists = {"top_clusters_table": MIN_COUNT, "top_overall_table": 1}
+    clusters, overall = (small_result(C.top_tokens(edges, TOP_K, min_count=least), out(base, name)) for name, least in lists.items())
+    return clusters, overall
 
 
 def top_tokens(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """The thirty most frequent labels over thresholded and over all edges."""
     base = output_dir(spark, "top_tokens", out_dir)
-    top_clusters, top_overall = _top_lists(_edges(spark, data_dir))
+    top_clusters, top_overall = _top_lists(_edges(spark, data_dir), base)
     sinks.write_text_report(top_clusters, out(base, "top30_clusters"), "%7d %s", ["count", C.RIGHT])
     sinks.write_text_report(top_overall, out(base, "top30_overall"), "%7d %s", ["count", C.RIGHT])
     both = top_clusters.select(F.lit("thresholded").alias("scope"), "*").unionByName(
@@ -94,8 +96,8 @@ def top_tokens(spark: SparkSession, data_dir: str, out_dir: str | None = None) -
 def top_token_diff(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Labels in the thresholded top thirty but not the overall top thirty."""
     base = output_dir(spark, "top_token_diff", out_dir)
-    edges = _edges(spark, data_dir)
-    diff = C.top_token_diff(C.threshold_edges(edges, MIN_COUNT), edges, TOP_K).select(F.col(C.RIGHT).alias("label"))
+    top_clusters, top_overall = _top_lists(_edges(spark, data_dir), base)
+    diff = top_clusters.join(top_overall, C.RIGHT, "left_anti").select(F.col(C.RIGHT).alias("label"))
     sinks.write_lines(diff.orderBy("label"), out(base, "diff_top30"), single_file=True, col="label")
     return diff
 

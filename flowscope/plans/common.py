@@ -25,6 +25,11 @@ def lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return tables.flow_lines(spark, data_dir)
 
 
+def small_result(df: DataFrame, path: str) -> DataFrame:
+    """``materialise`` for a small result: one file, which keeps its order."""
+    return materialise(df.coalesce(1), path)
+
+
 def materialise(df: DataFrame, path: str) -> DataFrame:
     """Write ``df`` once as a Parquet table at ``path`` and return the table.
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from flowscope.operators import explore, quality, signals
-from flowscope.plans.common import flows, out, output_dir
+from flowscope.plans.common import flows, materialise, out, output_dir, small_result
 from flowscope.sources import delimited, sinks
 
 PREVIEW_COLUMNS = ["flow_id", "ingested_at", "dst_port", "flow_duration", "label"]
@@ -44,8 +44,7 @@ QUALITY_FILTER_COLUMNS = ["flow_id", "ingested_at", "label", "dst_port", "flow_d
 def quality_filter(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """All quality rules at once; writes the passing rows with every column."""
     base = output_dir(spark, "quality_filter", out_dir)
-    passing = quality.quality_filter(flows(spark, data_dir))
-    sinks.write_table(passing, out(base, "filtered"))
+    passing = materialise(quality.quality_filter(flows(spark, data_dir)), out(base, "filtered"))
     return passing.select(*QUALITY_FILTER_COLUMNS)
 
 
@@ -107,6 +106,7 @@ def label_frequency(spark: SparkSession, data_dir: str, out_dir: str | None = No
     """Valid flows per exact label, most frequent first; written as one CSV."""
     base = output_dir(spark, "label_frequency", out_dir)
     freq = explore.value_counts(quality.valid_flows(flows(spark, data_dir)), "label", "asc")
+    freq = small_result(freq, out(base, "freq_label_table"))
     sinks.write_csv_report(freq, out(base, "freq_label"))
     return freq
 
@@ -115,6 +115,7 @@ def distinct_port_packet_pairs(spark: SparkSession, data_dir: str, out_dir: str
     """Distinct (port, forward packets), ordered as 'port,packets' text."""
     base = output_dir(spark, "distinct_port_packet_pairs", out_dir)
     pairs = explore.distinct_pairs(flows(spark, data_dir), ["dst_port", "fwd_packets"])
+    pairs = small_result(pairs, out(base, "pairs_table"))
     sinks.write_csv_report(pairs, out(base, "skinny_dstport_totalfwdpkts"))
     return pairs
 
@@ -131,6 +132,7 @@ def ranked_top_ports(spark: SparkSession, data_dir: str, out_dir: str | None = N
     """Top 20 ports of valid flows with count and a unique rank; one CSV."""
     base = output_dir(spark, "ranked_top_ports", out_dir)
     top = explore.ranked_top(quality.valid_flows(flows(spark, data_dir)), "dst_port", 20)
+    top = small_result(top, out(base, "top_ports_table"))
     sinks.write_csv_report(top, out(base, "top_ports"))
     return top
 
@@ -163,7 +165,7 @@ def table_shape(spark: SparkSession, data_dir: str) -> DataFrame:
 def sample_rows(spark: SparkSession, data_dir: str, out_dir: str | None = None, n: int = 1000, seed: int = 42) -> DataFrame:
     """A seeded uniform sample of 1,000 flows; written as one CSV with header."""
     base = output_dir(spark, "sample_rows", out_dir)
-    sample = explore.sample_rows(flows(spark, data_dir), n, seed)
+    sample = small_result(explore.sample_rows(flows(spark, data_dir), n, seed), out(base, "sample_table"))
     sinks.write_csv_report(sample, out(base, "sample1k"))
     return sample.select("flow_id", "ingested_at", "dst_port", "label")
 
@@ -177,7 +179,7 @@ def _valid_flagged(spark: SparkSession, data_dir: str) -> DataFrame:
 def flow_summary(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Duration mean, sample deviation, max and min per malicious flag."""
     base = output_dir(spark, "flow_summary", out_dir)
-    summary = signals.flow_summary(_valid_flagged(spark, data_dir))
+    summary = small_result(signals.flow_summary(_valid_flagged(spark, data_dir)), out(base, "flow_summary_table"))
     sinks.write_csv_report(summary, out(base, "flow_summary"))
     return summary
 
@@ -196,7 +198,7 @@ def _signals(spark: SparkSession, data_dir: str) -> DataFrame:
 def label_signals(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Per-label duration and byte-rate statistics; written as TSV."""
     base = output_dir(spark, "label_signals", out_dir)
-    sig = _signals(spark, data_dir)
+    sig = small_result(_signals(spark, data_dir), out(base, "signals_table"))
     sinks.write_delimited(sig.coalesce(1), out(base, "signals"), sep="\t", header=True)
     return sig
 
@@ -214,7 +216,7 @@ def label_packet_rates(spark: SparkSession, data_dir: str) -> DataFrame:
 def outlier_label_flags(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Labels whose max byte rate is more than 3 deviations above the mean."""
     base = output_dir(spark, "outlier_label_flags", out_dir)
-    flagged = signals.flag_outlier_groups(_signals(spark, data_dir))
+    flagged = small_result(signals.flag_outlier_groups(_signals(spark, data_dir)), out(base, "signals_table"))
     sinks.write_delimited(flagged.coalesce(1), out(base, "signals_outliers"), sep="\t", header=True)
     return flagged.select("label", "flow_bytes_s_mean", "flow_bytes_s_std", "flow_bytes_s_max", "outlier_flag")
 
@@ -222,7 +224,7 @@ def outlier_label_flags(spark: SparkSession, data_dir: str, out_dir: str | None
 def ranked_signals(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """The signal table ordered by mean byte rate, highest first."""
     base = output_dir(spark, "ranked_signals", out_dir)
-    ranked = signals.rank_signals(_signals(spark, data_dir))
+    ranked = small_result(signals.rank_signals(_signals(spark, data_dir)), out(base, "signals_table"))
     sinks.write_delimited(ranked.coalesce(1), out(base, "signals_ranked"), sep="\t", header=True)
     return ranked
 
@@ -267,6 +269,7 @@ def write_text_report(spark: SparkSession, data_dir: str, out_dir: str | None =
     freq = explore.value_counts(flows(spark, data_dir), "dst_port", "text_desc")
     port_text = F.coalesce(F.col("dst_port").cast("string"), F.lit(""))
     lines = freq.select(F.format_string("%7d %s", F.col("count"), port_text).alias("line"))
+    lines = small_result(lines, out(base, "lines_table"))
     sinks.write_lines(lines, out(base, "freq_dst_port"), single_file=True, col="line")
     return lines
 

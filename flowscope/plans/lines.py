@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from flowscope.functions import strip_trailing_cr
 from flowscope.operators import ingest, lines as L
-from flowscope.plans.common import lines, out, output_dir
+from flowscope.plans.common import lines, materialise, out, output_dir
 from flowscope.session import cut_lineage
 from flowscope.sources import sinks, tables
 from flowscope.sources.delimited import read_text_lines
@@ -19,7 +19,7 @@ from flowscope.sources.delimited import read_text_lines
 def clean_lines(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Cleaned text of every delivered line; written as text files."""
     base = output_dir(spark, "clean_lines", out_dir)
-    cleaned = L.clean_lines(lines(spark, data_dir))
+    cleaned = materialise(L.clean_lines(lines(spark, data_dir)), out(base, "cleaned_table"))
     sinks.write_lines(cleaned.orderBy("file_name", "line_no"), out(base, "cleaned"), col="cleaned")
     return cleaned
 
@@ -57,7 +57,7 @@ def select_typed(spark: SparkSession, data_dir: str) -> DataFrame:
 def convert_csv_to_tsv(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Comma files converted to tab-separated text; written per file."""
     base = output_dir(spark, "convert_csv_to_tsv", out_dir)
-    converted = L.convert_csv_to_tsv(lines(spark, data_dir))
+    converted = materialise(L.convert_csv_to_tsv(lines(spark, data_dir)), out(base, "converted_table"))
     target = converted.withColumn("tsv_file", F.regexp_replace("file_name", "\\.csv$", ".tsv"))
     (
         target.repartition("tsv_file")
