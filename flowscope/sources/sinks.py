@@ -53,9 +53,14 @@ def write_lines(lines: DataFrame, path: str, single_file: bool = False, col: str
     out.write.mode("overwrite").text(path)
 
 
-def write_table(df: DataFrame, path: str, mode: str = "overwrite", partition_by: Sequence[str] | None = None) -> None:
-    """Write a typed Parquet table."""
+def write_table(
+    df: DataFrame, path: str, mode: str = "overwrite", partition_by: Sequence[str] | None = None, replace_touched: bool = False
+) -> None:
+    """Write a typed Parquet table. With ``replace_touched``, partitions that get
+    no rows stay as they are."""
     writer = df.write.mode(mode)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
+    if replace_touched:
+        writer = writer.option("partitionOverwriteMode", "dynamic")
     writer.parquet(path)

@@ -209,3 +209,15 @@ def test_incremental_load_takes_in_a_file_delivered_before_the_loaded_ones(spark
     assert loads.load_files_incrementally(spark, rows, order, tmp_out) == 1
     assert sorted(r.flow_id for r in spark.read.parquet(f"{tmp_out}/data").collect()) == [1, 2, 3, 4]
     assert sorted(map(tuple, loads.loaded_files(spark, tmp_out, order).collect())) == [("a", 1, 1), ("b", 2, 2), ("c", 3, 1)]
+
+
+def test_many_files_are_loaded_in_few_writes(spark, tmp_out, monkeypatch):
+    writes, write = [], loads.sinks.write_table
+    monkeypatch.setattr(loads.sinks, "write_table", lambda *args, **more: (writes.append(args), write(*args, **more)))
+    rows = spark.range(200).select(F.format_string("f%02d", F.col("id") % 40).alias("capture_file"), F.col("id").alias("flow_id"))
+    order = spark.range(40).select(F.format_string("f%02d", "id").alias("file_name"), F.col("id").alias("load_order"))
+    assert loads.load_files_incrementally(spark, rows, order, tmp_out, max_files=3) == 3
+    assert loads.load_files_incrementally(spark, rows, order, tmp_out) == 37
+    assert len(writes) <= 2 * loads.PASSES
+    assert sorted(r.flow_id for r in spark.read.parquet(f"{tmp_out}/data").collect()) == list(range(200))
+    assert sorted(map(tuple, loads.loaded_files(spark, tmp_out, order).collect())) == [(f"f{i:02d}", i, 5) for i in range(40)]
