@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from flowscope.functions import magnitude_band
+from flowscope.operators.explore import number_rows
 from flowscope.operators.graph import components
 from flowscope.session import join_path, stored, work_dir
 
@@ -23,8 +23,8 @@ RIGHT = "right_entity"
 DEFAULT_SALTS = 16
 # Most frequent entities that are joined where their rows are.
 HOT_ENTITIES = 1000
-# Bands of values each time they double, when medians are looked for.
-BANDS = 64
+# Children of a node in the tree of values, when medians are looked for.
+FANOUT = 64
 # Longest decimal text of a 64-bit integer, sign included.
 MAX_LONG_DIGITS = 20
 
@@ -282,34 +282,42 @@ def cluster_outcomes(
     exact median of the values reached by the label join of its edges with
     flows. An entity that reaches no value has count 0 and no mean or median.
 
-    Statistics are computed once per distinct edge signature, and no table of
-    signatures and values is built for them. Values are counted per band first,
-    which gives count, mean and the bands that hold the middle ranks. Then only
-    the values in these bands are ranked."""
+    Statistics are computed once per distinct edge signature. Count and mean
+    follow from the totals of each label. The distinct values are numbered in
+    their order and form a tree with ``FANOUT`` children a node; the middle
+    ranks are looked up from its root down, one level at a time. So no table of
+    signatures and values is built, however many values there are."""
     folder = work_dir(flows.sparkSession, "cluster-outcomes")
     sigs = stored(edge_signatures(edges, min_count), join_path(folder, "signatures"))
-    entries = _signature_entries(sigs)
-    values = _value_counts(flows, on, value).withColumn("_band", magnitude_band("_value", BANDS))
-    values = stored(values, join_path(folder, "values"))
-
-    bands = values.groupBy("_key", "_band").agg(F.sum("_c").alias("_c"), F.sum(F.col("_value").cast("double") * F.col("_c")).alias("_s"))
-    bands = _salted_join(entries, bands, ["_key"], salts, "_sig").groupBy("_sig", "_band")
-    bands = bands.agg(F.sum(F.col("_w") * F.col("_c")).alias("_n"), F.sum(F.col("_w") * F.col("_s")).alias("_s"))
-    every = Window.partitionBy("_sig")
-    before = F.sum("_n").over(every.orderBy("_band").rowsBetween(Window.unboundedPreceding, Window.currentRow)) - F.col("_n")
-    bands = stored(bands.withColumns({"_before": before, "_total": F.sum("_n").over(every)}), join_path(folder, "bands"))
-    stats = bands.groupBy("_sig").agg(F.sum("_n").alias("count"), (F.sum("_s") / F.sum("_n")).alias("mean"))
-
-    # an even count has two middle ranks, which may lie in different bands
-    lower, upper = F.expr("(_total + 1) div 2"), F.expr("_total div 2 + 1")
-    middle = bands.filter((F.col("_before") < upper) & (F.col("_before") + F.col("_n") >= lower)).drop("_n", "_s")
-    inside = _salted_join(entries.join(middle, "_sig"), values, ["_key", "_band"], salts, "_sig")
-    inside = inside.groupBy("_sig", "_band", "_before", "_total", "_value").agg(F.sum(F.col("_w") * F.col("_c")).alias("_n"))
-    ordered = Window.partitionBy("_sig", "_band").orderBy("_value").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    ranked = inside.withColumn("_rank", F.col("_before") + F.sum("_n").over(ordered))
-    least = lambda rank: F.min(F.when(F.col("_rank") >= rank, F.col("_value"))).cast("double")
-    medians = ranked.groupBy("_sig").agg(((least(lower) + least(upper)) / 2).alias("median"))
-    found = _salted_join(sigs, stats.join(medians, "_sig"), ["_sig"], salts, LEFT, "left")
+    numbers = stored(sigs.select("_sig").distinct().withColumn("_id", F.monotonically_increasing_id()), join_path(folder, "numbers"))
+    entries = _signature_entries(numbers).join(numbers, "_sig").select("_id", "_key", "_w")
+    entries = stored(entries, join_path(folder, "entries"))
+    values = stored(_value_counts(flows, on, value), join_path(folder, "values"))
+    places = number_rows(values.select("_value").distinct().orderBy("_value"), "_place").select("_value", (F.col("_place") - 1).alias("_place"))
+    places = stored(places, join_path(folder, "places"))
+    placed = stored(values.join(places, "_value").select("_key", "_place", "_c"), join_path(folder, "placed"))
+
+    totals = values.groupBy("_key").agg(F.sum("_c").alias("_c"), F.sum(F.col("_value").cast("double") * F.col("_c")).alias("_s"))
+    stats = entries.join(totals, "_key").groupBy("_id").agg(F.sum(F.col("_w") * F.col("_c")).alias("count"), F.sum(F.col("_w") * F.col("_s")).alias("_s"))
+    stats = stored(stats.select("_id", "count", (F.col("_s") / F.col("count")).alias("mean")), join_path(folder, "stats"))
+
+    # an even count has two middle ranks
+    ranks = F.explode(F.array_distinct(F.expr("array((count + 1) div 2, count div 2 + 1)")))
+    sought = stats.select("_id", ranks.alias("_rank")).select("_id", "_rank", F.lit(0).cast("long").alias("_node"), F.col("_rank").alias("_rest"))
+    size, depth = places.count(), 1
+    while FANOUT**depth < size:
+        depth += 1
+    for level in reversed(range(depth)):
+        below = placed.groupBy("_key", F.expr(f"_place div {FANOUT**level}").alias("_child")).agg(F.sum("_c").alias("_c"))
+        below = below.withColumn("_node", F.expr(f"_child div {FANOUT}"))
+        counts = _salted_join(entries.join(sought, "_id"), below, ["_key", "_node"], salts, "_id")
+        counts = counts.groupBy("_id", "_rank", "_rest", "_child").agg(F.sum(F.col("_w") * F.col("_c")).alias("_n"))
+        upto = F.sum("_n").over(Window.partitionBy("_id", "_rank").orderBy("_child").rowsBetween(Window.unboundedPreceding, Window.currentRow))
+        counts = counts.withColumn("_before", upto - F.col("_n")).filter((F.col("_before") < F.col("_rest")) & (F.col("_before") + F.col("_n") >= F.col("_rest")))
+        sought = counts.select("_id", "_rank", F.col("_child").alias("_node"), (F.col("_rest") - F.col("_before")).alias("_rest"))
+        sought = stored(sought, join_path(folder, f"level-{level}"))
+    medians = sought.join(places, F.col("_node") == F.col("_place")).groupBy("_id").agg(F.avg(F.col("_value").cast("double")).alias("median"))
+    found = _salted_join(sigs, numbers.join(stats, "_id").join(medians, "_id"), ["_sig"], salts, LEFT, "left")
     return found.select(LEFT, F.coalesce("count", F.lit(0)).alias("count"), "mean", "median")
 
 

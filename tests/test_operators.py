@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 import math
 
 import pytest
@@ -372,3 +373,22 @@ def test_iterative_trim_tiny_groups(spark, n_rows):
     rows = [{"flow_id": i, "label": "g", "flow_bytes_s": float(i)} for i in range(n_rows)]
     r = signals.iterative_outlier_trim(flows_from(spark, rows)).collect()[0]
     assert (r["kept_rows"], r["removed_rows"], r["rounds"]) == (n_rows, 0, 0)
+
+
+def test_cluster_medians_build_no_table_of_signatures_and_values(spark, monkeypatch):
+    """Each table that is stored on the way stays far below their product."""
+    sizes, store = {}, C.stored
+
+    def stored(df, path):
+        table = store(df, path)
+        sizes[os.path.basename(path)] = table.count()
+        return table
+
+    monkeypatch.setattr(C, "stored", stored)
+    rows = [(d, "abcdefg"[k], 2 ** (d % 40) + d) for d in range(120) for k in range(7) for _ in range(1 + (d >> k & 1))]
+    df = spark.createDataFrame(rows, "flow_duration long, label string, fwd_bytes long")
+    found = C.cluster_outcomes(C.build_edges(df), df, min_count=3).collect()
+    for row in found:
+        own = sorted(v for d, k, _ in rows if d == row[0] for _, x, v in rows if x == k)
+        assert (row[1], row[3]) == (len(own), (own[(len(own) - 1) // 2] + own[len(own) // 2]) / 2)
+    assert len(found) == 120 and max(sizes.values()) <= 7 * 120
