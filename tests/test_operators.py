@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
-import os
 import math
+import os
+import re
 
 import pytest
 from pyspark.sql import functions as F
@@ -392,3 +393,18 @@ def test_cluster_medians_build_no_table_of_signatures_and_values(spark, monkeypa
         own = sorted(v for d, k, _ in rows if d == row[0] for _, x, v in rows if x == k)
         assert (row[1], row[3]) == (len(own), (own[(len(own) - 1) // 2] + own[len(own) // 2]) / 2)
     assert len(found) == 120 and max(sizes.values()) <= 7 * 120
+
+
+def test_join_outcomes_are_made_without_a_shuffle_of_pairs(spark):
+    df = eight_rows(spark)
+    found = C.join_outcomes(C.build_edges(df), df)
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert not re.search(r"keys=\[_sig#\d+, _value#\d+|hashpartitioning\(_sig#\d+, _value", plan)
+    assert plan.index("Generate") < plan.index("Join") < plan.index("Exchange")
+
+
+def test_join_outcomes_of_many_entities_with_one_signature(spark, monkeypatch):
+    monkeypatch.setattr(C, "GROUPED", 7)
+    df = spark.range(300).selectExpr("id div 3 flow_duration", "'a' label", "id % 5 fwd_bytes")
+    found = C.join_outcomes(C.build_edges(df), df, min_count=3).collect()
+    assert sorted(map(tuple, found)) == [(d, v, 180) for d in range(100) for v in range(5)]
