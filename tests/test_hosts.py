@@ -5,10 +5,13 @@ from __future__ import annotations
 import datetime as dt
 import random
 
+import pandas as pd
+
 from flowscope.operators import hosts as H
 from flowscope.operators.rarity import learn_rarity, rarity
 from flowscope.plans import hosts, models
 from flowscope.schema import BENIGN
+from flowscope.streaming import jobs
 from tests.conftest import duck
 
 T0 = dt.datetime(2026, 3, 2)
@@ -88,3 +91,19 @@ def test_attacks_depart_from_benign_traffic(spark, sf001):
     attacks, benign = ([scores[i] for i in labels if (labels[i] == BENIGN) == same] for same in (False, True))
     wins = sum((a > b) + (a == b) / 2 for a in attacks for b in benign)
     assert wins / len(attacks) / len(benign) >= 0.7
+
+
+def test_an_alert_keeps_few_flows_and_builds_no_tables(monkeypatch):
+    class State:
+        get, exists = None, False
+
+        def update(self, value):
+            self.get, self.exists = value, True
+
+    rows = lambda *pairs: iter([pd.DataFrame(pairs, columns=["flow_id", "_at"])])
+    step, state = jobs._alert(3), State()
+    monkeypatch.setattr(pd, "concat", None)
+    assert list(step(("h", 0), rows((1, 50), (2, 20), (1, 60)), state)) == []
+    assert state.get == ([1, 2], [50, 20], False)
+    assert [x.values.tolist() for x in step(("h", 0), rows((3, 40), (4, 30), (2, 70)), state)] == [[["h", 0, 40]]]
+    assert list(step(("h", 0), rows((5, 1)), state)) == [] and state.get == ([], [], True)
