@@ -15,7 +15,7 @@ from flowscope.llm.texts import LOWER, flat, hashes, mix, ranges, release, rolli
 from flowscope.operators.graph import components
 from flowscope.session import join_path, temporary_work, work_dir
 
-SETS = "doc_id long, n long, digest long, bucket int, signatures binary, sets binary"
+SETS = "doc_id long, n long, digest long, sketch binary, bucket int, signatures binary, sets binary"
 #: Children of a node of the signature tree.
 FANOUT = 8
 #: Bytes of texts and their signatures in a tile, the part of a block that a
@@ -41,7 +41,9 @@ def link_similar(docs: DataFrame, words: int = 5, percent: int = 80, tile: int =
     1. Equal sets become one set. The set's shingles are dealt into so many
        parts that two similar sets must agree in a whole part, whatever the
        others hold. Parts are hashed; equal hashes mark sets worth comparing.
-    2. Sets connected by such marks form a block. A block of more than
+       A common phrase marks many unrelated texts, so short sketches of the
+       sets then rule out most pairs that are too far apart (``_close``).
+    2. Sets connected by what is left form a block. A block of more than
        ``tile`` bytes is dealt into tiles (``_link_tiles``). Larger ones take
        more memory, and send each text of a large block to fewer tasks.
     3. In each block or tile a signature tree compares the sets exactly
@@ -54,8 +56,11 @@ def link_similar(docs: DataFrame, words: int = 5, percent: int = 80, tile: int =
         found = store(found, work_dir(docs.sparkSession, "similar-marks"), "sets")
         sets = store(found.where("doc_id is not null").select("doc_id", "n", "digest"), folder, "sets")
         marks = found.where("doc_id is null").select("bucket", "signatures", "sets")
-        blocks = components(marks.groupBy("bucket").applyInArrow(_marked, "a long, b long"), join_path(folder, "blocks"))
-        del found, marks
+        groups = marks.groupBy("bucket").applyInArrow(_marked, "group long, digest long").distinct()
+        sketches = found.where("n > 0").groupBy("digest").agg(F.min("n").alias("n"), F.min("sketch").alias("sketch"))
+        groups = groups.join(sketches, "digest").withColumn("task", F.pmod("group", F.lit(buckets)))
+        blocks = components(groups.groupBy("task").applyInArrow(lambda table: _close(table, percent), "a long, b long"), join_path(folder, "blocks"))
+        del found, marks, groups, sketches
     firsts = store(sets.where("n > 0").groupBy("digest").agg(F.min("doc_id").alias("first"), F.min("n").alias("n")), folder, "firsts")
     # most documents are in no block, so the few that are go to the texts
     members = store(firsts.join(blocks, F.col("digest") == F.col("node")).select("first", "digest", "n", F.col("component").alias("block")), folder, "members")
@@ -161,6 +166,20 @@ def _digests(keys: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     return mix(total[bounds[1:]] - total[bounds[:-1]] + np.diff(bounds).astype(np.uint64)).view(np.int64)
 
 
+def _sketches(keys: np.ndarray, bounds: np.ndarray) -> list[bytes]:
+    """A bitmap for each set, with at least a bit for each shingle. Every
+    shingle flips one bit, so two bitmaps differ in no more bits than the sets
+    do in shingles. The number of bits is a power of two: a bitmap folded in
+    half is the one of half that size."""
+    n = np.diff(bounds)
+    words = 1 << np.ceil(np.log2(np.maximum(1, n / 64))).astype(np.int64)
+    start = np.cumsum(words) - words
+    bit = mix(keys + np.uint64(1)) % np.repeat(words * 64, n).astype(np.uint64)
+    flat_bits = np.zeros(int(words.sum()), np.uint64)
+    np.bitwise_xor.at(flat_bits, np.repeat(start, n) + (bit >> np.uint64(6)).astype(np.int64), np.uint64(1) << (bit & np.uint64(63)))
+    return [flat_bits[a : a + b].tobytes() for a, b in zip(start.tolist(), words.tolist())]
+
+
 def _size_bands(percent: int) -> tuple[np.ndarray, np.ndarray]:
     """Lower ends of ranges of set sizes, and the parts dealt in each range.
     Similar sets lie in one range or in two next to each other."""
@@ -175,14 +194,15 @@ def _size_bands(percent: int) -> tuple[np.ndarray, np.ndarray]:
 def _parts(batches: Iterator[pa.RecordBatch], words: int, percent: int, buckets: int) -> Iterator[pa.RecordBatch]:
     low, parts = _size_bands(percent)
     names = [x.split()[0] for x in SETS.split(", ")]
-    types = [pa.int64(), pa.int64(), pa.int64(), pa.int32(), pa.binary(), pa.binary()]
+    types = [pa.int64(), pa.int64(), pa.int64(), pa.binary(), pa.int32(), pa.binary(), pa.binary()]
     for batch in slices(batches):
         keys, bounds = shingle_sets(batch.column("text"), words)
         n = np.diff(bounds)
         digest = _digests(keys, bounds)
         rows = len(n)
-        empty = [pa.nulls(rows, t) for t in types[3:]]
-        yield pa.RecordBatch.from_arrays([batch.column("doc_id").cast(pa.int64()), pa.array(n), pa.array(digest), *empty], names=names)
+        empty = [pa.nulls(rows, t) for t in types[4:]]
+        sketch = pa.array(_sketches(keys, bounds), pa.binary())
+        yield pa.RecordBatch.from_arrays([batch.column("doc_id").cast(pa.int64()), pa.array(n), pa.array(digest), sketch, *empty], names=names)
         one = np.unique(digest, return_index=True)[1]
         one = one[n[one] > 0]
         band = np.searchsorted(low, n[one], "right") - 1
@@ -209,20 +229,52 @@ def _parts(batches: Iterator[pa.RecordBatch], words: int, percent: int, buckets:
         edge = np.append(np.flatnonzero(np.diff(bucket[order], prepend=-1)), len(order))
         packed = [(x[order][a:b].tobytes()) for x in (mark, owner) for a, b in zip(edge[:-1], edge[1:])]
         half = len(packed) // 2
-        arrays = [pa.nulls(half, pa.int64())] * 3 + [pa.array(bucket[order][edge[:-1]]), pa.array(packed[:half], pa.binary()), pa.array(packed[half:], pa.binary())]
+        arrays = [pa.nulls(half, t) for t in types[:4]] + [pa.array(bucket[order][edge[:-1]]), pa.array(packed[:half], pa.binary()), pa.array(packed[half:], pa.binary())]
         yield pa.RecordBatch.from_arrays(arrays, names=names)
 
 
 def _marked(table: pa.Table) -> pa.Table:
-    """Connect the sets that share a mark with the smallest of them."""
+    """The groups of sets that share a mark. A group is named by its sets, so
+    that sets which share many marks are one group."""
     release()
     mark = np.concatenate([np.frombuffer(x.as_buffer(), np.uint64) for x in table["signatures"]])
     owner = np.concatenate([np.frombuffer(x.as_buffer(), np.int64) for x in table["sets"]])
     order = np.lexsort((owner, mark))
     mark, owner = mark[order], owner[order]
-    head = np.maximum.accumulate(np.where(np.diff(mark, prepend=~mark[:1]) != 0, np.arange(len(mark)), 0))
-    links = np.unique(np.stack([owner, owner[head]])[:, owner != owner[head]], axis=1)
-    return pa.table({"a": pa.array(links[0]), "b": pa.array(links[1])})
+    first = np.diff(mark, prepend=~mark[:1]) != 0
+    new = first | (np.diff(owner, prepend=~owner[:1]) != 0)
+    owner, start = owner[new], np.flatnonzero(first[new])
+    size = np.diff(np.append(start, len(owner)))
+    group, one = np.unique(mix(np.add.reduceat(mix(owner.view(np.uint64)), start)).view(np.int64), return_index=True)
+    group, one = group[size[one] > 1], one[size[one] > 1]
+    return pa.table({"group": pa.array(np.repeat(group, size[one])), "digest": pa.array(owner[ranges(start[one], size[one])])})
+
+
+def _close(table: pa.Table, percent: int) -> pa.Table:
+    """Connect the sets of each group whose sketches don't rule out that they
+    are similar. Sets of sizes a and b that are similar differ in at most
+    (1 - s) / (1 + s) * (a + b) shingles, so no such pair is lost."""
+    release()
+    table = table.sort_by([("group", "ascending"), ("digest", "ascending")])
+    group, digest, n = (table[x].to_numpy() for x in ("group", "digest", "n"))
+    sketches = [np.frombuffer(x.as_buffer(), np.uint64) for x in table["sketch"]]
+    root = np.arange(len(group))
+    edges = np.append(np.flatnonzero(np.diff(group, prepend=~group[:1])), len(group)).tolist()
+    for start, end in zip(edges[:-1], edges[1:]):
+        words = min(map(len, sketches[start:end]))
+        bits = np.stack([np.bitwise_xor.reduce(x.reshape(-1, words), axis=0) for x in sketches[start:end]])
+        size, rest = n[start:end], np.arange(end - start)
+        while len(rest):
+            first, reached, rest = rest[0], [rest[0]], rest[1:]
+            while reached and len(rest):
+                one = reached.pop()
+                differ = np.bitwise_count(bits[rest] ^ bits[one]).sum(axis=1, dtype=np.int64)
+                near = differ * (100 + percent) <= (size[rest] + size[one]) * (100 - percent)
+                root[start + rest[near]] = start + first
+                reached += rest[near].tolist()
+                rest = rest[~near]
+    linked = np.flatnonzero(root != np.arange(len(root)))
+    return pa.table({"a": pa.array(digest[linked]), "b": pa.array(digest[root[linked]])})
 
 
 def _link_blocks(table: pa.Table, words: int, percent: int) -> pa.Table:

@@ -196,6 +196,23 @@ def test_a_large_group_of_near_copies_is_spread(spark, monkeypatch):
     assert max(held) < 100
 
 
+def test_a_common_phrase_brings_no_texts_together(spark, monkeypatch):
+    """Only texts that may be similar are compared, however many share a phrase."""
+    held, compare = [], jaccard_join._compare
+
+    def count(shipped, *args):
+        held.extend(r.digest for r in shipped.collect())
+        return compare(shipped, *args)
+
+    monkeypatch.setattr(jaccard_join, "_compare", count)
+    phrase = " ".join(f"common{i}" for i in range(12))
+    rows = [(i, " ".join([*(f"w{i}x{k}" for k in range(60 + i % 9)), phrase])) for i in range(300)]
+    rows.append((300, rows[7][1].replace("w7x30", "changed")))
+    found = jaccard_join.link_similar(spark.createDataFrame(rows, "doc_id long, text string"), 5, 80).collect()
+    assert {r.doc_id: r.component_id for r in found} == {i: 7 if i == 300 else i for i, _ in rows}
+    assert len(held) == 2
+
+
 def expected_ids(name):
     from tokenizers import Tokenizer
 
