@@ -24,6 +24,8 @@ from flowscope.plans.loads import merge_latest
 from flowscope.schema import BENIGN, FEATURE_NAMES
 
 HOLDOUT_MODULUS = 5
+#: Most flows of a training task, about.
+TASK_ROWS = 500_000
 FEATURE_COLUMNS = [*FEATURE_NAMES, "start_seconds", "start_hour"]
 
 
@@ -45,9 +47,21 @@ def training_frame(records: DataFrame) -> DataFrame:
     )
 
 
+def stored_frame(records: DataFrame, path: str) -> DataFrame:
+    """``training_frame`` stored at ``path`` and read in few tasks of equal size.
+
+    Each task sends its statistics of every tree node, so training in many small
+    tasks costs far more than the flows themselves. The memory stays free for
+    the flows that training keeps there."""
+    tasks = max(records.sparkSession.sparkContext.defaultParallelism, -(-records.count() // TASK_ROWS))
+    return materialise(training_frame(records).repartition(tasks, "flow_id"), path).coalesce(tasks)
+
+
 def _forest(label_col: str, trees: int, depth: int, seed: int) -> RandomForestClassifier:
+    """An untrained forest. With node ids cached, a level of the trees does not send
+    every flow through all the levels above it again."""
     return RandomForestClassifier(
-        labelCol=label_col, featuresCol="features", numTrees=trees, maxDepth=depth, seed=seed, maxBins=64
+        labelCol=label_col, featuresCol="features", numTrees=trees, maxDepth=depth, seed=seed, maxBins=64, cacheNodeIds=True
     )
 
 
@@ -85,7 +99,7 @@ def attack_class_classifier(spark: SparkSession, data_dir: str, out_dir: str | N
     """Train a multi-class random forest on training flows, save it, and
     predict the canonical label of held-out flows."""
     base = output_dir(spark, "attack_class_classifier", out_dir)
-    frame = training_frame(flows(spark, data_dir)).persist()
+    frame = stored_frame(flows(spark, data_dir), out(base, "features"))
     model = train_class_model(frame.filter(~F.col("test")))
     model.write().overwrite().save(out(base, "model"))
     scored = PipelineModel.load(out(base, "model")).transform(frame.filter("test"))

@@ -221,3 +221,25 @@ def test_many_files_are_loaded_in_few_writes(spark, tmp_out, monkeypatch):
     assert len(writes) <= 2 * loads.PASSES
     assert sorted(r.flow_id for r in spark.read.parquet(f"{tmp_out}/data").collect()) == list(range(200))
     assert sorted(map(tuple, loads.loaded_files(spark, tmp_out, order).collect())) == [(f"f{i:02d}", i, 5) for i in range(40)]
+
+
+@pytest.mark.parametrize("query, trainer", [("attack_class_classifier", "train_class_model")])
+def test_classifiers_train_in_few_tasks(spark, sf001, tmp_out, monkeypatch, query, trainer):
+    class Seen(Exception):
+        pass
+
+    def train_nothing(train):
+        raise Seen(train.rdd.getNumPartitions(), train.count())
+
+    monkeypatch.setattr(models, trainer, train_nothing)
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "40")
+    try:
+        with pytest.raises(Seen) as seen:
+            getattr(models, query)(spark, sf001, tmp_out)
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    tasks, rows = seen.value.args
+    assert tasks <= spark.sparkContext.defaultParallelism
+    labelled = records(sf001).sort_values("ingested_at").drop_duplicates("flow_id", keep="last").dropna(subset=["label"])
+    assert rows == (labelled.flow_id % 5 != 0).sum()
