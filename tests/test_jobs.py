@@ -223,7 +223,7 @@ def test_many_files_are_loaded_in_few_writes(spark, tmp_out, monkeypatch):
     assert sorted(map(tuple, loads.loaded_files(spark, tmp_out, order).collect())) == [(f"f{i:02d}", i, 5) for i in range(40)]
 
 
-@pytest.mark.parametrize("query, trainer", [("attack_class_classifier", "train_class_model")])
+@pytest.mark.parametrize("query, trainer", [("malicious_flow_classifier", "train_malicious_model"), ("attack_class_classifier", "train_class_model")])
 def test_classifiers_train_in_few_tasks(spark, sf001, tmp_out, monkeypatch, query, trainer):
     class Seen(Exception):
         pass
