@@ -24,7 +24,7 @@ DEFAULT_SALTS = 16
 # Most frequent entities that are joined where their rows are.
 HOT_ENTITIES = 1000
 # Children of a node in the tree of values, when medians are looked for.
-FANOUT = 64
+FANOUT = 16
 # Entities of one signature that are joined together, about.
 GROUPED = 1000
 # Parts in which groups of entities meet all values.
@@ -297,8 +297,9 @@ def cluster_outcomes(
     Statistics are computed once per distinct edge signature. Count and mean
     follow from the totals of each label. The distinct values are numbered in
     their order and form a tree with ``FANOUT`` children a node; the middle
-    ranks are looked up from its root down, one level at a time. So no table of
-    signatures and values is built, however many values there are."""
+    ranks are looked up from its root down, one level at a time, and only nodes
+    that hold one are opened. So no table of signatures and values is built,
+    however many values there are."""
     folder = work_dir(flows.sparkSession, "cluster-outcomes")
     sigs = stored(edge_signatures(edges, min_count), join_path(folder, "signatures"))
     numbers = stored(sigs.select("_sig").distinct().withColumn("_id", F.monotonically_increasing_id()), join_path(folder, "numbers"))
@@ -320,9 +321,9 @@ def cluster_outcomes(
     while FANOUT**depth < size:
         depth += 1
     for level in reversed(range(depth)):
-        below = placed.groupBy("_key", F.expr(f"_place div {FANOUT**level}").alias("_child")).agg(F.sum("_c").alias("_c"))
-        below = below.withColumn("_node", F.expr(f"_child div {FANOUT}"))
-        counts = _salted_join(entries.join(sought, "_id"), below, ["_key", "_node"], salts, "_id")
+        below = placed.withColumn("_node", F.expr(f"_place div {FANOUT ** (level + 1)}")).join(sought.select("_node").distinct(), "_node", "left_semi")
+        below = below.groupBy("_key", "_node", F.expr(f"_place div {FANOUT**level}").alias("_child")).agg(F.sum("_c").alias("_c"))
+        counts = entries.join(sought, "_id").join(below, ["_key", "_node"])
         counts = counts.groupBy("_id", "_rank", "_rest", "_child").agg(F.sum(F.col("_w") * F.col("_c")).alias("_n"))
         upto = F.sum("_n").over(Window.partitionBy("_id", "_rank").orderBy("_child").rowsBetween(Window.unboundedPreceding, Window.currentRow))
         counts = counts.withColumn("_before", upto - F.col("_n")).filter((F.col("_before") < F.col("_rest")) & (F.col("_before") + F.col("_n") >= F.col("_rest")))

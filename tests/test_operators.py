@@ -408,3 +408,19 @@ def test_join_outcomes_of_many_entities_with_one_signature(spark, monkeypatch):
     df = spark.range(300).selectExpr("id div 3 flow_duration", "'a' label", "id % 5 fwd_bytes")
     found = C.join_outcomes(C.build_edges(df), df, min_count=3).collect()
     assert sorted(map(tuple, found)) == [(d, v, 180) for d in range(100) for v in range(5)]
+
+
+def test_cluster_medians_repeat_no_values_to_spread_a_join(spark, monkeypatch):
+    """Only results of signatures are repeated for a salted join, not all values."""
+    repeated, join = [], C._salted_join
+
+    def salted_join(left, right, *args):
+        repeated.append(right.count())
+        return join(left, right, *args)
+
+    monkeypatch.setattr(C, "_salted_join", salted_join)
+    rows = [(d % 4, "ab"[d % 2], d) for d in range(400)]
+    df = spark.createDataFrame(rows, "flow_duration long, label string, fwd_bytes long")
+    found = C.cluster_outcomes(C.build_edges(df), df, min_count=3).collect()
+    assert sorted((r[0], r[1], r[3]) for r in found) == [(d, 20_000, 199.0 + d % 2) for d in range(4)]
+    assert max(repeated) <= 4
